@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stellate.plans import clean
+from stellate.plans import star as star_plans
+from stellate.plans.star import Star
 from stellate.sources.tables import load
 
 
@@ -41,3 +43,123 @@ def unlocated_reports(spark: SparkSession, root: str) -> DataFrame:
 def incident_sequence_ids(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free incident ids in date order."""
     return clean.incident_sequence_ids(incident_reports(spark, root))
+
+
+def kept_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """The numbered kept incidents of the raw table under ``root``."""
+    return clean.clean_incidents(incident_reports(spark, root))
+
+
+def star(spark: SparkSession, root: str) -> Star:
+    """The star tables over the kept incidents of ``root``, built on demand."""
+    return Star(spark, kept_incidents(spark, root))
+
+
+def _dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
+    # Dimensions need no incident ids, so they read the unnumbered kept rows.
+    return Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))[name]
+
+
+def dim_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The daily calendar, 1970-01-02 to 2021-12-31."""
+    return star_plans.dim_dates(spark)
+
+
+def dim_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Countries of the kept incidents with their rank by incidents."""
+    return _dimension(spark, root, "dim_countries")
+
+
+def dim_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct region codes and labels."""
+    return _dimension(spark, root, "dim_regions")
+
+
+def dim_states(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct state names with rank-by-name ids."""
+    return _dimension(spark, root, "dim_states")
+
+
+def dim_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct city names with rank-by-name ids."""
+    return _dimension(spark, root, "dim_cities")
+
+
+def scoped_city_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Cities keyed by country and name."""
+    return _dimension(spark, root, "scoped_city_dimension")
+
+
+def dim_attack_types(spark: SparkSession, root: str) -> DataFrame:
+    """Attack types from all three attack slots."""
+    return _dimension(spark, root, "dim_attack_types")
+
+
+def dim_target_type(spark: SparkSession, root: str) -> DataFrame:
+    """Target types; a NULL code stays as a row."""
+    return _dimension(spark, root, "dim_target_type")
+
+
+def dim_target_subtype(spark: SparkSession, root: str) -> DataFrame:
+    """Target subtypes."""
+    return _dimension(spark, root, "dim_target_subtype")
+
+
+def dim_weapon_type(spark: SparkSession, root: str) -> DataFrame:
+    """Weapon types from both weapon slots."""
+    return _dimension(spark, root, "dim_weapon_type")
+
+
+def dim_weapon_subtype(spark: SparkSession, root: str) -> DataFrame:
+    """Weapon subtypes from both weapon slots."""
+    return _dimension(spark, root, "dim_weapon_subtype")
+
+
+def dim_prop_dam_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Property damage extents after the minor-damage recode."""
+    return _dimension(spark, root, "dim_prop_dam_extent")
+
+
+def dim_hostkid_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Hostage and kidnapping outcomes."""
+    return _dimension(spark, root, "dim_hostkid_outcome")
+
+
+def dim_group_names(spark: SparkSession, root: str) -> DataFrame:
+    """Groups with incidents, deaths, positions and prevalent country."""
+    return _dimension(spark, root, "dim_group_names")
+
+
+def fact_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """The incident fact with state and city ids."""
+    return star(spark, root)["fact_incidents"]
+
+
+def fact_all_attack_types(spark: SparkSession, root: str) -> DataFrame:
+    """The attack type bridge."""
+    return star(spark, root)["fact_all_attack_types"]
+
+
+def fact_all_weap_types(spark: SparkSession, root: str) -> DataFrame:
+    """The weapon bridge, second slot gated on the second attack slot."""
+    return star(spark, root)["fact_all_weap_types"]
+
+
+def fact_all_weap_types_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """The weapon bridge, second slot gated on its own weapon code."""
+    return star(spark, root)["fact_all_weap_types_corrected"]
+
+
+def fact_deadliest_terror_attacks(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's deadliest incident among fully described incidents."""
+    return star(spark, root)["fact_deadliest_terror_attacks"]
+
+
+def fact_deadliest_terror_attacks_left(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's deadliest incident over all its incidents."""
+    return star(spark, root)["fact_deadliest_terror_attacks_left"]
+
+
+def fact_deadliest_attacks_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's deadliest incident."""
+    return star(spark, root)["fact_deadliest_attacks_by_group"]
