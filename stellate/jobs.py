@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stellate.plans import clean
+from stellate.plans import clean, measures, profiles, reports
 from stellate.plans import star as star_plans
 from stellate.plans.star import Star
 from stellate.sources.tables import load
@@ -163,3 +163,170 @@ def fact_deadliest_terror_attacks_left(spark: SparkSession, root: str) -> DataFr
 def fact_deadliest_attacks_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Each group's deadliest incident."""
     return star(spark, root)["fact_deadliest_attacks_by_group"]
+
+
+def totals_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Kept incidents and deaths per country."""
+    return reports.totals_by_country(clean.kept_unnumbered(incident_reports(spark, root)))
+
+
+def kidnapping_pct_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country: incidents with a hostage outcome over attack-bridge rows."""
+    s = star(spark, root)
+    return measures.kidnapping(s["fact_incidents"], s["fact_all_attack_types"], ["country_id"])
+
+
+def attack_type_death_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Every attack type ranked by deaths within each country."""
+    s = Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))
+    ranks = measures.member_death_ranks(s.kept, s["dim_attack_types"], ["country_id"], measures.ATTACK)
+    return ranks.select("country_id", "attack_type_id", "deaths", "attack_rank")
+
+
+def target_type_death_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Every target type ranked by deaths within each country."""
+    s = Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))
+    ranks = measures.member_death_ranks(s.kept, s["dim_target_type"], ["country_id"], measures.TARGET)
+    return ranks.select("country_id", "target_type_id", "deaths", "target_rank")
+
+
+def top_attack_type_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's deadliest attack type and its share of deaths, as text."""
+    s = Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))
+    dim = s["dim_attack_types"]
+    ranks = measures.member_death_ranks(s.kept, dim, ["country_id"], measures.ATTACK)
+    return measures.top_member(ranks, dim, ["country_id"], measures.ATTACK, "top_attack", "top_attack_pct").select(
+        "country_id", "top_attack", "top_attack_pct"
+    )
+
+
+def top_target_type_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's deadliest target type and its share of deaths, as text."""
+    s = Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))
+    dim = s["dim_target_type"]
+    ranks = measures.member_death_ranks(s.kept, dim, ["country_id"], measures.TARGET)
+    return measures.top_member(ranks, dim, ["country_id"], measures.TARGET, "top_target", "top_target_pct").select(
+        "country_id", "top_target", "top_target_pct"
+    )
+
+
+def top_two_attack_types_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's two deadliest attack types and their joint share."""
+    s = Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))
+    attack = measures.member_death_ranks(s.kept, s["dim_attack_types"], ["country_id"], measures.ATTACK)
+    target = measures.member_death_ranks(s.kept, s["dim_target_type"], ["country_id"], measures.TARGET)
+    return measures.top_two_members(attack, target, s["dim_attack_types"], ["country_id"])
+
+
+def deadliest_cards_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's deadliest-incident cards."""
+    s = star(spark, root)
+    return measures.deadliest_cards(s["fact_deadliest_terror_attacks"], s["dim_countries"])
+
+
+def group_deadliest_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's deadliest-incident cards."""
+    s = star(spark, root)
+    return measures.group_deadliest_cards(s["fact_deadliest_attacks_by_group"], s["dim_group_names"], s["dim_cities"])
+
+
+def global_view_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The global dashboard view."""
+    return profiles.global_view_profile(star(spark, root))
+
+
+def country_view_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The country dashboard view for every country."""
+    return profiles.country_view_profiles(star(spark, root))
+
+
+def group_view_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The group dashboard view for every group."""
+    return profiles.group_view_profiles(star(spark, root))
+
+
+def _kept_rows(spark: SparkSession, root: str) -> DataFrame:
+    return clean.kept_unnumbered(incident_reports(spark, root))
+
+
+def global_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per calendar year."""
+    return reports.global_yearly_trend(_kept_rows(spark, root))
+
+
+def yearly_trend_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per country and calendar year."""
+    return reports.yearly_trend_by_country(_kept_rows(spark, root))
+
+
+def group_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per group and calendar year."""
+    return reports.group_yearly_trend(_kept_rows(spark, root))
+
+
+def group_country_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per group and country."""
+    return reports.group_country_activity(_kept_rows(spark, root))
+
+
+def deaths_by_country_year_attack(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per country, calendar year and primary attack type."""
+    return reports.deaths_by_country_year_attack(_kept_rows(spark, root))
+
+
+def city_breakdown_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per city within each country."""
+    s = Star(spark, _kept_rows(spark, root))
+    return reports.city_breakdown_by_country(s["keyed_incidents"], s["dim_cities"])
+
+
+def weapon_type_breakdown_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per country and primary weapon type."""
+    s = Star(spark, _kept_rows(spark, root))
+    return reports.weapon_type_breakdown_by_country(s.kept, s["dim_weapon_type"])
+
+
+def attack_type_deaths_via_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per country and attack type over all attack slots."""
+    return reports.attack_type_deaths_via_bridge(kept_incidents(spark, root))
+
+
+def top_countries_by_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten countries with most incidents, ties included."""
+    return reports.top_countries_by_incidents(_kept_rows(spark, root))
+
+
+def top_groups_by_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten named groups with most incidents, ties included."""
+    return reports.top_groups_by_incidents(_kept_rows(spark, root))
+
+
+def yearly_country_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Countries ranked by incidents within every calendar year."""
+    return reports.yearly_country_ranks(_kept_rows(spark, root))
+
+
+def geography_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths at every level of region, country, state, city."""
+    s = Star(spark, _kept_rows(spark, root))
+    return reports.geography_drilldown(s["keyed_incidents"])
+
+
+def calendar_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths at every level of year, month, day."""
+    return reports.calendar_drilldown(_kept_rows(spark, root))
+
+
+def incidents_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per weekday of the calendar."""
+    return reports.incidents_by_weekday(_kept_rows(spark, root), star_plans.dim_dates(spark))
+
+
+def approx_distinct_cities_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct cities per country."""
+    return reports.approx_distinct_cities_by_country(_kept_rows(spark, root))
+
+
+def approx_distinct_groups_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct groups per calendar year."""
+    return reports.approx_distinct_groups_by_year(_kept_rows(spark, root))
