@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stellate.plans import clean, measures, profiles, reports
+from stellate.plans import clean, integrity, measures, profiles, reports
 from stellate.plans import star as star_plans
 from stellate.plans.star import Star
-from stellate.sources.tables import load
+from stellate.session import work_root
+from stellate.sources.tables import load, publish, read_published, run_manifest
 
 
 def incident_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -330,3 +331,57 @@ def approx_distinct_cities_by_country(spark: SparkSession, root: str) -> DataFra
 def approx_distinct_groups_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct groups per calendar year."""
     return reports.approx_distinct_groups_by_year(_kept_rows(spark, root))
+
+
+def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and repeated keys of every dimension and the fact."""
+    return integrity.key_violations(star(spark, root))
+
+
+def group_mapping_check(spark: SparkSession, root: str) -> DataFrame:
+    """Group names of the kept incidents and the group id each reaches."""
+    return integrity.group_mapping_check(Star(spark, _kept_rows(spark, root)))
+
+
+def group_totals_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Group totals recomputed and compared with the group dimension."""
+    return integrity.group_totals_reconcile(Star(spark, _kept_rows(spark, root)))
+
+
+def attack_slot_count_check(spark: SparkSession, root: str) -> DataFrame:
+    """Filled attack slots against attack-bridge rows."""
+    return integrity.attack_slot_count_check(star(spark, root))
+
+
+def star_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every star check in one job, one verdict per check."""
+    return integrity.star_integrity_report(star(spark, root))
+
+
+def clean_incidents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean the raw table, store the kept incidents beside the set-aside
+    impossible-date reports, and return the stored kept table.
+
+    ``out`` defaults to ``clean_incidents`` under the shared work folder; each
+    run publishes a new version there and readers see the newest one.
+    """
+    out = out or f"{work_root(spark)}/clean_incidents"
+    raw = incident_reports(spark, root)
+    run_id = publish(
+        {"kept_incidents": clean.clean_incidents(raw), "impossible_date_reports": clean.impossible_date_reports(raw)},
+        out,
+    )
+    return read_published(spark, out, "kept_incidents", run_id)
+
+
+def star_schema_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build all 18 star tables from one kept-incident snapshot, publish them
+    together, and return each table's name and row count.
+
+    ``out`` defaults to ``star_schema`` under the shared work folder. A run
+    that stops before its commit leaves the previous version current.
+    """
+    out = out or f"{work_root(spark)}/star_schema"
+    s = star(spark, root)
+    run_id = publish({name: s[name] for name in star_plans.STAR_TABLES}, out)
+    return run_manifest(spark, out, run_id)

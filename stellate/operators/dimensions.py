@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.operators.groups import top_per_group
@@ -42,11 +42,19 @@ def code_dimension(
     return pairs.distinct()
 
 
-def rank_by_count(dim: DataFrame, facts: DataFrame, key: str, name: str) -> DataFrame:
+def rank_by_count(dim: DataFrame, facts: DataFrame, key: str, name: str, bounded: bool = True) -> DataFrame:
     """Attach to every dimension row the rank of its code by number of fact rows,
-    highest first; tied codes share a rank and the next rank is skipped."""
+    highest first; tied codes share a rank and the next rank is skipped.
+
+    The ranking window sees one row per code. For a code list of bounded size
+    (countries, regions) one window over the counts is cheapest; with
+    ``bounded=False`` the counts are ranked by range partitioning instead.
+    """
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = competition_rank(counts, F.col("_n"), name).select(key, name)
+    if bounded:
+        ranked = counts.select(key, F.rank().over(Window.orderBy(F.col("_n").desc())).cast("long").alias(name))
+    else:
+        ranked = competition_rank(counts, F.col("_n"), name).select(key, name)
     return dim.join(ranked, key, "left")
 
 

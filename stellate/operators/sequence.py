@@ -4,8 +4,8 @@ A window with an ORDER BY and no PARTITION BY runs in one task. Instead the
 rows are range-partitioned on the ordering (the sampler balances the ranges,
 and the ordering is total, so even one hot value is spread over many
 partitions), each partition is numbered or summed locally, and the per
-partition totals (one row per partition, so their size is bounded by the
-partition count) are turned into offsets and broadcast back.
+partition totals (one number per partition, so bounded by the partition
+count) are turned into offsets that every row picks up by its partition id.
 
 The range-partitioned rows are checkpointed to the shared checkpoint folder
 before they are numbered. The totals and the rows then read the very same
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 _PART = "_seq_part"
 _LOCAL = "_seq_local"
-_OFFSET = "_seq_offset"
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -36,10 +35,16 @@ def _ranged(df: DataFrame, order_by: list[Column], n: int, sort: bool) -> DataFr
     return ranged.checkpoint(eager=True).withColumn(_PART, F.spark_partition_id())
 
 
-def _offsets(per_part: DataFrame, value: str) -> DataFrame:
-    """Exclusive running sum of ``value`` over partitions in partition order."""
-    w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    return per_part.select(_PART, F.coalesce(F.sum(value).over(w), F.lit(0)).cast("long").alias(_OFFSET))
+def _offsets(ranged: DataFrame, value: Column) -> Column:
+    """Per partition, the sum of ``value`` over all earlier partitions, as a
+    literal array indexed by partition id (one entry per partition)."""
+    totals = dict(ranged.groupBy(_PART).agg(F.sum(value).alias("t")).collect())
+    n = ranged.rdd.getNumPartitions()
+    running, offsets = 0, []
+    for part in range(n):
+        offsets.append(running)
+        running += int(totals.get(part) or 0)
+    return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
 
 
 def sequence_key(df: DataFrame, order_by: list[Column], name: str, num_partitions: int | None = None) -> DataFrame:
@@ -54,13 +59,8 @@ def sequence_key(df: DataFrame, order_by: list[Column], name: str, num_partition
     ranged = _ranged(df, order_by, n, sort=True).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)
     )
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_seq_size"))
-    offsets = _offsets(sizes, "_seq_size")
-    return (
-        ranged.join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1)).cast("long"))
-        .drop(_PART, _LOCAL, _OFFSET)
-    )
+    offset = _offsets(ranged, F.lit(1))
+    return ranged.withColumn(name, (offset + F.col(_LOCAL) + F.lit(1)).cast("long")).drop(_PART, _LOCAL)
 
 
 def running_total(
@@ -75,17 +75,11 @@ def running_total(
     or up to and including it, in the total order ``order_by``; NULL counts as 0."""
     n = _partitions(df, num_partitions)
     ranged = _ranged(df, order_by, n, sort=False)
-    totals = ranged.groupBy(_PART).agg(F.sum(F.coalesce(F.col(value), F.lit(0))).alias("_seq_total"))
-    offsets = _offsets(totals, "_seq_total")
+    offset = _offsets(ranged, F.coalesce(F.col(value), F.lit(0)))
     end = -1 if exclusive else 0
     w = Window.partitionBy(_PART).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
     local = F.coalesce(F.sum(F.coalesce(F.col(value), F.lit(0))).over(w), F.lit(0))
-    return (
-        ranged.withColumn(_LOCAL, local)
-        .join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-        .drop(_PART, _LOCAL, _OFFSET)
-    )
+    return ranged.withColumn(name, (offset + local).cast("long")).drop(_PART)
 
 
 def competition_rank(df: DataFrame, value: Column, name: str, num_partitions: int | None = None) -> DataFrame:
