@@ -8,12 +8,14 @@ write into a fresh run folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from stellate.plans import clean, integrity, measures, profiles, reports
+from stellate.plans import clean, integrity, measures, profiles, reports, selections
 from stellate.plans import star as star_plans
 from stellate.plans.star import Star
 from stellate.session import work_root
+from stellate.sources import exports
 from stellate.sources.tables import load, publish, read_published, run_manifest
 
 
@@ -385,3 +387,54 @@ def star_schema_build(spark: SparkSession, root: str, out: str | None = None) ->
     s = star(spark, root)
     run_id = publish({name: s[name] for name in star_plans.STAR_TABLES}, out)
     return run_manifest(spark, out, run_id)
+
+
+def report_exports(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "report_exports")
+
+
+def csv_export_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """CSV export records that cannot be loaded, with the reason."""
+    return exports.rejected_records(exports.typed_records(report_exports(spark, root)))
+
+
+def csv_exports_to_parquet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse every CSV export file, publish the loaded records and the rejects
+    as two Parquet tables of one run, and return the loaded records.
+
+    ``out`` defaults to ``csv_exports`` under the shared work folder. The
+    parsed records are kept on executors while both tables are written, so
+    each file is decoded once.
+    """
+    out = out or f"{work_root(spark)}/csv_exports"
+    typed = exports.typed_records(report_exports(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_id = publish(
+            {"incident_exports": exports.loaded_records(typed), "export_rejects": exports.rejected_records(typed)},
+            out,
+        )
+    finally:
+        typed.unpersist()
+    return read_published(spark, out, "incident_exports", run_id)
+
+
+def view_selections(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "view_selections")
+
+
+def selection_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents, deaths and kidnapping share of every saved selection."""
+    sel = selections.normalized_selections(view_selections(spark, root))
+    return selections.selection_totals(selections.incident_cells(_kept_rows(spark, root)), sel)
+
+
+def selection_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The single selected country, group and year of every saved selection, and the titles."""
+    sel = selections.normalized_selections(view_selections(spark, root))
+    s = Star(spark, _kept_rows(spark, root))
+    return selections.selection_titles(sel, s["dim_countries"], s["dim_group_names"], s["dim_dates"])
+
+
+def selection_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Every dashboard card and caption of every saved selection."""
+    return selections.selection_cards(star(spark, root), view_selections(spark, root))

@@ -1,0 +1,15 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The rows are counted first (one small job), so only a side whose size
+    was measured is ever broadcast; a larger side falls back to a shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
