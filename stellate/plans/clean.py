@@ -72,8 +72,14 @@ def unlocated_reports(raw: DataFrame) -> DataFrame:
 
 def kept_unnumbered(raw: DataFrame) -> DataFrame:
     """Surviving, located, repaired reports, before incident ids are assigned."""
+    return finish_survivors(surviving_reports(raw))
+
+
+def finish_survivors(survivors: DataFrame) -> DataFrame:
+    """The steps after deduplication: sentinels to NULL, unlocated rows out,
+    property value clamped, minor damage recoded, unused columns dropped."""
     return (
-        surviving_reports(raw)
+        survivors
         .withColumns(
             {
                 "state": null_sentinel("state", schema.UNKNOWN),
@@ -100,6 +106,11 @@ def incident_sequence_ids(raw: DataFrame) -> DataFrame:
     )
 
 
+def number_incidents(kept: DataFrame) -> DataFrame:
+    """Assign incident ids to kept rows and put the columns in table order."""
+    return sequence_key(kept, INCIDENT_ORDER, "incident_id").select(*schema.kept_columns())
+
+
 def clean_incidents(raw: DataFrame) -> DataFrame:
     """The kept-incident table every star table derives from."""
-    return sequence_key(kept_unnumbered(raw), INCIDENT_ORDER, "incident_id").select(*schema.kept_columns())
+    return number_incidents(kept_unnumbered(raw))

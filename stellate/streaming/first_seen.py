@@ -1,0 +1,28 @@
+"""The per-key state function of the first-report stream.
+
+It runs in the Python workers of the executors. The module is pickled by
+value, so executors need no installed copy of this package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+
+def first_of_key(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the earliest report (ties: lowest src_row_id) the first time a key
+    is seen; later reports of the key emit nothing. Only the best row so far
+    is held, however many reports a key has."""
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(["loaded_at", "src_row_id"]).iloc[0]
+        if best is None or (top["loaded_at"], top["src_row_id"]) < (best["loaded_at"], best["src_row_id"]):
+            best = top
+    if state.exists or best is None:
+        return
+    state.update((True,))
+    yield pd.DataFrame({"src_row_id": [int(best["src_row_id"])], "loaded_at": [best["loaded_at"]]})
