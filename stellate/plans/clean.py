@@ -19,7 +19,10 @@ from stellate.functions.dates import date_from_parts, date_status, repaired_part
 from stellate.operators.groups import copy_groups, deduplicate
 from stellate.operators.sequence import sequence_key
 
-INCIDENT_ORDER = [F.col("date").asc_nulls_first(), F.col("src_row_id").asc()]
+
+def incident_order() -> list:
+    """Date ascending with NULL first, ties by src_row_id: a total order."""
+    return [F.col("date").asc_nulls_first(), F.col("src_row_id").asc()]
 
 
 def with_repaired_date(raw: DataFrame) -> DataFrame:
@@ -101,14 +104,14 @@ def finish_survivors(survivors: DataFrame) -> DataFrame:
 
 def incident_sequence_ids(raw: DataFrame) -> DataFrame:
     """Gap-free incident ids 1..N by date (NULL first), ties by src_row_id."""
-    return sequence_key(kept_unnumbered(raw).select("src_row_id", "date"), INCIDENT_ORDER, "incident_id").select(
+    return sequence_key(kept_unnumbered(raw).select("src_row_id", "date"), incident_order(), "incident_id").select(
         "src_row_id", "incident_id", "date"
     )
 
 
 def number_incidents(kept: DataFrame) -> DataFrame:
     """Assign incident ids to kept rows and put the columns in table order."""
-    return sequence_key(kept, INCIDENT_ORDER, "incident_id").select(*schema.kept_columns())
+    return sequence_key(kept, incident_order(), "incident_id").select(*schema.kept_columns())
 
 
 def clean_incidents(raw: DataFrame) -> DataFrame:
