@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stellate.plans import clean, integrity, measures, profiles, reports, selections
 from stellate.plans import star as star_plans
 from stellate.plans.star import Star
-from stellate.session import work_root
+from stellate.session import new_run_id, work_root
 from stellate.sources import exports
-from stellate.sources.tables import load, publish, read_published, run_manifest
+from stellate.sources.tables import commit, load, publish, read_published, run_manifest
 
 
 def incident_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -384,8 +384,9 @@ def star_schema_build(spark: SparkSession, root: str, out: str | None = None) ->
     that stops before its commit leaves the previous version current.
     """
     out = out or f"{work_root(spark)}/star_schema"
-    s = star(spark, root)
-    run_id = publish({name: s[name] for name in star_plans.STAR_TABLES}, out)
+    run_id = new_run_id()
+    counts = star_plans.build_star_tables(spark, kept_incidents(spark, root), out, run_id)
+    commit(spark, out, run_id, counts)
     return run_manifest(spark, out, run_id)
 
 

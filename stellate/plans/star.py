@@ -21,6 +21,7 @@ from stellate.operators.dimensions import (
 )
 from stellate.operators.groups import top_per_group
 from stellate.operators.slots import unpivot_slots
+from stellate.sources.tables import read_run_table, write_tables
 
 ATTACK_SLOTS = ["attack_type_id", "attack_type2_id", "attack_type3_id"]
 NO_SUMMARY = "No Summary Available"
@@ -229,10 +230,10 @@ class Star:
     derives a table twice.
     """
 
-    def __init__(self, spark: SparkSession, kept: DataFrame):
+    def __init__(self, spark: SparkSession, kept: DataFrame, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.kept = kept
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(tables or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -281,6 +282,33 @@ class Star:
         raise KeyError(name)
 
 
+DIMENSION_TABLES = [
+    "dim_dates", "dim_countries", "dim_regions", "dim_states", "dim_cities", "dim_attack_types",
+    "dim_target_type", "dim_target_subtype", "dim_weapon_type", "dim_weapon_subtype", "dim_prop_dam_extent",
+    "dim_hostkid_outcome", "dim_group_names",
+]
+DERIVED_TABLES = [
+    "fact_all_attack_types", "fact_all_weap_types", "fact_deadliest_terror_attacks", "fact_deadliest_attacks_by_group",
+]
+
+
+def build_star_tables(spark: SparkSession, kept: DataFrame, root: str, run_id: str) -> dict[str, int]:
+    """Write the 18 star tables into one run, in three stages that each read
+    the tables written before them: the dimensions, then the fact (its ids
+    looked up in the written state and city dimensions), then the bridges and
+    summaries from the written fact. Each table is computed once; returns the
+    row counts. The caller commits the run."""
+    first = Star(spark, kept)
+    counts = dict(write_tables({name: first[name] for name in DIMENSION_TABLES}, root, run_id))
+    written = {name: read_run_table(spark, root, run_id, name) for name in DIMENSION_TABLES}
+    second = Star(spark, kept, written)
+    counts.update(write_tables({"fact_incidents": second["fact_incidents"]}, root, run_id))
+    written["fact_incidents"] = read_run_table(spark, root, run_id, "fact_incidents")
+    third = Star(spark, kept, written)
+    counts.update(write_tables({name: third[name] for name in DERIVED_TABLES}, root, run_id))
+    return {name: counts[name] for name in STAR_TABLES}
+
+
 STAR_TABLES = [
     "dim_dates", "dim_countries", "dim_regions", "dim_states", "dim_cities", "dim_attack_types",
     "dim_target_type", "dim_target_subtype", "dim_weapon_type", "dim_weapon_subtype", "dim_prop_dam_extent",

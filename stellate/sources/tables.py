@@ -8,6 +8,8 @@ they were, and the next run replaces them all at once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,23 +21,51 @@ def load(spark: SparkSession, root: str, name: str, suffix: str = ".parquet") ->
     return spark.read.parquet(f"{root.rstrip('/')}/{name}{suffix}")
 
 
-def publish(tables: dict[str, DataFrame], root: str, run_id: str | None = None) -> str:
-    """Write every table of one run, then commit the run; returns the run id.
+def write_tables(tables: dict[str, DataFrame], root: str, run_id: str, parallelism: int = 4) -> dict[str, int]:
+    """Write tables into a run's folder (not yet committed) and return their
+    row counts, read back from the written files.
 
-    The marker lists each table with its row count, read back from the
-    written files.
+    Tables are written by up to ``parallelism`` concurrent jobs, so small
+    tables share the cluster instead of each holding it in turn.
     """
     if not tables:
-        raise ValueError("nothing to publish")
+        return {}
     spark = next(iter(tables.values())).sparkSession
-    run_id = run_id or new_run_id()
-    base = f"{root.rstrip('/')}/runs/{run_id}"
-    counts = []
-    for name, df in tables.items():
+    base = run_path(root, run_id)
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
-        counts.append((run_id, name, spark.read.parquet(f"{base}/{name}").count()))
-    marker = spark.createDataFrame(counts, "run_id string, table_name string, row_count long")
+        return name, spark.read.parquet(f"{base}/{name}").count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(write, tables.items()))
+
+
+def run_path(root: str, run_id: str) -> str:
+    return f"{root.rstrip('/')}/runs/{run_id}"
+
+
+def read_run_table(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
+    """A table written in a run, committed or not (for later stages of the same run)."""
+    return spark.read.parquet(f"{run_path(root, run_id)}/{name}")
+
+
+def commit(spark: SparkSession, root: str, run_id: str, counts: dict[str, int]) -> None:
+    """Commit a run: its tables become the published version."""
+    rows = [(run_id, name, count) for name, count in counts.items()]
+    marker = spark.createDataFrame(rows, "run_id string, table_name string, row_count long")
     marker.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/commits/{run_id}")
+
+
+def publish(tables: dict[str, DataFrame], root: str, run_id: str | None = None, parallelism: int = 4) -> str:
+    """Write every table of one run, then commit the run; returns the run id."""
+    if not tables:
+        raise ValueError("nothing to publish")
+    spark = next(iter(tables.values())).sparkSession
+    run_id = run_id or new_run_id()
+    counts = write_tables(tables, root, run_id, parallelism)
+    commit(spark, root, run_id, counts)
     return run_id
 
 
