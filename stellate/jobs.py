@@ -439,3 +439,13 @@ def selection_titles(spark: SparkSession, root: str) -> DataFrame:
 def selection_cards(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard card and caption of every saved selection."""
     return selections.selection_cards(star(spark, root), view_selections(spark, root))
+
+
+def regional_yearly_casualties(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents, deaths, wounded and successful incidents per region and calendar year."""
+    return reports.regional_yearly_casualties(_kept_rows(spark, root))
+
+
+def attack_success_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Successful and suicide incidents per primary attack type."""
+    return reports.attack_success_rates(_kept_rows(spark, root))

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate import schema
+from stellate.functions.columns import cleared_slots
 from stellate.functions.dates import calendar_year, in_calendar
 from stellate.operators.sequence import competition_rank
+from stellate.operators.slots import unpivot_slots
+from stellate.plans.star import ATTACK_SLOTS
 
 # Relative standard deviation asked of the distinct-count sketches.
 SKETCH_RSD = 0.01
@@ -70,10 +73,6 @@ def attack_type_deaths_via_bridge(kept: DataFrame) -> DataFrame:
     attack slot of an incident. The bridge rows are generated with the
     incident's deaths on them, so no join back to the incidents is needed;
     slots are distinct per incident, so counting rows counts incidents."""
-    from stellate.plans.star import ATTACK_SLOTS
-    from stellate.functions.columns import cleared_slots
-    from stellate.operators.slots import unpivot_slots
-
     cleared = kept.select("country_id", "incident_id", "n_kills", *cleared_slots(ATTACK_SLOTS))
     bridge = unpivot_slots(
         cleared,
@@ -172,3 +171,23 @@ def approx_distinct_groups_by_year(kept: DataFrame) -> DataFrame:
     return with_calendar_year(kept).groupBy("year").agg(
         F.approx_count_distinct("group_name", SKETCH_RSD).cast("double").alias("groups_estimate")
     )
+
+
+def regional_yearly_casualties(kept: DataFrame) -> DataFrame:
+    """Per (region, calendar year): incidents, deaths, wounded and successful incidents."""
+    return with_calendar_year(kept).groupBy("region_id", "year").agg(
+        *_measures(),
+        F.sum("n_wounded").cast("long").alias("wounded"),
+        F.count(F.when(F.col("success") == 1, 1)).cast("long").alias("successful"),
+    )
+
+
+def attack_success_rates(kept: DataFrame) -> DataFrame:
+    """Per primary attack type: incidents, successful and suicide incidents,
+    and the successful share in percent."""
+    counts = kept.groupBy("attack_type_id").agg(
+        F.count(F.lit(1)).cast("long").alias("incidents"),
+        F.count(F.when(F.col("success") == 1, 1)).cast("long").alias("successful"),
+        F.count(F.when(F.col("suicide") == 1, 1)).cast("long").alias("suicide"),
+    )
+    return counts.withColumn("success_pct", F.col("successful") / F.col("incidents") * 100.0)

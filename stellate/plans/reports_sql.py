@@ -84,3 +84,14 @@ FROM (SELECT DISTINCT weekday_num, weekday_name FROM dim_dates) w
 LEFT JOIN dim_dates d ON d.weekday_num = w.weekday_num
 LEFT JOIN kept k ON k.date = d.date
 GROUP BY w.weekday_num, w.weekday_name"""
+
+REGIONAL_YEARLY_CASUALTIES_SQL = f"""WITH {YEARED_CTE}
+SELECT region_id, cal_year AS year, {MEASURES}, CAST(sum(n_wounded) AS BIGINT) AS wounded,
+    count(*) FILTER (WHERE success = 1) AS successful
+FROM kept_y GROUP BY region_id, cal_year"""
+
+ATTACK_SUCCESS_RATES_SQL = f"""WITH {STAR_CTE}
+SELECT attack_type_id, count(*) AS incidents, count(*) FILTER (WHERE success = 1) AS successful,
+    count(*) FILTER (WHERE suicide = 1) AS suicide,
+    CAST(count(*) FILTER (WHERE success = 1) AS DOUBLE) / count(*) * 100 AS success_pct
+FROM kept GROUP BY attack_type_id"""
