@@ -35,16 +35,25 @@ def _ranged(df: DataFrame, order_by: list[Column], n: int, sort: bool) -> DataFr
     return ranged.checkpoint(eager=True).withColumn(_PART, F.spark_partition_id())
 
 
-def _offsets(ranged: DataFrame, value: Column) -> Column:
-    """Per partition, the sum of ``value`` over all earlier partitions, as a
-    literal array indexed by partition id (one entry per partition)."""
+# Up to this many partitions the offsets travel inside the plan as one array
+# literal; beyond it they are broadcast as a table with one row per partition.
+MAX_LITERAL_OFFSETS = 4096
+
+
+def _with_offset(ranged: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``name``: per partition, the sum of ``value`` over all earlier
+    partitions. The per-partition totals are one number per partition."""
     totals = dict(ranged.groupBy(_PART).agg(F.sum(value).alias("t")).collect())
     n = ranged.rdd.getNumPartitions()
     running, offsets = 0, []
     for part in range(n):
         offsets.append(running)
         running += int(totals.get(part) or 0)
-    return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
+    if n <= MAX_LITERAL_OFFSETS:
+        array = F.array(*[F.lit(o).cast("long") for o in offsets])
+        return ranged.withColumn(name, F.element_at(array, F.col(_PART) + 1))
+    table = ranged.sparkSession.createDataFrame(list(enumerate(offsets)), f"{_PART} int, {name} long")
+    return ranged.join(F.broadcast(table), _PART)
 
 
 def sequence_key(df: DataFrame, order_by: list[Column], name: str, num_partitions: int | None = None) -> DataFrame:
@@ -59,8 +68,10 @@ def sequence_key(df: DataFrame, order_by: list[Column], name: str, num_partition
     ranged = _ranged(df, order_by, n, sort=True).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)
     )
-    offset = _offsets(ranged, F.lit(1))
-    return ranged.withColumn(name, (offset + F.col(_LOCAL) + F.lit(1)).cast("long")).drop(_PART, _LOCAL)
+    shifted = _with_offset(ranged, F.lit(1), "_seq_offset")
+    return shifted.withColumn(name, (F.col("_seq_offset") + F.col(_LOCAL) + F.lit(1)).cast("long")).drop(
+        _PART, _LOCAL, "_seq_offset"
+    )
 
 
 def running_total(
@@ -75,11 +86,11 @@ def running_total(
     or up to and including it, in the total order ``order_by``; NULL counts as 0."""
     n = _partitions(df, num_partitions)
     ranged = _ranged(df, order_by, n, sort=False)
-    offset = _offsets(ranged, F.coalesce(F.col(value), F.lit(0)))
+    ranged = _with_offset(ranged, F.coalesce(F.col(value), F.lit(0)), "_seq_offset")
     end = -1 if exclusive else 0
     w = Window.partitionBy(_PART).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
     local = F.coalesce(F.sum(F.coalesce(F.col(value), F.lit(0))).over(w), F.lit(0))
-    return ranged.withColumn(name, (offset + local).cast("long")).drop(_PART)
+    return ranged.withColumn(name, (F.col("_seq_offset") + local).cast("long")).drop(_PART, "_seq_offset")
 
 
 def competition_rank(df: DataFrame, value: Column, name: str, num_partitions: int | None = None) -> DataFrame:

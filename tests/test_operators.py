@@ -90,3 +90,19 @@ def test_rank_window_reference(spark):
     df = spark.createDataFrame([(1, 5), (2, 5), (3, 1)], "id int, v int")
     ranks = [r.rk for r in df.select(F.rank().over(Window.orderBy(F.col("v").desc())).alias("rk")).collect()]
     assert sorted(ranks) == [1, 1, 3]
+
+
+def test_offsets_as_a_broadcast_table_for_many_partitions(spark, monkeypatch):
+    from stellate.operators import sequence
+
+    monkeypatch.setattr(sequence, "MAX_LITERAL_OFFSETS", 2)
+    rows = _rows(600)
+    df = spark.createDataFrame(rows, "id long, k int, v int")
+    got = sorted(r.n for r in sequence_key(df, [F.col("id").asc()], "n", num_partitions=9).collect())
+    assert got == list(range(1, 601))
+    totals = running_total(df, [F.col("id").asc()], "v", "t", exclusive=False, num_partitions=9)
+    expected, running = {}, 0
+    for i, _, v in sorted(rows):
+        running += v
+        expected[i] = running
+    assert {r.id: r.t for r in totals.collect()} == expected
