@@ -16,7 +16,8 @@ from stellate.plans import star as star_plans
 from stellate.plans.star import Star
 from stellate.session import new_run_id, work_root
 from stellate.sources import exports
-from stellate.sources.tables import commit, load, publish, read_published, run_manifest
+from stellate.sources.snapshots import input_fingerprint
+from stellate.sources.tables import commit, has_committed_run, load, publish, read_published, run_manifest
 
 
 def incident_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -49,8 +50,21 @@ def incident_sequence_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kept_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """The numbered kept incidents of the raw table under ``root``."""
-    return clean.clean_incidents(incident_reports(spark, root))
+    """The numbered kept incidents of the raw table under ``root``.
+
+    Every table derives from this one snapshot. It is stored by
+    ``clean_incidents`` under a fingerprint of the raw files and reused
+    while they are unchanged, so the deduplication shuffle runs once, not
+    once per derived table.
+    """
+    out = _clean_folder(spark, incident_reports(spark, root))
+    if has_committed_run(spark, out):
+        return read_published(spark, out, "kept_incidents")
+    return clean_incidents(spark, root)
+
+
+def _clean_folder(spark: SparkSession, raw: DataFrame) -> str:
+    return f"{work_root(spark)}/clean_incidents/{input_fingerprint(raw)}"
 
 
 def star(spark: SparkSession, root: str) -> Star:
@@ -59,8 +73,7 @@ def star(spark: SparkSession, root: str) -> Star:
 
 
 def _dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
-    # Dimensions need no incident ids, so they read the unnumbered kept rows.
-    return Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))[name]
+    return Star(spark, kept_incidents(spark, root))[name]
 
 
 def dim_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -176,26 +189,26 @@ def totals_by_country(spark: SparkSession, root: str) -> DataFrame:
 def kidnapping_pct_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per country: incidents with a hostage outcome over attack-bridge rows."""
     s = star(spark, root)
-    return measures.kidnapping(s["fact_incidents"], s["fact_all_attack_types"], ["country_id"])
+    return measures.kidnapping(s.kept, s["attack_slots"], ["country_id"])
 
 
 def attack_type_death_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Every attack type ranked by deaths within each country."""
-    s = Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))
+    s = Star(spark, kept_incidents(spark, root))
     ranks = measures.member_death_ranks(s.kept, s["dim_attack_types"], ["country_id"], measures.ATTACK)
     return ranks.select("country_id", "attack_type_id", "deaths", "attack_rank")
 
 
 def target_type_death_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Every target type ranked by deaths within each country."""
-    s = Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))
+    s = Star(spark, kept_incidents(spark, root))
     ranks = measures.member_death_ranks(s.kept, s["dim_target_type"], ["country_id"], measures.TARGET)
     return ranks.select("country_id", "target_type_id", "deaths", "target_rank")
 
 
 def top_attack_type_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Each country's deadliest attack type and its share of deaths, as text."""
-    s = Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))
+    s = Star(spark, kept_incidents(spark, root))
     dim = s["dim_attack_types"]
     ranks = measures.member_death_ranks(s.kept, dim, ["country_id"], measures.ATTACK)
     return measures.top_member(ranks, dim, ["country_id"], measures.ATTACK, "top_attack", "top_attack_pct").select(
@@ -205,7 +218,7 @@ def top_attack_type_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def top_target_type_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Each country's deadliest target type and its share of deaths, as text."""
-    s = Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))
+    s = Star(spark, kept_incidents(spark, root))
     dim = s["dim_target_type"]
     ranks = measures.member_death_ranks(s.kept, dim, ["country_id"], measures.TARGET)
     return measures.top_member(ranks, dim, ["country_id"], measures.TARGET, "top_target", "top_target_pct").select(
@@ -215,7 +228,7 @@ def top_target_type_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def top_two_attack_types_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Each country's two deadliest attack types and their joint share."""
-    s = Star(spark, clean.kept_unnumbered(incident_reports(spark, root)))
+    s = Star(spark, kept_incidents(spark, root))
     attack = measures.member_death_ranks(s.kept, s["dim_attack_types"], ["country_id"], measures.ATTACK)
     target = measures.member_death_ranks(s.kept, s["dim_target_type"], ["country_id"], measures.TARGET)
     return measures.top_two_members(attack, target, s["dim_attack_types"], ["country_id"])
@@ -230,7 +243,7 @@ def deadliest_cards_by_country(spark: SparkSession, root: str) -> DataFrame:
 def group_deadliest_cards(spark: SparkSession, root: str) -> DataFrame:
     """Each group's deadliest-incident cards."""
     s = star(spark, root)
-    return measures.group_deadliest_cards(s["fact_deadliest_attacks_by_group"], s["dim_group_names"], s["dim_cities"])
+    return measures.group_deadliest_cards(s["deadliest_by_group_named"], s["dim_group_names"])
 
 
 def global_view_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +262,7 @@ def group_view_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kept_rows(spark: SparkSession, root: str) -> DataFrame:
-    return clean.kept_unnumbered(incident_reports(spark, root))
+    return kept_incidents(spark, root)
 
 
 def global_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -364,11 +377,12 @@ def clean_incidents(spark: SparkSession, root: str, out: str | None = None) -> D
     """Clean the raw table, store the kept incidents beside the set-aside
     impossible-date reports, and return the stored kept table.
 
-    ``out`` defaults to ``clean_incidents`` under the shared work folder; each
-    run publishes a new version there and readers see the newest one.
+    ``out`` defaults to ``clean_incidents/<fingerprint of the raw files>``
+    under the shared work folder; each run publishes a new version there and
+    readers see the newest one.
     """
-    out = out or f"{work_root(spark)}/clean_incidents"
     raw = incident_reports(spark, root)
+    out = out or _clean_folder(spark, raw)
     run_id = publish(
         {"kept_incidents": clean.clean_incidents(raw), "impossible_date_reports": clean.impossible_date_reports(raw)},
         out,

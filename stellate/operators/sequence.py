@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stellate.session import work_root
+
 _PART = "_seq_part"
 _LOCAL = "_seq_local"
 
@@ -29,6 +31,7 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def _ranged(df: DataFrame, order_by: list[Column], n: int, sort: bool) -> DataFrame:
+    work_root(df.sparkSession)  # the checkpoint goes to the shared work folder
     ranged = df.repartitionByRange(n, *order_by)
     if sort:
         ranged = ranged.sortWithinPartitions(*order_by)

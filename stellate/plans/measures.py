@@ -25,13 +25,13 @@ def totals(kept: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def kidnapping(fact: DataFrame, bridge: DataFrame, by: list[str]) -> DataFrame:
+def kidnapping(kept: DataFrame, bridge: DataFrame, by: list[str]) -> DataFrame:
     """Incidents with a hostage outcome over attack-bridge rows, times 100.
 
     Numerator and denominator are aggregated on their own tables and only
     then joined, so the bridge never inflates the numerator.
     """
-    num = fact.groupBy(*by).agg(F.count("hostkid_outcome_id").cast("long").alias("kidnapped"))
+    num = kept.groupBy(*by).agg(F.count("hostkid_outcome_id").cast("long").alias("kidnapped"))
     den = bridge.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("bridge_rows"))
     joined = num.join(den, by, "left")
     joined = joined.withColumn("bridge_rows", F.coalesce(F.col("bridge_rows"), F.lit(0)).cast("long"))
@@ -98,10 +98,9 @@ def deadliest_cards(deadliest: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def group_deadliest_cards(by_group: DataFrame, groups: DataFrame, cities: DataFrame) -> DataFrame:
-    """Per group id: the cards over its worst-incident rows. The city card
-    looks the row's city id up in the city dimension."""
-    named = by_group.join(cities.select("city_id", "city"), "city_id", "left")
+def group_deadliest_cards(named: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per group id: the cards over its worst-incident rows, which carry their
+    city name (the city dimension's name of their city id)."""
     cards = named.groupBy("group_name_id").agg(
         F.max("city").alias("_city"), F.max("date").alias("_date"), F.max("n_kills").alias("_deaths"),
         F.max("summary").alias("group_worst_summary"),

@@ -13,13 +13,13 @@ from stellate.plans.star import Star
 SCOPE = "scope"
 
 
-def country_measures(kept: DataFrame, fact: DataFrame, bridge: DataFrame, attack_types: DataFrame,
+def country_measures(kept: DataFrame, bridge: DataFrame, attack_types: DataFrame,
                      target_types: DataFrame, by: list[str], entities: DataFrame | None = None) -> DataFrame:
     """Totals, kidnapping share and leading attack and target types per entity."""
     attack_ranks = M.member_death_ranks(kept, attack_types, by, M.ATTACK, entities)
     target_ranks = M.member_death_ranks(kept, target_types, by, M.TARGET, entities)
     tot = M.totals(kept, by)
-    kid = M.kidnapping(fact, bridge, by).select(*by, "kidnapping_pct")
+    kid = M.kidnapping(kept, bridge, by).select(*by, "kidnapping_pct")
     top_attack = M.top_member(attack_ranks, attack_types, by, M.ATTACK, "top_attack", "top_attack_pct")
     top_target = M.top_member(target_ranks, target_types, by, M.TARGET, "top_target", "top_target_pct")
     top_two = M.top_two_members(attack_ranks, target_ranks, attack_types, by)
@@ -36,7 +36,7 @@ def country_view_profiles(star: Star) -> DataFrame:
     countries = star["dim_countries"]
     labels = countries.groupBy("country_id").agg(F.when(F.count(F.lit(1)) == 1, F.max("country")).alias("country"))
     body = country_measures(
-        star.kept, star["fact_incidents"], star["fact_all_attack_types"], star["dim_attack_types"],
+        star.kept, star["attack_slots"], star["dim_attack_types"],
         star["dim_target_type"], ["country_id"], entities=labels.select("country_id"),
     )
     cards = M.deadliest_cards(star["fact_deadliest_terror_attacks"], countries)
@@ -61,8 +61,7 @@ def global_view_profile(star: Star) -> DataFrame:
     """One row over all kept incidents."""
     by = [SCOPE]
     body = country_measures(
-        scoped(star.kept), scoped(star["fact_incidents"]), scoped(star["fact_all_attack_types"]),
-        star["dim_attack_types"], star["dim_target_type"], by,
+        scoped(star.kept), scoped(star["attack_slots"]), star["dim_attack_types"], star["dim_target_type"], by,
     )
     visible = scoped(star["dim_countries"]).groupBy(SCOPE).agg(
         F.count(F.lit(1)).alias("_rows"), F.when(F.count_distinct("country") == 1, F.max("country")).alias("_country")
@@ -82,7 +81,7 @@ def global_view_profile(star: Star) -> DataFrame:
 def group_view_profiles(star: Star) -> DataFrame:
     """One row per row of the group dimension, 'Unknown' and NULL included."""
     groups = star["dim_group_names"]
-    cards = M.group_deadliest_cards(star["fact_deadliest_attacks_by_group"], groups, star["dim_cities"])
+    cards = M.group_deadliest_cards(star["deadliest_by_group_named"], groups)
     joined = groups.join(cards, "group_name_id", "left")
     g = F.col("group_name")
     return joined.select(

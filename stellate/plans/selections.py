@@ -233,9 +233,9 @@ def selection_cards(star: Star, selections: DataFrame) -> DataFrame:
         worst, sel, "country_ids", "country_id",
         {"_city": F.max("city"), "_date": F.max("date"), "_deaths": F.max("n_kills")},
     )
-    by_group = star["fact_deadliest_attacks_by_group"].join(
+    by_group = star["deadliest_by_group_named"].join(
         star["dim_group_names"].select("group_name_id", "group_name"), "group_name_id"
-    ).join(star["dim_cities"].select("city_id", "city"), "city_id", "left")
+    )
     group_cards = _cards_in_list(
         by_group, sel, "group_names", "group_name",
         {"_gcity": F.max("city"), "_gdate": F.max("date"), "_gdeaths": F.max("n_kills"),

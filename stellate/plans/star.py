@@ -165,10 +165,21 @@ def fact_all_weap_types_corrected(fact: DataFrame) -> DataFrame:
     ).select("incident_id", "slot", "city_id", "weap_type_id", "weap_subtype_id", "weap_detail")
 
 
+def attack_slots(kept: DataFrame) -> DataFrame:
+    """The attack-bridge rows without the city id: one row per incident and
+    distinct filled attack slot, with the incident's country."""
+    cleared = _cleared(kept.select("country_id", "incident_id", *ATTACK_SLOTS))
+    return unpivot_slots(
+        cleared,
+        ["country_id", "incident_id"],
+        [{"attack_type_id": s} for s in ATTACK_SLOTS],
+        [None, F.col("attack_type2_id").isNotNull(), F.col("attack_type3_id").isNotNull()],
+    )
+
+
 def fact_deadliest_terror_attacks(
-    fact: DataFrame,
+    kept: DataFrame,
     countries: DataFrame,
-    cities: DataFrame,
     attack_types: DataFrame,
     weapon_types: DataFrame,
     how: str = "inner",
@@ -177,14 +188,18 @@ def fact_deadliest_terror_attacks(
 
     Candidates match the country, city, attack type and weapon type
     dimensions (``how='inner'``: unmatched incidents drop; ``'left'``: they stay
-    with NULL labels). The winner has most deaths (NULL last), then the lowest
-    incident id, then the smallest attack label.
+    with NULL labels). An incident matches the city dimension exactly when
+    its city is not NULL (that dimension holds every non-NULL city of the same
+    kept incidents, one row each), so the city name is read from the incident
+    and no id lookup is needed. The winner has most deaths (NULL last), then
+    the lowest incident id, then the smallest attack label.
     """
+    incidents = kept.select("incident_id", "country_id", "city", "attack_type_id", "weap_type1_id", "date",
+                            "summary", "group_name", "n_kills")
+    if how == "inner":
+        incidents = incidents.filter(F.col("city").isNotNull())
     candidates = (
-        fact.select("incident_id", "country_id", "city_id", "attack_type_id", "weap_type1_id", "date", "summary",
-                    "group_name", "n_kills")
-        .join(countries.select("country_id", "country"), "country_id")
-        .join(cities.select("city_id", "city"), "city_id", how)
+        incidents.join(countries.select("country_id", "country"), "country_id")
         .join(attack_types.select("attack_type_id", "attack_type"), "attack_type_id", how)
         .join(weapon_types.select(F.col("weap_type_id").alias("weap_type1_id")), "weap_type1_id", how)
     )
@@ -207,19 +222,21 @@ def fact_deadliest_terror_attacks(
     return masked.withColumn("n_kills", F.coalesce(F.col("n_kills"), F.lit(0)))
 
 
-def incidents_with_group_id(fact: DataFrame, groups: DataFrame) -> DataFrame:
-    """Fact rows with the group_name_id of the exactly equal group name (NULL for NULL)."""
-    return attach_key(fact, groups, "group_name", "group_name_id")
-
-
-def fact_deadliest_attacks_by_group(fact: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each group id's deadliest incident; NULL deaths stay NULL, and the NULL
-    group's incidents (NULL id) form one partition."""
-    keyed = incidents_with_group_id(
-        fact.select("incident_id", "country_id", "date", "city_id", "n_kills", "summary", "group_name"), groups
+def deadliest_by_group_named(kept: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group id's deadliest incident with its city name; NULL deaths stay
+    NULL, and the NULL group's incidents (NULL id) form one partition."""
+    keyed = attach_key(
+        kept.select("incident_id", "country_id", "date", "city", "n_kills", "summary", "group_name"),
+        groups, "group_name", "group_name_id",
     )
     top = top_per_group(keyed, ["group_name_id"], [F.col("n_kills").desc_nulls_last(), F.col("incident_id").asc()])
-    return top.select("group_name_id", "incident_id", "country_id", "date", "city_id", "n_kills", "summary")
+    return top.select("group_name_id", "incident_id", "country_id", "date", "city", "n_kills", "summary")
+
+
+def fact_deadliest_attacks_by_group(named: DataFrame, cities: DataFrame) -> DataFrame:
+    """The deadliest incident per group with the city id of its city name."""
+    with_id = attach_key(named, cities, "city", "city_id")
+    return with_id.select("group_name_id", "incident_id", "country_id", "date", "city_id", "n_kills", "summary")
 
 
 class Star:
@@ -274,11 +291,15 @@ class Star:
             return fact_all_weap_types_corrected(self["fact_incidents"])
         if name in ("fact_deadliest_terror_attacks", "fact_deadliest_terror_attacks_left"):
             return fact_deadliest_terror_attacks(
-                self["fact_incidents"], self["dim_countries"], self["dim_cities"], self["dim_attack_types"],
-                self["dim_weapon_type"], how="inner" if name == "fact_deadliest_terror_attacks" else "left",
+                k, self["dim_countries"], self["dim_attack_types"], self["dim_weapon_type"],
+                how="inner" if name == "fact_deadliest_terror_attacks" else "left",
             )
+        if name == "attack_slots":
+            return attack_slots(k)
+        if name == "deadliest_by_group_named":
+            return deadliest_by_group_named(k, self["dim_group_names"])
         if name == "fact_deadliest_attacks_by_group":
-            return fact_deadliest_attacks_by_group(self["fact_incidents"], self["dim_group_names"])
+            return fact_deadliest_attacks_by_group(self["deadliest_by_group_named"], self["dim_cities"])
         raise KeyError(name)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -32,11 +33,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Jobs that write intermediate tables or streaming state keep them there, so
-    that every executor sees them and a lost executor loses nothing.
+    that every executor sees them and a lost executor loses nothing. A
+    session running on one machine (a local master) without the setting gets
+    a fresh folder of its own; on a cluster the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stellate-work-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,15 @@ def committed_runs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def has_committed_run(spark: SparkSession, root: str) -> bool:
+    """Whether any run under ``root`` has been committed."""
+    try:
+        latest_run(spark, root)
+    except (AnalysisException, FileNotFoundError):
+        return False
+    return True
+
+
 def latest_run(spark: SparkSession, root: str) -> str:
     """The id of the newest committed run."""
     row = committed_runs(spark, root).agg(F.max("run_id").alias("run_id")).first()

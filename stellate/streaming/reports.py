@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from stellate import schema
 from stellate.operators.groups import deduplicate
 from stellate.plans import clean
-from stellate.sources.tables import publish, read_published
+from stellate.sources.tables import has_committed_run, publish, read_published
 from stellate.streaming import first_seen
 
 cloudpickle.register_pickle_by_value(first_seen)
@@ -112,10 +111,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, out: str, epoch: int) ->
     by the same key as in a full clean. Keeping the lowest src_row_id per key
     makes the merge idempotent: a repeated batch changes nothing.
     """
-    try:
-        previous = read_published(spark, out, "survivors")
-    except (AnalysisException, FileNotFoundError):
-        previous = None  # the first batch: nothing stored yet
+    # Before the first batch nothing is stored yet.
+    previous = read_published(spark, out, "survivors") if has_committed_run(spark, out) else None
     dated = clean.dated_reports(batch)
     candidates = dated if previous is None else previous.unionByName(dated)
     survivors = deduplicate(candidates, schema.INCIDENT_KEY, [F.col("src_row_id").asc()])

@@ -34,7 +34,11 @@ def test_batch_queries_stay_in_the_jvm(spark, job):
 
 
 def test_scan_reads_only_needed_columns(spark):
-    plan = _plan(jobs.totals_by_country(spark, scale_dir("sf0.001")))
+    from stellate.plans import clean, reports
+    from stellate.sources.tables import load
+
+    raw = load(spark, scale_dir("sf0.001"), "incident_reports")
+    plan = _plan(reports.totals_by_country(clean.kept_unnumbered(raw)))
     read_schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read_schemas and all("motive" not in s and "loaded_at" not in s for s in read_schemas)
     assert "PushedFilters: [IsNotNull(country_id), IsNotNull(region_id)]" in plan
