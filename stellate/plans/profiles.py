@@ -53,8 +53,13 @@ def country_view_profiles(star: Star) -> DataFrame:
 
 
 def scoped(df: DataFrame) -> DataFrame:
-    """The whole table as one entity."""
-    return df.withColumn(SCOPE, F.lit(1))
+    """The whole table as one entity.
+
+    The entity key is generated per row rather than written as a literal: a
+    literal key would be constant-folded and the joins between the one-row
+    aggregates planned as nested-loop joins instead of hash joins on the key.
+    """
+    return df.withColumn(SCOPE, F.explode(F.array(F.lit(1))))
 
 
 def global_view_profile(star: Star) -> DataFrame:

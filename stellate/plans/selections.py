@@ -110,7 +110,9 @@ def selection_sums(cells: DataFrame, selections: DataFrame, apply: list[str], by
                 F.col(lst).isNull() | F.coalesce(F.array_contains(lst, F.col(column)), F.lit(False))
             )
         parts.append(joined.groupBy("selection_id", *by).agg(*_sums()))
-    overall = cells.groupBy(*by).agg(*_sums()).withColumn("_key", F.lit(ALL + ":"))
+    # The key is generated per row, not a literal, so the join with the
+    # unfiltered selections stays a hash join on the key.
+    overall = cells.groupBy(*by).agg(*_sums()).withColumn("_key", F.explode(F.array(F.lit(ALL + ":"))))
     unfiltered = keyed.filter(F.col("_key") == ALL + ":").select("selection_id", "_key")
     parts.append(overall.join(unfiltered, "_key").select("selection_id", *by, *SUMS))
     return reduce(DataFrame.unionByName, parts)

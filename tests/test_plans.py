@@ -55,3 +55,12 @@ def test_dedup_limits_each_group_before_the_shuffle(spark):
 def test_no_single_partition_exchange_over_incidents(spark):
     plan = _plan(jobs.incident_sequence_ids(spark, scale_dir("sf0.001")))
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.global_view_profile, jobs.selection_totals, jobs.selection_cards, jobs.country_view_profiles],
+    ids=lambda j: j.__name__,
+)
+def test_no_cross_products(spark, job):
+    plan = _plan(job(spark, scale_dir("sf0.001")))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
