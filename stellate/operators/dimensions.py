@@ -101,15 +101,31 @@ def prevalent_value(df: DataFrame, key: str, value: str, name: str, exclude: lis
     return top.select(key, F.col(value).alias(name))
 
 
-def attach_key(df: DataFrame, dim: DataFrame, on: str, key: str, dim_on: str | None = None) -> DataFrame:
+def attach_key(
+    df: DataFrame, dim: DataFrame, on: str, key: str, dim_on: str | None = None, spread: str | None = None
+) -> DataFrame:
     """Add ``key`` from the dimension row whose ``dim_on`` equals ``on`` exactly;
     NULL when ``on`` is NULL or unmatched.
 
-    Rows with a NULL name skip the join, so the NULL name (often the largest
-    group) never piles up in one shuffle partition. The dimension's size is
-    measured at run time by adaptive execution, which broadcasts it when small.
+    With ``spread`` (a column unique per row, such as a row id) the lookup is
+    one left join on (name is NULL, name or row id): rows with a NULL name get
+    distinct keys that match nothing, so the NULL name, often the largest
+    group, is spread over all partitions and the input is read once. Without
+    it, rows with a NULL name skip the join and are unioned back. The
+    dimension's size is measured at run time by adaptive execution, which
+    broadcasts it when small.
     """
     dim_on = dim_on or on
+    if spread:
+        lookup = dim.select(
+            F.struct(F.lit(False).alias("n"), F.col(dim_on).cast("string").alias("v")).alias("_attach_on"), key
+        )
+        probe = F.struct(
+            F.col(on).isNull().alias("n"), F.coalesce(F.col(on).cast("string"), F.col(spread).cast("string")).alias("v")
+        )
+        keyed = df.withColumn("_attach_probe", probe)
+        joined = keyed.join(lookup, keyed["_attach_probe"] == lookup["_attach_on"], "left")
+        return joined.drop("_attach_probe", "_attach_on")
     lookup = dim.select(F.col(dim_on).alias("_attach_on"), F.col(key))
     named = df.filter(F.col(on).isNotNull())
     found = named.join(lookup, named[on] == lookup["_attach_on"], "left").drop("_attach_on")

@@ -108,8 +108,8 @@ def dim_group_names(kept: DataFrame, countries: DataFrame) -> DataFrame:
 
 def keyed_incidents(kept: DataFrame, states: DataFrame, cities: DataFrame) -> DataFrame:
     """Kept incidents with state_id and city_id attached by exact name."""
-    with_state = attach_key(kept, states, "state", "state_id")
-    return attach_key(with_state, cities, "city", "city_id")
+    with_state = attach_key(kept, states, "state", "state_id", spread="src_row_id")
+    return attach_key(with_state, cities, "city", "city_id", spread="src_row_id")
 
 
 def fact_incidents(keyed: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ def deadliest_by_group_named(kept: DataFrame, groups: DataFrame) -> DataFrame:
     NULL, and the NULL group's incidents (NULL id) form one partition."""
     keyed = attach_key(
         kept.select("incident_id", "country_id", "date", "city", "n_kills", "summary", "group_name"),
-        groups, "group_name", "group_name_id",
+        groups, "group_name", "group_name_id", spread="incident_id",
     )
     top = top_per_group(keyed, ["group_name_id"], [F.col("n_kills").desc_nulls_last(), F.col("incident_id").asc()])
     return top.select("group_name_id", "incident_id", "country_id", "date", "city", "n_kills", "summary")
