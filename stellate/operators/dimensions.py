@@ -58,16 +58,21 @@ def rank_by_count(dim: DataFrame, facts: DataFrame, key: str, name: str, bounded
     return dim.join(ranked, key, "left")
 
 
-def name_dimension(df: DataFrame, col: str, key: str, scope: list[str] | None = None) -> DataFrame:
+def name_dimension(
+    df: DataFrame, col: str, key: str, scope: list[str] | None = None, dense: bool = False
+) -> DataFrame:
     """Distinct non-NULL names (within ``scope`` columns, if given) with
     id = 1 + the number of rows whose (scope, name) sorts strictly before.
 
-    Ids have gaps where a name repeats: names A, A, B get 1 and 3. The names
+    Ids have gaps where a name repeats: names A, A, B get 1 and 3; with
+    ``dense`` they are 1, 2, ... over the distinct names instead. The names
     are counted first, so only distinct names are range-partitioned.
     """
     scope = scope or []
     counts = df.filter(F.col(col).isNotNull()).groupBy(*scope, col).agg(F.count(F.lit(1)).alias("_n"))
     order = [F.col(c).asc_nulls_first() for c in scope] + [F.col(col).asc()]
+    if dense:
+        return sequence_key(counts, order, key).select(*scope, col, key)
     numbered = running_total(counts, order, "_n", "_before", exclusive=True)
     return numbered.select(*scope, col, (F.col("_before") + 1).cast("long").alias(key))
 
@@ -131,21 +136,3 @@ def attach_key(
     found = named.join(lookup, named[on] == lookup["_attach_on"], "left").drop("_attach_on")
     unnamed = df.filter(F.col(on).isNull()).withColumn(key, F.lit(None).cast(lookup.schema[key].dataType))
     return found.unionByName(unnamed)
-
-
-def label_rows(dim: DataFrame, id_col: str, label_col: str) -> DataFrame:
-    """Per code: its number of label rows and the greatest label."""
-    return dim.groupBy(id_col).agg(
-        F.count(F.lit(1)).alias("_labels"), F.max(label_col).alias("_max_label")
-    )
-
-
-def single_label(dim: DataFrame, id_col: str, label_col: str, name: str) -> DataFrame:
-    """Per code: its label when it has exactly one label row, else NULL."""
-    return dim.groupBy(id_col).agg(
-        F.when(F.count(F.lit(1)) == 1, F.max(label_col)).alias(name), F.count(F.lit(1)).alias("_label_rows")
-    )
-
-
-def as_column(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stellate.functions.columns import cleared_slots
-from stellate.functions.text import share_percent, text, whole_percent_text
+from stellate.functions.text import share_percent, single_value, text, whole_percent_text
 from stellate.operators.joins import broadcast_if_small
 from stellate.operators.members import label_at_rank, ranked_members
 from stellate.plans import measures as M
@@ -128,12 +128,6 @@ def selection_totals(cells: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
-def _single(col: Column) -> Column:
-    """Aggregate: the value if exactly one distinct value (NULL counting as one) occurs."""
-    distinct = F.count_distinct(col) + F.max(col.isNull().cast("int"))
-    return F.when(distinct == 1, F.max(col))
-
-
 def selection_titles(selections: DataFrame, countries: DataFrame, groups: DataFrame, dates: DataFrame) -> DataFrame:
     """The single selected country, group and year of each selection and the view titles."""
     sel = selections.select("selection_id", "country_ids", "group_names", "years")
@@ -142,9 +136,9 @@ def selection_titles(selections: DataFrame, countries: DataFrame, groups: DataFr
         "selection_id", F.explode("country_ids").alias("country_id")
     )
     listed_stats = listed.join(countries.select("country_id", "country"), "country_id").groupBy("selection_id").agg(
-        F.count(F.lit(1)).alias("_rows"), _single(F.col("country")).alias("_country")
+        F.count(F.lit(1)).alias("_rows"), single_value(F.col("country")).alias("_country")
     )
-    everything = countries.agg(F.count(F.lit(1)).alias("_rows"), _single(F.col("country")).alias("_country"))
+    everything = countries.agg(F.count(F.lit(1)).alias("_rows"), single_value(F.col("country")).alias("_country"))
     group_names = groups.select(F.col("group_name").alias("_group"))
     group_stats = (
         sel.select("selection_id", F.explode("group_names").alias("_group"))

@@ -106,3 +106,18 @@ def test_offsets_as_a_broadcast_table_for_many_partitions(spark, monkeypatch):
         running += v
         expected[i] = running
     assert {r.id: r.t for r in totals.collect()} == expected
+
+
+def test_dense_name_ids_and_conform(spark):
+    from pyspark.sql import types as T
+
+    from stellate.operators.dimensions import name_dimension
+    from stellate.sources.csv_files import conform
+
+    df = spark.createDataFrame([("A",), ("A",), ("B",), (None,), ("C",)], "city string")
+    assert {r.city: r.city_id for r in name_dimension(df, "city", "city_id").collect()} == {"A": 1, "B": 3, "C": 4}
+    assert {r.city: r.city_id for r in name_dimension(df, "city", "city_id", dense=True).collect()} == {
+        "A": 1, "B": 2, "C": 3}
+    target = T.StructType([T.StructField("city", T.StringType()), T.StructField("year", T.IntegerType())])
+    conformed = conform(df, target)
+    assert conformed.schema == target and conformed.filter("year is not null").count() == 0
