@@ -463,3 +463,14 @@ def regional_yearly_casualties(spark: SparkSession, root: str) -> DataFrame:
 def attack_success_rates(spark: SparkSession, root: str) -> DataFrame:
     """Successful and suicide incidents per primary attack type."""
     return reports.attack_success_rates(_kept_rows(spark, root))
+
+
+def group_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's first and last incident date, active years and countries."""
+    return reports.group_activity_span(_kept_rows(spark, root))
+
+
+def property_damage_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and known property values per country and damage extent."""
+    s = Star(spark, _kept_rows(spark, root))
+    return reports.property_damage_by_country(s.kept, s["dim_prop_dam_extent"])

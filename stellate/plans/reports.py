@@ -191,3 +191,31 @@ def attack_success_rates(kept: DataFrame) -> DataFrame:
         F.count(F.when(F.col("suicide") == 1, 1)).cast("long").alias("suicide"),
     )
     return counts.withColumn("success_pct", F.col("successful") / F.col("incidents") * 100.0)
+
+
+def group_activity_span(kept: DataFrame) -> DataFrame:
+    """Per group name (NULL and 'Unknown' included): first and last incident
+    date, the number of distinct calendar years and countries it was active
+    in, and its incidents."""
+    return with_calendar_year(kept).groupBy("group_name").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_distinct("year").cast("long").alias("active_years"),
+        F.count_distinct("country_id").cast("long").alias("countries"),
+        F.count(F.lit(1)).cast("long").alias("incidents"),
+    )
+
+
+def property_damage_by_country(kept: DataFrame, extents: DataFrame) -> DataFrame:
+    """Per (country, property damage extent code, NULL included): incidents,
+    incidents with a known property value, the sum of known values, and the
+    code's greatest label."""
+    counts = kept.groupBy("country_id", "prop_dam_extent_id").agg(
+        F.count(F.lit(1)).cast("long").alias("incidents"),
+        F.count("prop_value").cast("long").alias("valued"),
+        F.sum("prop_value").alias("prop_value_sum"),
+    )
+    labels = extents.groupBy("prop_dam_extent_id").agg(F.max("prop_dam_extent").alias("prop_dam_extent"))
+    return counts.join(labels, "prop_dam_extent_id", "left").select(
+        "country_id", "prop_dam_extent_id", "prop_dam_extent", "incidents", "valued", "prop_value_sum"
+    )

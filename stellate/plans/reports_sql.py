@@ -95,3 +95,16 @@ SELECT attack_type_id, count(*) AS incidents, count(*) FILTER (WHERE success = 1
     count(*) FILTER (WHERE suicide = 1) AS suicide,
     CAST(count(*) FILTER (WHERE success = 1) AS DOUBLE) / count(*) * 100 AS success_pct
 FROM kept GROUP BY attack_type_id"""
+
+GROUP_ACTIVITY_SPAN_SQL = f"""WITH {YEARED_CTE}
+SELECT group_name, min(date) AS first_date, max(date) AS last_date, count(DISTINCT cal_year) AS active_years,
+    count(DISTINCT country_id) AS countries, count(*) AS incidents
+FROM kept_y GROUP BY group_name"""
+
+PROPERTY_DAMAGE_BY_COUNTRY_SQL = f"""WITH {STAR_CTE}
+SELECT k.country_id, k.prop_dam_extent_id, e.prop_dam_extent, count(*) AS incidents,
+    count(k.prop_value) AS valued, sum(k.prop_value) AS prop_value_sum
+FROM kept k
+LEFT JOIN (SELECT prop_dam_extent_id, max(prop_dam_extent) AS prop_dam_extent FROM dim_prop_dam_extent
+           GROUP BY prop_dam_extent_id) e ON k.prop_dam_extent_id = e.prop_dam_extent_id
+GROUP BY k.country_id, k.prop_dam_extent_id, e.prop_dam_extent"""
