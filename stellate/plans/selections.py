@@ -284,3 +284,35 @@ def _cards_in_list(rows: DataFrame, selections: DataFrame, list_col: str, column
         "selection_id",
         *[F.when(unfiltered, overall.select(name).scalar()).otherwise(F.col(name)).alias(name) for name in aggs],
     )
+
+
+def slice_incidents(
+    kept: DataFrame, selection: dict[str, list | None], ignore: tuple[str, ...] = (), attack_via: str = "primary"
+) -> DataFrame:
+    """Kept incidents under one selection given as {column: allowed values}.
+
+    Values of one column are alternatives, columns must all hold; a column
+    mapped to None sets no condition, an empty list keeps nothing, and the
+    columns named in ``ignore`` are lifted. ``year`` means the year of the
+    date. For ``attack_type_id``, ``attack_via='bridge'`` keeps an incident
+    when any of its attack slots (repeats cleared) is selected, instead of
+    only the primary slot.
+    """
+    if attack_via not in ("primary", "bridge"):
+        raise ValueError("attack_via is 'primary' or 'bridge'")
+    df = kept.withColumn("_year", F.year("date"))
+    for column, values in selection.items():
+        if values is None or column in ignore:
+            continue
+        values = list(dict.fromkeys(values))
+        if not values:
+            return df.limit(0).drop("_year")
+        if column == "year":
+            test = F.col("_year").isin(*values)
+        elif column == "attack_type_id" and attack_via == "bridge":
+            slots = F.array(*cleared_slots(ATTACK_SLOTS))
+            test = F.arrays_overlap(F.filter(slots, lambda s: s.isNotNull()), F.array(*[F.lit(v) for v in values]))
+        else:
+            test = F.col(column).isin(*values)
+        df = df.filter(F.coalesce(test, F.lit(False)))
+    return df.drop("_year")

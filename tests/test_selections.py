@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from stellate.plans import selections
 
 KEPT = [
@@ -58,3 +60,19 @@ def test_selection_totals_match_brute_force(spark):
            for r in selections.selection_totals(selections.incident_cells(kept),
                                                 selections.normalized_selections(sel)).collect()}
     assert got == {s[0]: _brute(s) for s in SELECTIONS}
+
+
+def test_slice_incidents_lifts_and_reads_bridge(spark):
+    kept = spark.createDataFrame(
+        KEPT,
+        "country_id int, group_name string, date date, attack_type_id int, target_type_id int, n_kills int, "
+        "hostkid_outcome_id int, attack_type2_id int, attack_type3_id int",
+    ).withColumn("incident_id", F.monotonically_increasing_id())
+    def ids(df):
+        return sorted((r.country_id, r.attack_type_id) for r in df.collect())
+
+    assert ids(selections.slice_incidents(kept, {"country_id": [1, 2], "attack_type_id": [1]})) == [(1, 1), (2, 1)]
+    assert ids(selections.slice_incidents(kept, {"attack_type_id": [3]}, attack_via="bridge")) == [(1, 2), (2, 3)]
+    assert ids(selections.slice_incidents(kept, {"attack_type_id": [3], "year": [2002]}, ignore=("attack_type_id",))) == [(1, 2)]
+    assert selections.slice_incidents(kept, {"group_name": []}).count() == 0
+    assert selections.slice_incidents(kept, {"group_name": None}).count() == len(KEPT)
