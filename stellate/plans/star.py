@@ -24,6 +24,9 @@ from stellate.operators.slots import unpivot_slots
 from stellate.sources.tables import read_run_table, write_tables
 
 ATTACK_SLOTS = ["attack_type_id", "attack_type2_id", "attack_type3_id"]
+# Name dimensions (states, cities) up to this many rows are broadcast to the
+# fact's id lookups; a (name, id) row is tens of bytes.
+MAX_BROADCAST_NAMES = 2_000_000
 NO_SUMMARY = "No Summary Available"
 MASKED = "N/A"
 
@@ -108,8 +111,8 @@ def dim_group_names(kept: DataFrame, countries: DataFrame) -> DataFrame:
 
 def keyed_incidents(kept: DataFrame, states: DataFrame, cities: DataFrame) -> DataFrame:
     """Kept incidents with state_id and city_id attached by exact name."""
-    with_state = attach_key(kept, states, "state", "state_id", spread="src_row_id")
-    return attach_key(with_state, cities, "city", "city_id", spread="src_row_id")
+    with_state = attach_key(kept, states, "state", "state_id", spread="src_row_id", broadcast_rows=MAX_BROADCAST_NAMES)
+    return attach_key(with_state, cities, "city", "city_id", spread="src_row_id", broadcast_rows=MAX_BROADCAST_NAMES)
 
 
 def fact_incidents(keyed: DataFrame) -> DataFrame:
