@@ -425,7 +425,10 @@ def csv_exports_to_parquet(spark: SparkSession, root: str, out: str | None = Non
     typed = exports.typed_records(report_exports(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run_id = publish(
-            {"incident_exports": exports.loaded_records(typed), "export_rejects": exports.rejected_records(typed)},
+            {
+                "incident_exports": exports.loaded_records(typed),
+                "export_rejects": exports.rejected_records(typed, with_file_name=True),
+            },
             out,
         )
     finally:

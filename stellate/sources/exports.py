@@ -46,17 +46,21 @@ def _fields(record: Column) -> Column:
 
 
 def split_records(exports: DataFrame) -> DataFrame:
-    """One row per CSV record: export_id, record_no (1-based, header excluded),
-    the record's fields as strings and the header's field count."""
+    """One row per CSV record: export_id, file_name, record_no (1-based,
+    header excluded), the record's fields as strings and the header's field
+    count."""
     text = F.decode(F.col("content"), ENCODING)
     records = F.filter(F.regexp_extract_all(text, F.lit(RECORD), 1), lambda r: r != "")
-    files = exports.select("export_id", records.alias("records"))
+    name = F.col("file_name") if "file_name" in exports.columns else F.lit(None).cast("string")
+    files = exports.select("export_id", name.alias("file_name"), records.alias("records"))
     header_fields = F.size(_fields(F.element_at("records", 1)))
     exploded = files.select(
-        "export_id", header_fields.alias("header_fields"), F.posexplode("records").alias("record_no", "record")
+        "export_id", "file_name", header_fields.alias("header_fields"),
+        F.posexplode("records").alias("record_no", "record"),
     ).filter(F.col("record_no") > 0)
     return exploded.select(
         "export_id",
+        "file_name",
         F.col("record_no").cast("int").alias("record_no"),
         "header_fields",
         _fields(F.col("record")).alias("fields"),
@@ -87,7 +91,8 @@ def typed_records(exports: DataFrame) -> DataFrame:
         value = F.try_element_at("values", F.lit(i + 1))
         columns.append((value if t == "string" else value.try_cast(t)).alias(name))
     return split.select(
-        "export_id", "record_no", n_fields.cast("int").alias("n_fields"), reason.alias("reason"), *columns
+        "export_id", "file_name", "record_no", n_fields.cast("int").alias("n_fields"), reason.alias("reason"),
+        *columns,
     )
 
 
@@ -96,6 +101,8 @@ def loaded_records(typed: DataFrame) -> DataFrame:
     return typed.filter(F.col("reason").isNull()).select("export_id", "record_no", *[n for n, _ in RAW_COLUMNS])
 
 
-def rejected_records(typed: DataFrame) -> DataFrame:
-    """Records that do not load, with the reason and their field count."""
-    return typed.filter(F.col("reason").isNotNull()).select("export_id", "record_no", "reason", "n_fields")
+def rejected_records(typed: DataFrame, with_file_name: bool = False) -> DataFrame:
+    """Records that do not load, with the reason and their field count (and
+    the file's name, for the stored set-aside table)."""
+    columns = ["export_id", *(["file_name"] if with_file_name else []), "record_no", "reason", "n_fields"]
+    return typed.filter(F.col("reason").isNotNull()).select(*columns)
