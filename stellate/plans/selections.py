@@ -250,9 +250,11 @@ def selection_cards(star: Star, selections: DataFrame) -> DataFrame:
     )
     return joined.select(
         "selection_id", "view", "incidents", "deaths", "kidnapping_pct",
-        "top_attack", "top_attack_pct",
-        whole_percent_text(F.col("_top2"), F.col("_den"), "%").alias("top2_attack_pct"), "top2_attacks",
-        "top_target", "top_target_pct",
+        # A selection that shows no member gets the bare suffixes, like any blank share.
+        "top_attack", F.coalesce(F.col("top_attack_pct"), F.lit("% ")).alias("top_attack_pct"),
+        whole_percent_text(F.col("_top2"), F.col("_den"), "%").alias("top2_attack_pct"),
+        F.coalesce(F.col("top2_attacks"), F.lit(" Or ")).alias("top2_attacks"),
+        "top_target", F.coalesce(F.col("top_target_pct"), F.lit("% ")).alias("top_target_pct"),
         "country", "group_name", "year", "country_title", "group_title", "city_title", "year_title",
         "group_year_title",
         text("Deadliest Terror Attack in ", F.col("country")).alias("worst_title"),
