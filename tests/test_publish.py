@@ -31,3 +31,14 @@ def test_star_rebuild_is_identical(spark, out_dir):
         left = read_published(spark, a, name)
         right = read_published(spark, b, name)
         assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0, name
+
+
+def test_fingerprint_follows_the_files(spark, out_dir):
+    from stellate.sources.snapshots import input_fingerprint
+
+    table = os.path.join(out_dir, "t")
+    spark.createDataFrame([(1,)], "v int").write.parquet(table)
+    first = input_fingerprint(spark.read.parquet(table))
+    assert input_fingerprint(spark.read.parquet(table)) == first
+    spark.createDataFrame([(2,)], "v int").write.mode("append").parquet(table)
+    assert input_fingerprint(spark.read.parquet(table)) != first
