@@ -17,7 +17,7 @@ from stellate.plans.star import Star
 from stellate.session import new_run_id, work_root
 from stellate.sources import exports
 from stellate.sources.snapshots import input_fingerprint
-from stellate.sources.tables import commit, has_committed_run, load, publish, read_published, run_manifest
+from stellate.sources.tables import commit, latest_run_or_none, load, publish, read_published, run_manifest
 
 
 def incident_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -58,8 +58,9 @@ def kept_incidents(spark: SparkSession, root: str) -> DataFrame:
     once per derived table.
     """
     out = _clean_folder(spark, incident_reports(spark, root))
-    if has_committed_run(spark, out):
-        return read_published(spark, out, "kept_incidents")
+    run_id = latest_run_or_none(spark, out)
+    if run_id is not None:
+        return read_published(spark, out, "kept_incidents", run_id)
     return clean_incidents(spark, root)
 
 
@@ -477,3 +478,15 @@ def property_damage_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Incidents and known property values per country and damage extent."""
     s = Star(spark, _kept_rows(spark, root))
     return reports.property_damage_by_country(s.kept, s["dim_prop_dam_extent"])
+
+
+def target_subtype_breakdown_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per country and target subtype."""
+    s = Star(spark, _kept_rows(spark, root))
+    return reports.target_subtype_breakdown_by_country(s.kept, s["dim_target_subtype"])
+
+
+def selection_breakdown_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per city for every saved selection."""
+    sel = selections.normalized_selections(view_selections(spark, root))
+    return selections.selection_breakdown_by_city(_kept_rows(spark, root), sel)

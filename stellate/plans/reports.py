@@ -219,3 +219,13 @@ def property_damage_by_country(kept: DataFrame, extents: DataFrame) -> DataFrame
     return counts.join(labels, "prop_dam_extent_id", "left").select(
         "country_id", "prop_dam_extent_id", "prop_dam_extent", "incidents", "valued", "prop_value_sum"
     )
+
+
+def target_subtype_breakdown_by_country(kept: DataFrame, subtypes: DataFrame) -> DataFrame:
+    """Incidents and deaths per (country, target subtype code, NULL included),
+    with the code's greatest label."""
+    counts = kept.groupBy("country_id", "target_subtype_id").agg(*_measures())
+    labels = subtypes.groupBy("target_subtype_id").agg(F.max("target_subtype").alias("target_subtype"))
+    return counts.join(labels, "target_subtype_id", "left").select(
+        "country_id", "target_subtype_id", "target_subtype", "incidents", "deaths"
+    )

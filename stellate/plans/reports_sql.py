@@ -108,3 +108,10 @@ FROM kept k
 LEFT JOIN (SELECT prop_dam_extent_id, max(prop_dam_extent) AS prop_dam_extent FROM dim_prop_dam_extent
            GROUP BY prop_dam_extent_id) e ON k.prop_dam_extent_id = e.prop_dam_extent_id
 GROUP BY k.country_id, k.prop_dam_extent_id, e.prop_dam_extent"""
+
+TARGET_SUBTYPE_BREAKDOWN_BY_COUNTRY_SQL = f"""WITH {STAR_CTE}
+SELECT k.country_id, k.target_subtype_id, t.target_subtype, {MEASURES}
+FROM kept k
+LEFT JOIN (SELECT target_subtype_id, max(target_subtype) AS target_subtype FROM dim_target_subtype
+           GROUP BY target_subtype_id) t ON k.target_subtype_id = t.target_subtype_id
+GROUP BY k.country_id, k.target_subtype_id, t.target_subtype"""

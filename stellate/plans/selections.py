@@ -47,19 +47,21 @@ def normalized_selections(selections: DataFrame) -> DataFrame:
     )
 
 
-def incident_cells(kept: DataFrame) -> DataFrame:
-    """Kept incidents aggregated per (country, group, year, attack, target).
+def incident_cells(kept: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Kept incidents aggregated per (country, group, year, attack, target),
+    and per ``extra`` columns when a breakdown needs them.
 
     bridge_rows sums each incident's filled attack slots after repeats are
     cleared, which is its number of attack-bridge rows.
     """
+    extra = extra or []
     slots = cleared_slots(ATTACK_SLOTS)
     per_incident = kept.select(
         "country_id", "group_name", F.year("date").alias("year"), "attack_type_id", "target_type_id", "n_kills",
-        "hostkid_outcome_id",
+        "hostkid_outcome_id", *extra,
         (F.lit(1) + slots[1].isNotNull().cast("int") + slots[2].isNotNull().cast("int")).alias("bridge_rows"),
     )
-    return per_incident.groupBy(*CELL_KEYS).agg(
+    return per_incident.groupBy(*CELL_KEYS, *extra).agg(
         F.count(F.lit(1)).cast("long").alias("incidents"),
         F.sum("n_kills").cast("long").alias("deaths"),
         F.count("hostkid_outcome_id").cast("long").alias("kidnapped"),
@@ -128,6 +130,14 @@ def selection_totals(cells: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
+def selection_breakdown_by_city(kept: DataFrame, selections: DataFrame) -> DataFrame:
+    """Incidents and deaths per city name (NULL for unknown) for every saved
+    selection, all of its lists applied."""
+    cells = incident_cells(kept, extra=["city"])
+    sums = selection_sums(cells, selections, [d for d, _, _ in DIMENSIONS], ["city"])
+    return sums.select("selection_id", "city", F.col("incidents").cast("long"), F.col("deaths").cast("long"))
+
+
 def selection_titles(selections: DataFrame, countries: DataFrame, groups: DataFrame, dates: DataFrame) -> DataFrame:
     """The single selected country, group and year of each selection and the view titles."""
     sel = selections.select("selection_id", "country_ids", "group_names", "years")

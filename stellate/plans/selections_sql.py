@@ -51,3 +51,13 @@ SELECT v.selection_id, v.country, g.group_name, CAST(y.year AS INTEGER) AS year,
     CASE WHEN v.n_rows > 1 THEN coalesce(g.group_name, '') || ' Deaths and Terror Attacks by Year'
         ELSE 'Terror Attacks in ' || coalesce(v.country, '') || ' by Year' END AS group_year_title
 FROM visible v JOIN one_group g ON v.selection_id = g.selection_id JOIN one_year y ON v.selection_id = y.selection_id"""
+
+SELECTION_BREAKDOWN_BY_CITY_SQL = f"""WITH {STAR_CTE}
+SELECT s.selection_id, k.city, count(*) AS incidents, CAST(sum(k.n_kills) AS BIGINT) AS deaths
+FROM view_selections s
+JOIN kept k ON (s.country_ids IS NULL OR list_contains(s.country_ids, k.country_id))
+    AND (s.group_names IS NULL OR list_contains(s.group_names, k.group_name))
+    AND (s.years IS NULL OR list_contains(s.years, CAST(year(k.date) AS INTEGER)))
+    AND (s.attack_type_ids IS NULL OR list_contains(s.attack_type_ids, k.attack_type_id))
+    AND (s.target_type_ids IS NULL OR list_contains(s.target_type_ids, k.target_type_id))
+GROUP BY s.selection_id, k.city"""

@@ -77,13 +77,17 @@ def committed_runs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def has_committed_run(spark: SparkSession, root: str) -> bool:
-    """Whether any run under ``root`` has been committed."""
+def latest_run_or_none(spark: SparkSession, root: str) -> str | None:
+    """The newest committed run under ``root``, or None when there is none."""
     try:
-        latest_run(spark, root)
+        return latest_run(spark, root)
     except (AnalysisException, FileNotFoundError):
-        return False
-    return True
+        return None
+
+
+def has_committed_run(spark: SparkSession, root: str) -> bool:
+    """Whether any run under ``root`` has been committed."""
+    return latest_run_or_none(spark, root) is not None
 
 
 def latest_run(spark: SparkSession, root: str) -> str:
