@@ -22,7 +22,7 @@ def load(spark: SparkSession, root: str, name: str, suffix: str = ".parquet") ->
     return spark.read.parquet(f"{root.rstrip('/')}/{name}{suffix}")
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, run_id: str, parallelism: int = 4) -> dict[str, int]:
+def write_tables(tables: dict[str, DataFrame], root: str, run_id: str, parallelism: int = 8) -> dict[str, int]:
     """Write tables into a run's folder (not yet committed) and return their
     row counts, read back from the written files.
 
@@ -59,7 +59,7 @@ def commit(spark: SparkSession, root: str, run_id: str, counts: dict[str, int])
     marker.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/commits/{run_id}")
 
 
-def publish(tables: dict[str, DataFrame], root: str, run_id: str | None = None, parallelism: int = 4) -> str:
+def publish(tables: dict[str, DataFrame], root: str, run_id: str | None = None, parallelism: int = 8) -> str:
     """Write every table of one run, then commit the run; returns the run id."""
     if not tables:
         raise ValueError("nothing to publish")
