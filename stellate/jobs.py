@@ -184,7 +184,7 @@ def fact_deadliest_attacks_by_group(spark: SparkSession, root: str) -> DataFrame
 
 def totals_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Kept incidents and deaths per country."""
-    return reports.totals_by_country(clean.kept_unnumbered(incident_reports(spark, root)))
+    return reports.totals_by_country(_kept_rows(spark, root))
 
 
 def kidnapping_pct_by_country(spark: SparkSession, root: str) -> DataFrame:
