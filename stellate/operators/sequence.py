@@ -24,15 +24,13 @@ _PART = "_seq_part"
 _LOCAL = "_seq_local"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _ranged(df: DataFrame, order_by: list[Column], n: int, sort: bool) -> DataFrame:
+def _ranged(df: DataFrame, order_by: list[Column], n: int | None, sort: bool) -> DataFrame:
+    """Range-partition, optionally sort, and checkpoint. Without ``n``,
+    adaptive execution merges adjacent small ranges (order is kept), so a
+    small input is not spread over thousands of nearly empty partitions; the
+    checkpoint then fixes whatever layout was chosen."""
     work_root(df.sparkSession)  # the checkpoint goes to the shared work folder
-    ranged = df.repartitionByRange(n, *order_by)
+    ranged = df.repartitionByRange(n, *order_by) if n else df.repartitionByRange(*order_by)
     if sort:
         ranged = ranged.sortWithinPartitions(*order_by)
     return ranged.checkpoint(eager=True).withColumn(_PART, F.spark_partition_id())
@@ -66,7 +64,7 @@ def sequence_key(df: DataFrame, order_by: list[Column], name: str, num_partition
     numbers do not depend on how the input is split, and a recomputed task
     gives the same numbers.
     """
-    n = _partitions(df, num_partitions)
+    n = num_partitions
     # Within a partition the generated id counts rows from part_id << 33.
     ranged = _ranged(df, order_by, n, sort=True).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)
@@ -87,8 +85,7 @@ def running_total(
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows before this one (exclusive)
     or up to and including it, in the total order ``order_by``; NULL counts as 0."""
-    n = _partitions(df, num_partitions)
-    ranged = _ranged(df, order_by, n, sort=False)
+    ranged = _ranged(df, order_by, num_partitions, sort=False)
     ranged = _with_offset(ranged, F.coalesce(F.col(value), F.lit(0)), "_seq_offset")
     end = -1 if exclusive else 0
     w = Window.partitionBy(_PART).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
