@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stellate import schema
 from stellate.operators.groups import deduplicate
+from stellate.operators.joins import broadcast_if_small
 from stellate.plans import clean
 from stellate.sources.tables import has_committed_run, publish, read_published
 from stellate.streaming import first_seen
@@ -102,20 +103,36 @@ def _epoch_run(epoch: int) -> str:
     return f"{epoch:012d}-{stamp}"
 
 
+# Upper bound on the batch keys broadcast against the stored survivors.
+MAX_BATCH_KEYS = 5_000_000
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, out: str, epoch: int) -> None:
     """Merge one arrival batch into the stored survivors and republish the
     kept incidents.
 
     The stored survivors are the deduplicated reports in their raw form
     (before sentinels and location filters), so a later copy is recognised
-    by the same key as in a full clean. Keeping the lowest src_row_id per key
-    makes the merge idempotent: a repeated batch changes nothing.
+    by the same key as in a full clean. Only stored rows whose key the batch
+    also carries can change: they are found with the batch's keys broadcast
+    (their number is checked), merged with the batch keeping the lowest
+    src_row_id per key, and the other stored rows pass through unshuffled.
+    Keeping the lowest src_row_id makes the merge idempotent: a repeated
+    batch changes nothing.
     """
-    # Before the first batch nothing is stored yet.
-    previous = read_published(spark, out, "survivors") if has_committed_run(spark, out) else None
+    key = F.struct(*schema.INCIDENT_KEY)
     dated = clean.dated_reports(batch)
-    candidates = dated if previous is None else previous.unionByName(dated)
-    survivors = deduplicate(candidates, schema.INCIDENT_KEY, [F.col("src_row_id").asc()])
+    fresh = deduplicate(dated, schema.INCIDENT_KEY, [F.col("src_row_id").asc()])
+    if has_committed_run(spark, out):
+        stored = read_published(spark, out, "survivors").withColumn("_merge_key", key)
+        keys = broadcast_if_small(fresh.select(key.alias("_batch_key")).distinct(), MAX_BATCH_KEYS)
+        hit = F.col("_merge_key").eqNullSafe(F.col("_batch_key"))
+        untouched = stored.join(keys, hit, "left_anti").drop("_merge_key")
+        touched = stored.join(keys, hit, "left_semi").drop("_merge_key")
+        merged = deduplicate(touched.unionByName(fresh), schema.INCIDENT_KEY, [F.col("src_row_id").asc()])
+        survivors = untouched.unionByName(merged)
+    else:
+        survivors = fresh  # the first batch: nothing stored yet
     survivors = survivors.checkpoint(eager=True)
     kept = clean.number_incidents(clean.finish_survivors(survivors))
     publish(
