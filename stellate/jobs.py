@@ -490,3 +490,8 @@ def selection_breakdown_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Incidents and deaths per city for every saved selection."""
     sel = selections.normalized_selections(view_selections(spark, root))
     return selections.selection_breakdown_by_city(_kept_rows(spark, root), sel)
+
+
+def weapon_pairs_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents per group and weapon (type, subtype) pair."""
+    return reports.weapon_pairs_by_group(_kept_rows(spark, root))

@@ -229,3 +229,17 @@ def target_subtype_breakdown_by_country(kept: DataFrame, subtypes: DataFrame) ->
     return counts.join(labels, "target_subtype_id", "left").select(
         "country_id", "target_subtype_id", "target_subtype", "incidents", "deaths"
     )
+
+
+def weapon_pairs_by_group(kept: DataFrame) -> DataFrame:
+    """Incidents per group name and (weapon type, subtype) pair over both
+    weapon slots, the second slot counting when its weapon code is set. An
+    incident whose two slots carry the same pair counts once: its pairs are
+    made distinct before they are exploded, so no distinct aggregation runs."""
+    first = F.struct(F.col("weap_type1_id").alias("weap_type_id"), F.col("weap_subtype1_id").alias("weap_subtype_id"))
+    second = F.struct(F.col("weap_type2_id").alias("weap_type_id"), F.col("weap_subtype2_id").alias("weap_subtype_id"))
+    pairs = F.when(F.col("weap_type2_id").isNotNull(), F.array(first, second)).otherwise(F.array(first))
+    exploded = kept.select("group_name", F.inline(F.array_distinct(pairs)))
+    return exploded.groupBy("group_name", "weap_type_id", "weap_subtype_id").agg(
+        F.count(F.lit(1)).cast("long").alias("incidents")
+    )

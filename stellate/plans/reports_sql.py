@@ -115,3 +115,12 @@ FROM kept k
 LEFT JOIN (SELECT target_subtype_id, max(target_subtype) AS target_subtype FROM dim_target_subtype
            GROUP BY target_subtype_id) t ON k.target_subtype_id = t.target_subtype_id
 GROUP BY k.country_id, k.target_subtype_id, t.target_subtype"""
+
+WEAPON_PAIRS_BY_GROUP_SQL = f"""WITH {STAR_CTE},
+pairs AS (
+    SELECT incident_id, group_name, weap_type1_id AS weap_type_id, weap_subtype1_id AS weap_subtype_id FROM kept
+    UNION
+    SELECT incident_id, group_name, weap_type2_id, weap_subtype2_id FROM kept WHERE weap_type2_id IS NOT NULL
+)
+SELECT group_name, weap_type_id, weap_subtype_id, count(*) AS incidents
+FROM pairs GROUP BY group_name, weap_type_id, weap_subtype_id"""
