@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stellate import captions as C
 from stellate.functions.text import iso_date_text, share_percent, text, whole_percent_text
 from stellate.operators.members import label_at_rank, ranked_members
 
@@ -56,7 +57,7 @@ def top_member(ranks: DataFrame, dim: DataFrame, by: list[str], member: tuple[st
     whole-percent text ending in '% '."""
     code, label, rank_name = member
     shares = ranks.groupBy(*by).agg(F.max("deaths").alias("_m"), F.sum("deaths").alias("_t"))
-    shares = shares.select(*by, whole_percent_text(F.col("_m"), F.col("_t"), "% ").alias(pct_name))
+    shares = shares.select(*by, whole_percent_text(F.col("_m"), F.col("_t"), C.SHARE_SUFFIX).alias(pct_name))
     top = label_at_rank(ranks, dim, by, code, label, rank_name, 1, name)
     return shares.join(top, by, "left")
 
@@ -74,8 +75,8 @@ def top_two_members(attack_ranks: DataFrame, target_ranks: DataFrame, dim: DataF
     joined = top2.join(denominator, by, "left").join(first, by, "left").join(second, by, "left")
     return joined.select(
         *by,
-        whole_percent_text(F.col("_top2"), F.col("_den"), "%").alias("top2_attack_pct"),
-        text(F.col("_first"), " Or ", F.col("_second")).alias("top2_attacks"),
+        whole_percent_text(F.col("_top2"), F.col("_den"), C.TOP_TWO_SUFFIX).alias("top2_attack_pct"),
+        text(F.col("_first"), C.TOP_TWO_JOIN, F.col("_second")).alias("top2_attacks"),
     )
 
 
@@ -91,10 +92,10 @@ def deadliest_cards(deadliest: DataFrame, countries: DataFrame) -> DataFrame:
     joined = labels.join(cards, "country_id", "left")
     return joined.select(
         "country_id",
-        text("Deadliest Terror Attack in ", F.col("_label")).alias("worst_title"),
-        text("City: ", F.col("_city")).alias("worst_city"),
-        text(" ", iso_date_text(F.col("_date"))).alias("worst_date"),
-        text("Deaths: ", F.col("_deaths")).alias("worst_deaths"),
+        text(C.WORST_IN, F.col("_label")).alias("worst_title"),
+        text(C.CITY_CARD, F.col("_city")).alias("worst_city"),
+        text(C.DATE_CARD, iso_date_text(F.col("_date"))).alias("worst_date"),
+        text(C.DEATHS_CARD, F.col("_deaths")).alias("worst_deaths"),
     )
 
 
@@ -108,9 +109,9 @@ def group_deadliest_cards(named: DataFrame, groups: DataFrame) -> DataFrame:
     joined = groups.select("group_name_id", "group_name").join(cards, "group_name_id", "left")
     return joined.select(
         "group_name_id",
-        text("Deadliest Terror Attack by ", F.col("group_name")).alias("group_worst_title"),
-        text("City: ", F.col("_city")).alias("group_worst_city"),
-        text(" ", iso_date_text(F.col("_date"))).alias("group_worst_date"),
+        text(C.WORST_BY, F.col("group_name")).alias("group_worst_title"),
+        text(C.CITY_CARD, F.col("_city")).alias("group_worst_city"),
+        text(C.DATE_CARD, iso_date_text(F.col("_date"))).alias("group_worst_date"),
         "group_worst_summary",
-        text("Deaths: ", F.col("_deaths")).alias("group_worst_deaths"),
+        text(C.DEATHS_CARD, F.col("_deaths")).alias("group_worst_deaths"),
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stellate import captions as C
 from stellate.functions.text import text
 from stellate.plans import measures as M
 from stellate.plans.star import Star
@@ -46,9 +47,9 @@ def country_view_profiles(star: Star) -> DataFrame:
         "country_id", "country", "incidents", "deaths", "kidnapping_pct", "top_attack", "top_attack_pct",
         "top2_attack_pct", "top2_attacks", "top_target", "top_target_pct", "worst_title", "worst_city",
         "worst_date", "worst_deaths",
-        text("Terrorism Analysis in ", c).alias("country_title"),
-        text("Terror Attacks in ", c, " by City").alias("city_title"),
-        text("Terror Attacks in ", c, " by Year").alias("year_title"),
+        text(C.COUNTRY_TITLE, c).alias("country_title"),
+        text(C.IN_COUNTRY, c, C.BY_CITY).alias("city_title"),
+        text(C.IN_COUNTRY, c, C.BY_YEAR).alias("year_title"),
     )
 
 
@@ -76,10 +77,10 @@ def global_view_profile(star: Star) -> DataFrame:
     return joined.select(
         "incidents", "deaths", "kidnapping_pct", "top_attack", "top_attack_pct", "top2_attack_pct",
         "top2_attacks", "top_target", "top_target_pct",
-        F.when(many, F.lit("Terror Attacks Globally by City"))
-        .otherwise(text("Terror Attacks in ", F.col("_country"), " by City")).alias("city_title"),
-        F.when(many, F.lit("Terror Attacks Globally by Year"))
-        .otherwise(text("Terror Attacks in ", F.col("_country"), " by Year")).alias("year_title"),
+        F.when(many, F.lit(C.GLOBAL_BY_CITY))
+        .otherwise(text(C.IN_COUNTRY, F.col("_country"), C.BY_CITY)).alias("city_title"),
+        F.when(many, F.lit(C.GLOBAL_BY_YEAR))
+        .otherwise(text(C.IN_COUNTRY, F.col("_country"), C.BY_YEAR)).alias("year_title"),
     )
 
 
@@ -93,6 +94,6 @@ def group_view_profiles(star: Star) -> DataFrame:
         "group_name_id", "group_name", F.col("n_terror_attacks").alias("incidents"),
         F.col("n_deaths").alias("deaths"), "group_worst_title", "group_worst_city", "group_worst_date",
         "group_worst_deaths", "group_worst_summary",
-        text(g, " Analysis").alias("group_title"),
-        text(g, " Deaths and Terror Attacks by Year").alias("group_year_title"),
+        text(g, C.GROUP_TITLE).alias("group_title"),
+        text(g, C.GROUP_BY_YEAR).alias("group_year_title"),
     )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stellate.functions.columns import cleared_slots
+from stellate import captions as C
 from stellate.functions.text import share_percent, single_value, text, whole_percent_text
 from stellate.operators.joins import broadcast_if_small
 from stellate.operators.members import label_at_rank, ranked_members
@@ -177,14 +178,14 @@ def selection_titles(selections: DataFrame, countries: DataFrame, groups: DataFr
         country.alias("country"),
         group.alias("group_name"),
         year.cast("int").alias("year"),
-        text("Terrorism Analysis in ", country).alias("country_title"),
-        text(group, " Analysis").alias("group_title"),
-        F.when(many, F.lit("Terror Attacks Globally by City"))
-        .otherwise(text("Terror Attacks in ", country, " by City")).alias("city_title"),
-        F.when(many, F.lit("Terror Attacks Globally by Year"))
-        .otherwise(text("Terror Attacks in ", country, " by Year")).alias("year_title"),
-        F.when(many, text(group, " Deaths and Terror Attacks by Year"))
-        .otherwise(text("Terror Attacks in ", country, " by Year")).alias("group_year_title"),
+        text(C.COUNTRY_TITLE, country).alias("country_title"),
+        text(group, C.GROUP_TITLE).alias("group_title"),
+        F.when(many, F.lit(C.GLOBAL_BY_CITY))
+        .otherwise(text(C.IN_COUNTRY, country, C.BY_CITY)).alias("city_title"),
+        F.when(many, F.lit(C.GLOBAL_BY_YEAR))
+        .otherwise(text(C.IN_COUNTRY, country, C.BY_YEAR)).alias("year_title"),
+        F.when(many, text(group, C.GROUP_BY_YEAR))
+        .otherwise(text(C.IN_COUNTRY, country, C.BY_YEAR)).alias("group_year_title"),
     )
 
 
@@ -203,7 +204,7 @@ def _member_cards(cells: DataFrame, selections: DataFrame, dim: DataFrame, membe
     ).drop(visible_list)
     top = label_at_rank(shown, dim, ["selection_id"], code, label, rank_name, 1, f"top_{prefix}")
     shares = shown.groupBy("selection_id").agg(F.max("deaths").alias("_m"), F.sum("deaths").alias("_t"))
-    out = shares.select("selection_id", whole_percent_text(F.col("_m"), F.col("_t"), "% ").alias(f"top_{prefix}_pct"))
+    out = shares.select("selection_id", whole_percent_text(F.col("_m"), F.col("_t"), C.SHARE_SUFFIX).alias(f"top_{prefix}_pct"))
     out = out.join(top, "selection_id", "left")
     if prefix == "attack":
         top2 = shown.groupBy("selection_id").agg(F.sum(F.when(F.col(rank_name) <= 2, F.col("deaths"))).alias("_top2"))
@@ -211,7 +212,7 @@ def _member_cards(cells: DataFrame, selections: DataFrame, dim: DataFrame, membe
         second = label_at_rank(shown, dim, ["selection_id"], code, label, rank_name, 2, "_second")
         out = out.join(top2, "selection_id", "left").join(first, "selection_id", "left").join(
             second, "selection_id", "left"
-        ).withColumn("top2_attacks", text(F.col("_first"), " Or ", F.col("_second"))).drop("_first", "_second")
+        ).withColumn("top2_attacks", text(F.col("_first"), C.TOP_TWO_JOIN, F.col("_second"))).drop("_first", "_second")
     return out
 
 
@@ -261,20 +262,20 @@ def selection_cards(star: Star, selections: DataFrame) -> DataFrame:
     return joined.select(
         "selection_id", "view", "incidents", "deaths", "kidnapping_pct",
         # A selection that shows no member gets the bare suffixes, like any blank share.
-        "top_attack", F.coalesce(F.col("top_attack_pct"), F.lit("% ")).alias("top_attack_pct"),
-        whole_percent_text(F.col("_top2"), F.col("_den"), "%").alias("top2_attack_pct"),
-        F.coalesce(F.col("top2_attacks"), F.lit(" Or ")).alias("top2_attacks"),
-        "top_target", F.coalesce(F.col("top_target_pct"), F.lit("% ")).alias("top_target_pct"),
+        "top_attack", F.coalesce(F.col("top_attack_pct"), F.lit(C.SHARE_SUFFIX)).alias("top_attack_pct"),
+        whole_percent_text(F.col("_top2"), F.col("_den"), C.TOP_TWO_SUFFIX).alias("top2_attack_pct"),
+        F.coalesce(F.col("top2_attacks"), F.lit(C.TOP_TWO_JOIN)).alias("top2_attacks"),
+        "top_target", F.coalesce(F.col("top_target_pct"), F.lit(C.SHARE_SUFFIX)).alias("top_target_pct"),
         "country", "group_name", "year", "country_title", "group_title", "city_title", "year_title",
         "group_year_title",
-        text("Deadliest Terror Attack in ", F.col("country")).alias("worst_title"),
-        text("City: ", F.col("_city")).alias("worst_city"),
-        text(" ", F.date_format("_date", "yyyy-MM-dd")).alias("worst_date"),
-        text("Deaths: ", F.col("_deaths")).alias("worst_deaths"),
-        text("Deadliest Terror Attack by ", F.col("group_name")).alias("group_worst_title"),
-        text("City: ", F.col("_gcity")).alias("group_worst_city"),
-        text(" ", F.date_format("_gdate", "yyyy-MM-dd")).alias("group_worst_date"),
-        text("Deaths: ", F.col("_gdeaths")).alias("group_worst_deaths"),
+        text(C.WORST_IN, F.col("country")).alias("worst_title"),
+        text(C.CITY_CARD, F.col("_city")).alias("worst_city"),
+        text(C.DATE_CARD, F.date_format("_date", "yyyy-MM-dd")).alias("worst_date"),
+        text(C.DEATHS_CARD, F.col("_deaths")).alias("worst_deaths"),
+        text(C.WORST_BY, F.col("group_name")).alias("group_worst_title"),
+        text(C.CITY_CARD, F.col("_gcity")).alias("group_worst_city"),
+        text(C.DATE_CARD, F.date_format("_gdate", "yyyy-MM-dd")).alias("group_worst_date"),
+        text(C.DEATHS_CARD, F.col("_gdeaths")).alias("group_worst_deaths"),
         "group_worst_summary",
     )
 

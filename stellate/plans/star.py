@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate import schema
+from stellate import captions, schema
 from stellate.functions.columns import cleared_slots
 from stellate.functions.dates import CALENDAR_DAYS, CALENDAR_START
 from stellate.operators.dimensions import (
@@ -27,8 +27,8 @@ ATTACK_SLOTS = ["attack_type_id", "attack_type2_id", "attack_type3_id"]
 # Name dimensions (states, cities) up to this many rows are broadcast to the
 # fact's id lookups; a (name, id) row is tens of bytes.
 MAX_BROADCAST_NAMES = 2_000_000
-NO_SUMMARY = "No Summary Available"
-MASKED = "N/A"
+NO_SUMMARY = captions.NO_SUMMARY
+MASKED = captions.MASKED
 
 
 def dim_dates(spark: SparkSession) -> DataFrame:
