@@ -3,6 +3,8 @@ previous version whole, and rebuilding gives identical tables."""
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 
 from stellate import jobs
@@ -42,3 +44,22 @@ def test_fingerprint_follows_the_files(spark, out_dir):
     assert input_fingerprint(spark.read.parquet(table)) == first
     spark.createDataFrame([(2,)], "v int").write.mode("append").parquet(table)
     assert input_fingerprint(spark.read.parquet(table)) != first
+
+
+def test_jobs_store_what_they_set_aside(spark, out_dir):
+    root = scale_dir("sf0.1")
+    kept = jobs.clean_incidents(spark, root, out=os.path.join(out_dir, "clean"))
+    impossible = read_published(spark, os.path.join(out_dir, "clean"), "impossible_date_reports")
+    raw = spark.read.parquet(os.path.join(root, "incident_reports.parquet"))
+    assert kept.count() + impossible.count() <= raw.count()
+    assert impossible.join(kept, "src_row_id").count() == 0
+    loaded = jobs.csv_exports_to_parquet(spark, root, out=os.path.join(out_dir, "csv"))
+    rejects = read_published(spark, os.path.join(out_dir, "csv"), "export_rejects")
+    assert rejects.columns == ["export_id", "file_name", "record_no", "reason", "n_fields"]
+    assert rejects.filter("file_name is null").count() == 0
+    assert loaded.join(rejects, ["export_id", "record_no"]).count() == 0
+    records = 0
+    for row in spark.read.parquet(os.path.join(root, "report_exports.parquet")).collect():
+        text = bytes(row.content).decode("latin-1")
+        records += len(list(csv.reader(io.StringIO(text, newline="")))) - 1
+    assert loaded.count() + rejects.count() == records
