@@ -495,3 +495,8 @@ def selection_breakdown_by_city(spark: SparkSession, root: str) -> DataFrame:
 def weapon_pairs_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Incidents per group and weapon (type, subtype) pair."""
     return reports.weapon_pairs_by_group(_kept_rows(spark, root))
+
+
+def casualty_severity_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per country and band of deaths per incident."""
+    return reports.casualty_severity_bands(_kept_rows(spark, root))

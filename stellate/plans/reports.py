@@ -243,3 +243,22 @@ def weapon_pairs_by_group(kept: DataFrame) -> DataFrame:
     return exploded.groupBy("group_name", "weap_type_id", "weap_subtype_id").agg(
         F.count(F.lit(1)).cast("long").alias("incidents")
     )
+
+
+# Bands of deaths per incident, in order: (label, lowest deaths, highest deaths).
+SEVERITY_BANDS = [("none", 0, 0), ("1-10", 1, 10), ("11-100", 11, 100), ("over 100", 101, None)]
+UNKNOWN_SEVERITY = "unknown"
+
+
+def severity_band(kills: Column) -> Column:
+    """The band of an incident's deaths; 'unknown' when the deaths are unknown."""
+    band = F.when(kills.isNull(), F.lit(UNKNOWN_SEVERITY))
+    for label, low, high in SEVERITY_BANDS:
+        test = kills >= low if high is None else kills.between(low, high)
+        band = band.when(test, F.lit(label))
+    return band
+
+
+def casualty_severity_bands(kept: DataFrame) -> DataFrame:
+    """Incidents and deaths per country and band of deaths per incident."""
+    return kept.groupBy("country_id", severity_band(F.col("n_kills")).alias("band")).agg(*_measures())

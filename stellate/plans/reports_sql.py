@@ -124,3 +124,10 @@ pairs AS (
 )
 SELECT group_name, weap_type_id, weap_subtype_id, count(*) AS incidents
 FROM pairs GROUP BY group_name, weap_type_id, weap_subtype_id"""
+
+CASUALTY_SEVERITY_BANDS_SQL = f"""WITH {STAR_CTE}
+SELECT country_id,
+    CASE WHEN n_kills IS NULL THEN 'unknown' WHEN n_kills = 0 THEN 'none' WHEN n_kills <= 10 THEN '1-10'
+         WHEN n_kills <= 100 THEN '11-100' ELSE 'over 100' END AS band,
+    {MEASURES}
+FROM kept GROUP BY ALL"""
