@@ -500,3 +500,8 @@ def weapon_pairs_by_group(spark: SparkSession, root: str) -> DataFrame:
 def casualty_severity_bands(spark: SparkSession, root: str) -> DataFrame:
     """Incidents and deaths per country and band of deaths per incident."""
     return reports.casualty_severity_bands(_kept_rows(spark, root))
+
+
+def repeat_target_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities a group hit in several calendar years."""
+    return reports.repeat_target_cities(_kept_rows(spark, root))

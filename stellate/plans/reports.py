@@ -262,3 +262,19 @@ def severity_band(kills: Column) -> Column:
 def casualty_severity_bands(kept: DataFrame) -> DataFrame:
     """Incidents and deaths per country and band of deaths per incident."""
     return kept.groupBy("country_id", severity_band(F.col("n_kills")).alias("band")).agg(*_measures())
+
+
+def repeat_target_cities(kept: DataFrame) -> DataFrame:
+    """(group name, city) pairs with incidents in two or more calendar years:
+    the years (a list bounded by the calendar's 52 years), their number and
+    the incidents. Unknown groups and cities are left out."""
+    named = with_calendar_year(kept).filter(
+        F.col("group_name").isNotNull() & (F.col("group_name") != schema.UNKNOWN) & F.col("city").isNotNull()
+    )
+    pairs = named.groupBy("group_name", "city").agg(
+        F.array_sort(F.collect_set("year")).alias("years"),
+        F.count(F.lit(1)).cast("long").alias("incidents"),
+    )
+    return pairs.withColumn("n_years", F.size("years").cast("long")).filter(F.col("n_years") >= 2).select(
+        "group_name", "city", "years", "n_years", "incidents"
+    )

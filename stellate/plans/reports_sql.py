@@ -131,3 +131,11 @@ SELECT country_id,
          WHEN n_kills <= 100 THEN '11-100' ELSE 'over 100' END AS band,
     {MEASURES}
 FROM kept GROUP BY ALL"""
+
+REPEAT_TARGET_CITIES_SQL = f"""WITH {YEARED_CTE}
+SELECT group_name, city, list_sort(list(DISTINCT cal_year) FILTER (WHERE cal_year IS NOT NULL)) AS years,
+    count(DISTINCT cal_year) AS n_years, count(*) AS incidents
+FROM kept_y
+WHERE group_name IS NOT NULL AND group_name <> 'Unknown' AND city IS NOT NULL
+GROUP BY group_name, city
+HAVING count(DISTINCT cal_year) >= 2"""
