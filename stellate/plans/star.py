@@ -246,8 +246,8 @@ class Star:
     """The star tables over one kept-incident table, each built on first use.
 
     Tables that depend on others (the fact on the state and city dimensions,
-    the summaries on the fact) reuse the same DataFrames, so one job never
-    derives a table twice.
+    the group summary on the group and city dimensions) reuse the same
+    DataFrames, so one job never derives a table twice.
     """
 
     def __init__(self, spark: SparkSession, kept: DataFrame, tables: dict[str, DataFrame] | None = None):
