@@ -319,9 +319,10 @@ DERIVED_TABLES = [
 def build_star_tables(spark: SparkSession, kept: DataFrame, root: str, run_id: str) -> dict[str, int]:
     """Write the 18 star tables into one run, in three stages that each read
     the tables written before them: the dimensions, then the fact (its ids
-    looked up in the written state and city dimensions), then the bridges and
-    summaries from the written fact. Each table is computed once; returns the
-    row counts. The caller commits the run."""
+    looked up in the written state and city dimensions), then the bridges from
+    the written fact and the summaries from the kept rows and the written
+    dimensions. Each table is computed once; returns the row counts. The
+    caller commits the run."""
     first = Star(spark, kept)
     counts = dict(write_tables({name: first[name] for name in DIMENSION_TABLES}, root, run_id))
     written = {name: read_run_table(spark, root, run_id, name) for name in DIMENSION_TABLES}
