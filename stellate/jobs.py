@@ -505,3 +505,8 @@ def casualty_severity_bands(spark: SparkSession, root: str) -> DataFrame:
 def repeat_target_cities(spark: SparkSession, root: str) -> DataFrame:
     """Cities a group hit in several calendar years."""
     return reports.repeat_target_cities(_kept_rows(spark, root))
+
+
+def attack_type_trend_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and deaths per region, calendar year and primary attack type."""
+    return reports.attack_type_trend_by_region(_kept_rows(spark, root))

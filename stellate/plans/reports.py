@@ -278,3 +278,8 @@ def repeat_target_cities(kept: DataFrame) -> DataFrame:
     return pairs.withColumn("n_years", F.size("years").cast("long")).filter(F.col("n_years") >= 2).select(
         "group_name", "city", "years", "n_years", "incidents"
     )
+
+
+def attack_type_trend_by_region(kept: DataFrame) -> DataFrame:
+    """Incidents and deaths per region, calendar year and primary attack type."""
+    return with_calendar_year(kept).groupBy("region_id", "year", "attack_type_id").agg(*_measures())

@@ -139,3 +139,8 @@ FROM kept_y
 WHERE group_name IS NOT NULL AND group_name <> 'Unknown' AND city IS NOT NULL
 GROUP BY group_name, city
 HAVING count(DISTINCT cal_year) >= 2"""
+
+ATTACK_TYPE_TREND_BY_REGION_SQL = (
+    f"WITH {YEARED_CTE}\nSELECT region_id, cal_year AS year, attack_type_id, {MEASURES} FROM kept_y "
+    "GROUP BY region_id, cal_year, attack_type_id"
+)
