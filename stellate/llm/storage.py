@@ -1,0 +1,19 @@
+"""Intermediate tables kept in the cluster's shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stellate.session import run_folder
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    This cuts the lineage: a lost executor re-reads files instead of computing
+    the table again, and Spark knows the table's real size when it later
+    chooses how to join it.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
