@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.llm import chunks, decontamination, exact, language, licenses, lines, mixing, simhash
+from stellate.llm import chunks, decontamination, exact, language, licenses, lines, mixing, personal_data, simhash
 from stellate.sources.tables import load
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -31,6 +31,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix_sizes(load(spark, root, "documents"), SOURCE_WEIGHTS)
 
 
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the spans in a fixed
+    format, and all spans, those found by their context among them."""
+    found = personal_data.find_personal_data(load(spark, root, "documents"))
+    counts = [
+        F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        for k, kind in enumerate(personal_data.KINDS)
+    ]
+    digest = F.sha2(personal_data.span_text("fixed"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.span_text("spans").alias("spans"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document. A fifth of the documents is
     held out of training, so that accuracy can be measured on it."""
