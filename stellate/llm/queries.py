@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.llm import chunks, decontamination, exact, language, licenses, lines, mixing, personal_data, simhash
+from stellate.llm import chunks, decontamination, exact, language, licenses, lines, mixing, personal_data, simhash, substrings
 from stellate.sources.tables import load
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -62,6 +62,13 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.repeats_by_document(load(spark, root, "documents"))
 
 
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document, how many of them stand in strings of 200 bytes that
+    occur elsewhere, and the digest of the rest."""
+    found = substrings.remove_repeated_bytes(load(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(load(spark, root, "documents"), words_per_shingle=4, max_bits=4)
