@@ -22,6 +22,7 @@ bytes have no repeats; a text that repeats itself counts, overlaps included.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,6 +52,11 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    """The smallest hashes, which crowd near zero, as evenly spread 64-bit keys."""
+    return hashes * np.uint64(0x9E3779B97F4A7C15)
+
+
 def _blocks(data: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of a text: offset, hash of the GRAM bytes from each position on,
     and the smallest hash within the LENGTH bytes from each position on."""
@@ -70,16 +76,17 @@ def anchors(data: bytes) -> Iterator[np.ndarray]:
     around = LENGTH - GRAM
     for _, hashed, smallest in _blocks(data):
         padded = np.concatenate([np.zeros(around, "u8"), smallest, np.zeros(around, "u8")])
-        yield hashed[hashed == _sliding(padded, around + 1, np.maximum)]
+        yield _spread(hashed[hashed == _sliding(padded, around + 1, np.maximum)])
 
 
 def fragments(data: bytes, wanted: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(smallest hash, start, end) of the fragments whose hash is in the bitmap ``wanted``."""
+    """(key of the smallest hash, start, end) of the fragments whose hash is in the bitmap ``wanted``."""
     for at, _, smallest in _blocks(data):
         starts = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
         ends = np.append(starts[1:], len(smallest)) + LENGTH - 1
-        hit = bitmaps.contains(wanted, smallest[starts])
-        yield from zip(smallest[starts[hit]].view("i8").tolist(), (starts[hit] + at).tolist(), (ends[hit] + at).tolist())
+        keys = _spread(smallest[starts])
+        hit = bitmaps.contains(wanted, keys)
+        yield from zip(keys[hit].view("i8").tolist(), (starts[hit] + at).tolist(), (ends[hit] + at).tolist())
 
 
 def blind_trie(text: bytes, suffixes: list[int]) -> list[list[int]]:
@@ -149,7 +156,7 @@ def repeated_suffixes(text: bytes, suffixes: np.ndarray, group: np.ndarray) -> n
 
 
 def _sort_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From distinct fragments, ordered by hash: where repeats start in each of them."""
+    """From fragments ordered by hash: the spans of repeats in each distinct one."""
     waiting = None
     for batch in batches:
         waiting = batch if waiting is None else pd.concat([waiting, batch])
@@ -162,6 +169,7 @@ def _sort_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.groupby(["hash", "digest"], sort=False, as_index=False).agg({"fragment": "first", "copies": "sum"})
     texts = rows["fragment"].tolist()
     counts = np.array([len(t) - LENGTH + 1 for t in texts], "i8")
     # Strings of a fragment that occurs twice are repeats already; they are sorted for the others' sake.
@@ -198,27 +206,34 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     shared = stored(counts.filter("count > 1").select("hash"), "shared_anchors")
     wanted = docs.sparkSession.sparkContext.broadcast(bitmaps.build(shared, SLOT_BITS))
 
-    def cut(with_text: bool):
-        def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                found = []
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    data = text.encode("utf-8", "surrogatepass")
-                    for value, start, end in fragments(data, wanted.value):
-                        part = data[start:end]
-                        digest = hashlib.blake2b(part, digest_size=16).digest()
-                        found.append((value, digest, part) if with_text else (digest, doc_id, start))
-                yield pd.DataFrame(found, columns=["hash", "digest", "fragment"] if with_text else ["digest", "doc_id", "at"])
-
-        return rows
-
-    cuts = texts.mapInPandas(cut(True), "hash long, digest binary, fragment binary")
-    distinct = cuts.groupBy("hash", "digest").agg(F.first("fragment").alias("fragment"), F.count("*").alias("copies"))
-    ordered = distinct.repartition("hash").sortWithinPartitions("hash", "digest")
+    def cut(batch: pd.DataFrame) -> Iterator[tuple]:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            data = text.encode("utf-8", "surrogatepass")
+            for key, start, end in fragments(data, wanted.value):
+                part = data[start:end]
+                yield doc_id, key, start, part, hashlib.blake2b(part, digest_size=16).digest()
+
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Equal fragments of a batch as one row."""
+        for batch in batches:
+            found, copies = {}, Counter()
+            for _, key, _, part, digest in cut(batch):
+                found[digest] = (key, digest, part)
+                copies[digest] += 1
+            rows = [(*row, copies[row[1]]) for row in found.values()]
+            yield pd.DataFrame(rows, columns=["hash", "digest", "fragment", "copies"])
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(digest, doc_id, at) for doc_id, _, at, _, digest in cut(batch)]
+            yield pd.DataFrame(rows, columns=["digest", "doc_id", "at"])
+
+    distinct = texts.mapInPandas(merged, "hash long, digest binary, fragment binary, copies long")
+    ordered = distinct.repartition("hash").sortWithinPartitions("hash")
     repeats = stored(
         ordered.mapInPandas(_sort_groups, "digest binary, starts array<long>, ends array<long>"), "repeated_strings"
     )
-    places = texts.mapInPandas(cut(False), f"digest binary, doc_id {kind}, at long")
+    places = texts.mapInPandas(placed, f"digest binary, doc_id {kind}, at long")
     spans = places.join(repeats, "digest").select("doc_id", "at", F.inline(F.arrays_zip("starts", "ends")))
     return spans.select("doc_id", (F.col("at") + F.col("starts")).alias("from_byte"), (F.col("at") + F.col("ends")).alias("to_byte"))
 
