@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stellate.plans import clean, integrity, measures, profiles, reports, selections
 from stellate.plans import star as star_plans
 from stellate.plans.star import Star
-from stellate.session import new_run_id, work_root
+from stellate.session import new_run_id, published_folder, work_root
 from stellate.sources import exports
 from stellate.sources.snapshots import input_fingerprint
 from stellate.sources.tables import commit, latest_run_or_none, load, publish, read_published, run_manifest
@@ -398,7 +398,7 @@ def star_schema_build(spark: SparkSession, root: str, out: str | None = None) ->
     ``out`` defaults to ``star_schema`` under the shared work folder. A run
     that stops before its commit leaves the previous version current.
     """
-    out = out or f"{work_root(spark)}/star_schema"
+    out = out or published_folder(spark, "star_schema", root)
     run_id = new_run_id()
     counts = star_plans.build_star_tables(spark, kept_incidents(spark, root), out, run_id)
     commit(spark, out, run_id, counts)
@@ -422,7 +422,7 @@ def csv_exports_to_parquet(spark: SparkSession, root: str, out: str | None = Non
     parsed records are kept on executors while both tables are written, so
     each file is decoded once.
     """
-    out = out or f"{work_root(spark)}/csv_exports"
+    out = out or published_folder(spark, "csv_exports", root)
     typed = exports.typed_records(report_exports(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run_id = publish(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.operators.groups import top_per_group
-from stellate.operators.joins import broadcast_if_small
 from stellate.operators.sequence import competition_rank, running_total, sequence_key
 
 
@@ -114,7 +113,6 @@ def attach_key(
     key: str,
     dim_on: str | None = None,
     spread: str | None = None,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Add ``key`` from the dimension row whose ``dim_on`` equals ``on`` exactly;
     NULL when ``on`` is NULL or unmatched.
@@ -124,15 +122,8 @@ def attach_key(
     distinct keys that match nothing, so the NULL name, often the largest
     group, is spread over all partitions and the input is read once. Without
     it, rows with a NULL name skip the join and are unioned back.
-
-    With ``broadcast_rows`` the dimension is counted and broadcast when it has
-    at most that many rows, so a name list too big for the default threshold
-    still avoids shuffling the (much larger) input; otherwise adaptive
-    execution decides from the measured size.
     """
     dim_on = dim_on or on
-    if broadcast_rows is not None:
-        dim = broadcast_if_small(dim, broadcast_rows)
     if spread:
         lookup = dim.select(
             F.struct(F.lit(False).alias("n"), F.col(dim_on).cast("string").alias("v")).alias("_attach_on"), key

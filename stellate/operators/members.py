@@ -3,8 +3,7 @@
 A dashboard ranks every member of a dimension (every attack type, every
 target type) by a measure, members without rows counting as 0. The members
 form a small, bounded code list, so each entity is expanded to all members by
-exploding that list, taken as an uncorrelated scalar subquery (one array whose
-length is checked); no join multiplies data rows. Ranks are then computed in
+exploding that list, taken as an uncorrelated scalar subquery; no join multiplies data rows. Ranks are then computed in
 a window per entity, whose size is the member count.
 """
 
@@ -13,20 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the members of a code dimension that may be expanded per entity.
-MAX_MEMBERS = 10_000
-
 
 def member_codes(dim: DataFrame, code: str) -> Column:
-    """The distinct non-NULL codes of a dimension as one sorted array, failing
-    the query if the dimension has more than MAX_MEMBERS codes."""
+    """The distinct non-NULL codes of a dimension as one sorted array."""
     codes = dim.filter(F.col(code).isNotNull()).agg(F.array_sort(F.collect_set(code)).alias("codes"))
-    checked = codes.select(
-        F.when(F.size("codes") > MAX_MEMBERS, F.raise_error(F.lit(f"more than {MAX_MEMBERS} members in {code}")))
-        .otherwise(F.col("codes"))
-        .alias("codes")
-    )
-    return checked.scalar()
+    return codes.scalar()
 
 
 def expand_members(entities: DataFrame, dim: DataFrame, code: str) -> DataFrame:

@@ -36,25 +36,17 @@ def _ranged(df: DataFrame, order_by: list[Column], n: int | None, sort: bool) ->
     return ranged.checkpoint(eager=True).withColumn(_PART, F.spark_partition_id())
 
 
-# Up to this many partitions the offsets travel inside the plan as one array
-# literal; beyond it they are broadcast as a table with one row per partition.
-MAX_LITERAL_OFFSETS = 4096
-
-
 def _with_offset(ranged: DataFrame, value: Column, name: str) -> DataFrame:
     """Add ``name``: per partition, the sum of ``value`` over all earlier
-    partitions. The per-partition totals are one number per partition."""
+    partitions. The totals, one number per partition, travel inside the plan."""
     totals = dict(ranged.groupBy(_PART).agg(F.sum(value).alias("t")).collect())
     n = ranged.rdd.getNumPartitions()
     running, offsets = 0, []
     for part in range(n):
         offsets.append(running)
         running += int(totals.get(part) or 0)
-    if n <= MAX_LITERAL_OFFSETS:
-        array = F.array(*[F.lit(o).cast("long") for o in offsets])
-        return ranged.withColumn(name, F.element_at(array, F.col(_PART) + 1))
-    table = ranged.sparkSession.createDataFrame(list(enumerate(offsets)), f"{_PART} int, {name} long")
-    return ranged.join(F.broadcast(table), _PART)
+    array = F.array(*[F.lit(o).cast("long") for o in offsets])
+    return ranged.withColumn(name, F.element_at(array, F.col(_PART) + 1))
 
 
 def sequence_key(df: DataFrame, order_by: list[Column], name: str, num_partitions: int | None = None) -> DataFrame:

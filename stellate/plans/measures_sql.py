@@ -87,18 +87,6 @@ CARDS_CTE = """,
 country_labels AS (
     SELECT country_id, CASE WHEN count(*) = 1 THEN max(country) END AS country FROM dim_countries GROUP BY country_id
 ),
-country_cards AS (
-    SELECT l.country_id,
-        'Deadliest Terror Attack in ' || coalesce(l.country, '') AS worst_title,
-        'City: ' || coalesce(c.city, '') AS worst_city,
-        ' ' || coalesce(strftime(c.date, '%Y-%m-%d'), '') AS worst_date,
-        'Deaths: ' || coalesce(CAST(c.deaths AS VARCHAR), '') AS worst_deaths
-    FROM country_labels l
-    LEFT JOIN (
-        SELECT country_id, max(city) AS city, max(date) AS date, max(n_kills) AS deaths
-        FROM fact_deadliest_terror_attacks GROUP BY country_id
-    ) c ON l.country_id = c.country_id
-),
 group_cards AS (
     SELECT g.group_name_id,
         'Deadliest Terror Attack by ' || coalesce(g.group_name, '') AS group_worst_title,
@@ -139,33 +127,11 @@ TOP_TWO_ATTACK_TYPES_BY_COUNTRY_SQL = (
     f"WITH {COUNTRY_CTE}\nSELECT country_id, top2_attack_pct, top2_attacks FROM m_top_two"
 )
 
-DEADLIEST_CARDS_BY_COUNTRY_SQL = (
-    f"WITH {STAR_CTE}{CARDS_CTE}\nSELECT country_id, worst_title, worst_city, worst_date, worst_deaths "
-    "FROM country_cards"
-)
-
 GROUP_DEADLIEST_CARDS_SQL = (
     f"WITH {STAR_CTE}{CARDS_CTE}\nSELECT group_name_id, group_worst_title, group_worst_city, group_worst_date, "
     "group_worst_summary, group_worst_deaths FROM group_cards"
 )
 
-COUNTRY_VIEW_PROFILES_SQL = f"""WITH {STAR_CTE}{measure_ctes(
-    "country_id", "kept", "fact_incidents", "fact_all_attack_types", "SELECT DISTINCT country_id FROM dim_countries"
-)}{CARDS_CTE}
-SELECT l.country_id, l.country, t.incidents, t.deaths, k.kidnapping_pct, a.top_attack, a.top_attack_pct,
-    w.top2_attack_pct, w.top2_attacks, g.top_target, g.top_target_pct,
-    c.worst_title, c.worst_city, c.worst_date, c.worst_deaths,
-    'Terrorism Analysis in ' || coalesce(l.country, '') AS country_title,
-    'Terror Attacks in ' || coalesce(l.country, '') || ' by City' AS city_title,
-    'Terror Attacks in ' || coalesce(l.country, '') || ' by Year' AS year_title
-FROM country_labels l
-LEFT JOIN m_totals t ON l.country_id = t.country_id
-LEFT JOIN m_kidnapping k ON l.country_id = k.country_id
-LEFT JOIN m_top_attack a ON l.country_id = a.country_id
-LEFT JOIN m_top_two w ON l.country_id = w.country_id
-LEFT JOIN m_top_target g ON l.country_id = g.country_id
-LEFT JOIN country_cards c ON l.country_id = c.country_id"""
-
 GLOBAL_VIEW_PROFILE_SQL = f"""WITH {STAR_CTE},
 kept_s AS (SELECT *, 1 AS scope FROM kept),
 fact_s AS (SELECT *, 1 AS scope FROM fact_incidents),

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from stellate.functions.columns import cleared_slots
 from stellate import captions as C
 from stellate.functions.text import share_percent, single_value, text, whole_percent_text
-from stellate.operators.joins import broadcast_if_small
 from stellate.operators.members import label_at_rank, ranked_members
 from stellate.plans import measures as M
 from stellate.plans.star import ATTACK_SLOTS, Star
@@ -37,9 +36,6 @@ DIMENSIONS = [
 CELL_KEYS = [column for _, _, column in DIMENSIONS]
 ALL = "all"
 
-# Upper bound on the (selection, driving value) rows that are broadcast.
-MAX_SELECTION_KEYS = 1_000_000
-
 
 def normalized_selections(selections: DataFrame) -> DataFrame:
     """Selections with repeated list values removed."""
@@ -89,8 +85,7 @@ def _keyed_selections(selections: DataFrame, used: list[tuple[str, str, str]]) -
         keys = F.when(F.col(lst).isNotNull(), values) if keys is None else keys.when(F.col(lst).isNotNull(), values)
     everything = F.array(F.lit(ALL + ":"))
     keys = everything if keys is None else keys.otherwise(everything)
-    lists = [lst for _, lst, _ in used]
-    return selections.select("selection_id", *lists, F.explode(keys).alias("_key"))
+    return selections.select("selection_id", F.explode(keys).alias("_key"))
 
 
 def selection_sums(cells: DataFrame, selections: DataFrame, apply: list[str], by: list[str]) -> DataFrame:
@@ -102,12 +97,13 @@ def selection_sums(cells: DataFrame, selections: DataFrame, apply: list[str], by
     aggregate of the cells.
     """
     used = [d for d in DIMENSIONS if d[0] in apply]
-    keyed = broadcast_if_small(_keyed_selections(selections, used), MAX_SELECTION_KEYS)
+    keyed = _keyed_selections(selections, used)
     cell_keys = [F.concat(F.lit(name + ":"), F.col(column).cast("string")) for name, _, column in used]
     parts = []
     if cell_keys:
         keyed_cells = cells.withColumn("_key", F.explode(F.array(*cell_keys)))
         joined = keyed_cells.join(keyed.filter(F.col("_key") != ALL + ":"), "_key")
+        joined = joined.join(selections.select("selection_id", *[lst for _, lst, _ in used]), "selection_id")
         for _, lst, column in used:
             joined = joined.filter(
                 F.col(lst).isNull() | F.coalesce(F.array_contains(lst, F.col(column)), F.lit(False))
@@ -287,7 +283,7 @@ def _cards_in_list(rows: DataFrame, selections: DataFrame, list_col: str, column
     listed = selections.filter(F.col(list_col).isNotNull()).select(
         "selection_id", F.explode(list_col).alias(column)
     ).distinct()
-    per_selection = rows.join(broadcast_if_small(listed, MAX_SELECTION_KEYS), column).groupBy("selection_id").agg(
+    per_selection = rows.join(listed, column).groupBy("selection_id").agg(
         *[agg.alias(name) for name, agg in aggs.items()]
     )
     overall = rows.agg(*[agg.alias(name) for name, agg in aggs.items()])

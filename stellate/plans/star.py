@@ -22,14 +22,11 @@ from stellate.operators.dimensions import (
 from stellate.operators.groups import top_per_group
 from stellate.operators.slots import unpivot_slots
 from stellate.sources.tables import read_run_table, write_tables
-
-ATTACK_SLOTS = ["attack_type_id", "attack_type2_id", "attack_type3_id"]
-# Name dimensions (states, cities) up to this many rows are broadcast to the
-# fact's id lookups; a (name, id) row is tens of bytes.
-MAX_BROADCAST_NAMES = 2_000_000
 NO_SUMMARY = captions.NO_SUMMARY
 MASKED = captions.MASKED
 
+ATTACK_SLOTS = ["attack_type_id", "attack_type2_id", "attack_type3_id"]
+
 
 def dim_dates(spark: SparkSession) -> DataFrame:
     return calendar(spark, CALENDAR_START, CALENDAR_DAYS)
@@ -111,8 +108,8 @@ def dim_group_names(kept: DataFrame, countries: DataFrame) -> DataFrame:
 
 def keyed_incidents(kept: DataFrame, states: DataFrame, cities: DataFrame) -> DataFrame:
     """Kept incidents with state_id and city_id attached by exact name."""
-    with_state = attach_key(kept, states, "state", "state_id", spread="src_row_id", broadcast_rows=MAX_BROADCAST_NAMES)
-    return attach_key(with_state, cities, "city", "city_id", spread="src_row_id", broadcast_rows=MAX_BROADCAST_NAMES)
+    with_state = attach_key(kept, states, "state", "state_id", spread="src_row_id")
+    return attach_key(with_state, cities, "city", "city_id", spread="src_row_id")
 
 
 def fact_incidents(keyed: DataFrame) -> DataFrame:
@@ -227,13 +224,12 @@ def fact_deadliest_terror_attacks(
 
 def deadliest_by_group_named(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """Each group id's deadliest incident with its city name; NULL deaths stay
-    NULL, and the NULL group's incidents (NULL id) form one partition."""
-    keyed = attach_key(
-        kept.select("incident_id", "country_id", "date", "city", "n_kills", "summary", "group_name"),
-        groups, "group_name", "group_name_id", spread="incident_id",
-    )
-    top = top_per_group(keyed, ["group_name_id"], [F.col("n_kills").desc_nulls_last(), F.col("incident_id").asc()])
-    return top.select("group_name_id", "incident_id", "country_id", "date", "city", "n_kills", "summary")
+    NULL. A name has one id, so the top incident is taken per name, and only
+    these rows are looked up; incidents without a group name have no id."""
+    columns = ["incident_id", "country_id", "date", "city", "n_kills", "summary"]
+    order = [F.col("n_kills").desc_nulls_last(), F.col("incident_id").asc()]
+    top = top_per_group(kept.select(*columns, "group_name"), ["group_name"], order)
+    return attach_key(top, groups, "group_name", "group_name_id").select("group_name_id", *columns)
 
 
 def fact_deadliest_attacks_by_group(named: DataFrame, cities: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -37,15 +39,28 @@ def work_root(spark: SparkSession) -> str:
     session running on one machine (a local master) without the setting gets
     a fresh folder of its own; on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or _shared_checkpoint_dir(spark)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stellate-work-"))
-        path = spark.sparkContext.getCheckpointDir()
+        path = _shared_checkpoint_dir(spark)
     return path.rstrip("/")
 
 
+def _shared_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder given to setCheckpointDir, without the sub-folder that Spark
+    adds for each session, so that later sessions find what this one stores."""
+    path = spark.sparkContext.getCheckpointDir()
+    return re.sub(r"/[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}/?$", "", path) if path else None
+
+
+def published_folder(spark: SparkSession, name: str, root: str) -> str:
+    """Where a job publishes the tables it derives from the folder ``root``:
+    the same place in every session, and another one for every root."""
+    return f"{work_root(spark)}/{name}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def new_run_id() -> str:
     """A run id that sorts by start time and never repeats."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")

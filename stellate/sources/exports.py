@@ -18,22 +18,29 @@ from stellate.schema import RAW_COLUMNS
 ENCODING = "ISO-8859-1"
 
 # One CSV field: a double-quoted field with doubled quotes inside (newlines
-# allowed), or an unquoted run without commas, quotes or line breaks.
-FIELD = r'"[^"]*(?:""[^"]*)*"|[^,"\r\n]*'
+# allowed), or an unquoted run up to a comma or line end; a lone CR and a quote
+# inside it are text. Possessive runs keep long fields off the matcher's stack.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'{QUOTED}(?:"[^,\r\n]*+|\z)|(?:[^,\r\n]|\r(?!\n))*+'
 # One record: fields separated by commas, ended by LF, CRLF or the end of text.
-RECORD = rf"((?:{FIELD})(?:,(?:{FIELD}))*)(?:\r?\n|$)"
+RECORD = rf"((?:{FIELD})(?:,(?:{FIELD}))*+)(?:\r?\n|\z)"
 # The fields of one record, each preceded by a comma. Records are matched with
 # a comma put in front, so no field match is empty: after an empty match a
 # regex scan moves one character on and would skip the next delimiter.
 FIELD_IN_RECORD = rf",({FIELD})"
 
+# A plain decimal number; casts alone would accept type suffixes such as 1d.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 # Field text that stands for a missing value.
 NULL_TOKENS = ["", "NA", "N/A"]
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-    return F.when(field.startswith('"') & (F.length(field) >= 2), inner).otherwise(field)
+    """The text of a field; what follows a closing quote belongs to it."""
+    inner = F.replace(F.regexp_extract(field, f'^"({QUOTED[1:]})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, f'^{QUOTED}"?', "")
+    return F.when(field.startswith('"'), F.concat(inner, after)).otherwise(field)
 
 
 def _value(field: Column) -> Column:
@@ -80,7 +87,7 @@ def typed_records(exports: DataFrame) -> DataFrame:
 
     def unparsed(v: Column, t: Column) -> Column:
         as_int = v.try_cast("int").isNull()
-        as_double = v.try_cast("double").isNull()
+        as_double = v.try_cast("double").isNull() | ~v.rlike(NUMBER)
         return v.isNotNull() & F.when(t == "int", as_int).when(t == "double", as_double).otherwise(F.lit(False))
 
     bad_number = F.exists(F.zip_with("values", types, unparsed), lambda b: F.coalesce(b, F.lit(False)))

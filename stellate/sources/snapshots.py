@@ -3,61 +3,22 @@ input changed."""
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import pathlib
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-import stellate
-
-
-@functools.lru_cache(maxsize=1)
-def code_digest() -> str:
-    """A digest of this package's source files: results stored by one version
-    of the code are never reused by another."""
-    digest = hashlib.sha256()
-    package = pathlib.Path(stellate.__file__).parent
-    for path in sorted(package.rglob("*.py")):
-        digest.update(str(path.relative_to(package)).encode() + b"\n" + path.read_bytes())
-    return digest.hexdigest()
-
-
-def _normal(uri: str) -> str:
-    """A file URI as scheme://host/path, however the scheme part was written."""
-    parts = urlparse(uri)
-    return f"{parts.scheme}://{parts.netloc}{parts.path}"
+# Raise this when the cleaning steps change what they keep: tables stored under
+# an older version are then not used again.
+CLEANING_VERSION = 2
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A digest of the files a DataFrame reads (path, size, modification time)
-    and of the code that derives tables from them.
-
-    Each folder holding input files is listed once (one listing per folder,
-    not one request per file)."""
-    spark = df.sparkSession
-    jvm = spark._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    files = {_normal(uri): uri for uri in df.inputFiles()}
-    folders = sorted({uri.rsplit("/", 1)[0] for uri in files.values()})
-    entries = []
-    for folder in folders:
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        for status in path.getFileSystem(conf).listStatus(path):
-            uri = _normal(status.getPath().toString())
-            if uri in files:
-                entries.append(f"{uri}|{status.getLen()}|{status.getModificationTime()}")
-    if len(entries) != len(files):
-        # Paths listed differently from how the scan names them: ask per file.
-        entries = []
-        for uri in files.values():
-            path = jvm.org.apache.hadoop.fs.Path(uri)
-            status = path.getFileSystem(conf).getFileStatus(path)
-            entries.append(f"{uri}|{status.getLen()}|{status.getModificationTime()}")
-    entries.sort()
-    digest = hashlib.sha256()
-    digest.update(f"{stellate.__version__}/{code_digest()}\n".encode())
-    for entry in entries:
-        digest.update(entry.encode() + b"\n")
-    return digest.hexdigest()[:32]
+    """A digest of the files a DataFrame reads: path, size and modification time.
+
+    Spark sums it up over the files' metadata; no column is read, and the
+    driver handles no single file."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = df.select(file.alias("file")).distinct()
+    count, total = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(f"{CLEANING_VERSION}/{count}/{total}".encode()).hexdigest()[:32]

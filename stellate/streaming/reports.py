@@ -8,32 +8,23 @@ neither loses nor repeats a batch.
 
 from __future__ import annotations
 
-import datetime as dt
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stellate import schema
 from stellate.operators.groups import deduplicate
-from stellate.operators.joins import broadcast_if_small
 from stellate.plans import clean
-from stellate.sources.tables import has_committed_run, publish, read_published
-from stellate.streaming import first_seen
+from stellate.sources.tables import committed_runs, has_committed_run, publish, read_published, run_path
 
-cloudpickle.register_pickle_by_value(first_seen)
 
-
-def arrivals(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the report files in ``landing``, taken oldest first."""
+def arrivals(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream of the report files in ``landing``, taken oldest first. Without
+    ``files_per_batch``, all files that have arrived make one batch."""
     files = f"{landing.rstrip('/')}/*/*.parquet"
-    return (
-        spark.readStream.schema(spark.read.parquet(files).schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(files)
-    )
+    reader = spark.readStream.schema(spark.read.parquet(files).schema).option("latestFirst", False)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(files)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -43,29 +34,36 @@ def _run(writer, checkpoint: str) -> None:
 
 # --- first report of every incident ------------------------------------------------
 
-_FIRST_SCHEMA = T.StructType(
-    [T.StructField("src_row_id", T.LongType()), T.StructField("loaded_at", T.TimestampType())]
-)
-_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+def _incident_digest() -> Column:
+    """The incident key as a digest: NULLs equal, report texts not carried along."""
+    return F.md5(F.to_json(F.struct(*schema.INCIDENT_KEY)))
 
 
-def first_reports(stream: DataFrame) -> DataFrame:
-    """Per incident key (impossible dates left out), the first report to arrive.
+def append_first_reports(spark: SparkSession, batch: DataFrame, out: str) -> None:
+    """Of one arrival batch, publish the first report of every incident (impossible
+    dates left out) that no earlier batch has reported.
 
-    The seen keys are kept in the streaming state store, so they survive
-    restarts; within one batch all reports of a key meet in one group.
+    First means the earliest loaded_at, then the lowest src_row_id. A batch that
+    is repeated after a stop finds its incidents reported and adds nothing.
     """
-    dated = clean.dated_reports(stream).select(*schema.INCIDENT_KEY, "src_row_id", "loaded_at")
-    return dated.groupBy(*schema.INCIDENT_KEY).applyInPandasWithState(
-        first_seen.first_of_key, _FIRST_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    dated = clean.dated_reports(batch).select(_incident_digest().alias("incident"), "src_row_id", "loaded_at")
+    first = deduplicate(dated, ["incident"], [F.col("loaded_at").asc(), F.col("src_row_id").asc()])
+    if has_committed_run(spark, out):
+        first = first.join(_all_first_reports(spark, out).select("incident"), "incident", "left_anti")
+    publish({"first_reports": first}, out)
+
 
+def _all_first_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The first reports of all committed batches."""
+    runs = [r["run_id"] for r in committed_runs(spark, out).select("run_id").distinct().collect()]
+    return spark.read.parquet(*[f"{run_path(out, run)}/first_reports" for run in sorted(runs)])
 
-def write_first_reports(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Append the first reports to a Parquet table (exactly once: the file
-    sink's log names the committed files) and return the table."""
-    _run(first_reports(stream).writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
-    return stream.sparkSession.read.parquet(table)
+
+def write_first_reports(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Publish the first reports of every arrival batch and return all of them."""
+    spark = stream.sparkSession
+    _run(stream.writeStream.foreachBatch(lambda batch, epoch: append_first_reports(spark, batch, out)), checkpoint)
+    return _all_first_reports(spark, out).select("src_row_id", "loaded_at")
 
 
 # --- running totals per country and year -----------------------------------------
@@ -89,7 +87,7 @@ def write_country_year_totals(stream: DataFrame, out: str, checkpoint: str) -> D
     spark = stream.sparkSession
 
     def publish_batch(batch: DataFrame, epoch: int) -> None:
-        publish({"country_year_totals": batch}, out, run_id=_epoch_run(epoch))
+        publish({"country_year_totals": batch}, out)
 
     _run(country_year_totals(stream).writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint)
     return read_published(spark, out, "country_year_totals")
@@ -98,37 +96,26 @@ def write_country_year_totals(stream: DataFrame, out: str, checkpoint: str) -> D
 # --- kept incidents kept current batch by batch ----------------------------------
 
 
-def _epoch_run(epoch: int) -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{epoch:012d}-{stamp}"
-
-
-# Upper bound on the batch keys broadcast against the stored survivors.
-MAX_BATCH_KEYS = 5_000_000
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, out: str, epoch: int) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, out: str) -> None:
     """Merge one arrival batch into the stored survivors and republish the
     kept incidents.
 
     The stored survivors are the deduplicated reports in their raw form
     (before sentinels and location filters), so a later copy is recognised
     by the same key as in a full clean. Only stored rows whose key the batch
-    also carries can change: they are found with the batch's keys broadcast
-    (their number is checked), merged with the batch keeping the lowest
-    src_row_id per key, and the other stored rows pass through unshuffled.
+    also carries can change: they are found by a digest of their key, merged
+    with the batch keeping the lowest src_row_id per key, and the other stored
+    rows pass through.
     Keeping the lowest src_row_id makes the merge idempotent: a repeated
     batch changes nothing.
     """
-    key = F.struct(*schema.INCIDENT_KEY)
     dated = clean.dated_reports(batch)
     fresh = deduplicate(dated, schema.INCIDENT_KEY, [F.col("src_row_id").asc()])
     if has_committed_run(spark, out):
-        stored = read_published(spark, out, "survivors").withColumn("_merge_key", key)
-        keys = broadcast_if_small(fresh.select(key.alias("_batch_key")).distinct(), MAX_BATCH_KEYS)
-        hit = F.col("_merge_key").eqNullSafe(F.col("_batch_key"))
-        untouched = stored.join(keys, hit, "left_anti").drop("_merge_key")
-        touched = stored.join(keys, hit, "left_semi").drop("_merge_key")
+        stored = read_published(spark, out, "survivors").withColumn("_incident", _incident_digest())
+        keys = fresh.select(_incident_digest().alias("_incident"))
+        untouched = stored.join(keys, "_incident", "left_anti").drop("_incident")
+        touched = stored.join(keys, "_incident", "left_semi").drop("_incident")
         merged = deduplicate(touched.unionByName(fresh), schema.INCIDENT_KEY, [F.col("src_row_id").asc()])
         survivors = untouched.unionByName(merged)
     else:
@@ -142,7 +129,6 @@ def merge_batch(spark: SparkSession, batch: DataFrame, out: str, epoch: int) ->
             "impossible_date_reports": clean.impossible_date_reports(batch),
         },
         out,
-        run_id=_epoch_run(epoch),
     )
 
 
@@ -150,5 +136,5 @@ def write_incremental_load(stream: DataFrame, out: str, checkpoint: str) -> Data
     """Apply every arrival batch to the kept-incident table and return the
     table after the last batch."""
     spark = stream.sparkSession
-    _run(stream.writeStream.foreachBatch(lambda batch, epoch: merge_batch(spark, batch, out, epoch)), checkpoint)
+    _run(stream.writeStream.foreachBatch(lambda batch, epoch: merge_batch(spark, batch, out)), checkpoint)
     return read_published(spark, out, "kept_incidents")

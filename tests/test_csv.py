@@ -97,3 +97,32 @@ def test_exports_parse_like_python_csv(spark):
             assert got.reason is None
             assert {n: got[n] for n in schema.RAW_NAMES} == expected
     assert len(typed) == 5
+
+
+def _one_field_files(spark, texts: list[str]):
+    """One export per text, whose single record has the text as its summary field."""
+    at = schema.RAW_NAMES.index("summary")
+    header = ",".join(schema.RAW_NAMES)
+    files = []
+    for i, text in enumerate(texts):
+        fields = [""] * len(schema.RAW_NAMES)
+        fields[at] = text
+        record = ",".join(fields)
+        files.append((i, f"{i}.csv", f"{header}\n{record}\n{record}".encode("latin-1")))
+    return spark.createDataFrame(files, "export_id long, file_name string, content binary")
+
+
+def test_unusual_fields_lose_no_record(spark):
+    # Made-up fields: very many doubled quotes, a bare quote, a lone CR, text after a quote.
+    texts = ['"' + '""' * 100_000 + '"', 'six" tall', "one\rtwo", '"a ""b"""', '"a"b']
+    expected = ['"' * 100_000, 'six" tall', "one\rtwo", 'a "b"', "ab"]
+    typed = exports.typed_records(_one_field_files(spark, texts))
+    got = sorted((r.export_id, r.record_no, r.reason, r.summary) for r in typed.collect())
+    assert got == [(i, n, None, e) for i, e in enumerate(expected) for n in (1, 2)]
+
+
+def test_numbers_with_type_suffix_are_rejected(spark):
+    fields = {"latitude": "1d", "year": "2001"}
+    content = _file([_record(fields), _record({"latitude": "-1.5e1"})], "\n")
+    typed = exports.typed_records(spark.createDataFrame([(1, "a.csv", content)], "export_id long, file_name string, content binary"))
+    assert sorted((r.record_no, r.reason, r.latitude) for r in typed.collect()) == [(1, "bad_number", 1.0), (2, None, -15.0)]

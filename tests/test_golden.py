@@ -74,6 +74,20 @@ def test_deadliest_by_country(star):
     assert rows["C"].n_kills == 0 and rows["C"].city == "Alpha" and rows["C"].summary == "s6"
 
 
+def test_deadliest_by_country_with_missing_data(star):
+    rows = {r.country: r for r in star["fact_deadliest_terror_attacks_left"].collect()}
+    assert (rows["A"].n_kills, rows["A"].city, rows["A"].attack_type) == (50, None, "Attack 2")
+
+
+def test_country_profile_and_cards(star):
+    rows = {r.country: r for r in profiles.country_view_profiles(star).collect()}
+    a, b = rows["A"], rows["B"]
+    assert (a.incidents, a.deaths, a.worst_title) == (3, 80, "Deadliest Terror Attack in A")
+    assert (a.worst_city, a.worst_date, a.worst_deaths) == ("City: Alpha", " 1980-05-03", "Deaths: 20")
+    assert (b.worst_city, b.worst_date, b.worst_deaths) == ("City: N/A", " ", "Deaths: 0")
+    assert a.country_title == "Terrorism Analysis in A"
+
+
 def test_deadliest_by_group(star):
     groups = {r.group_name_id: r.group_name for r in star["dim_group_names"].collect()}
     rows = {groups[r.group_name_id]: (r.incident_id, r.n_kills) for r in star["fact_deadliest_attacks_by_group"].collect()}

@@ -92,10 +92,7 @@ def test_rank_window_reference(spark):
     assert sorted(ranks) == [1, 1, 3]
 
 
-def test_offsets_as_a_broadcast_table_for_many_partitions(spark, monkeypatch):
-    from stellate.operators import sequence
-
-    monkeypatch.setattr(sequence, "MAX_LITERAL_OFFSETS", 2)
+def test_offsets_over_many_partitions(spark):
     rows = _rows(600)
     df = spark.createDataFrame(rows, "id long, k int, v int")
     got = sorted(r.n for r in sequence_key(df, [F.col("id").asc()], "n", num_partitions=9).collect())
@@ -121,3 +118,13 @@ def test_dense_name_ids_and_conform(spark):
     target = T.StructType([T.StructField("city", T.StringType()), T.StructField("year", T.IntegerType())])
     conformed = conform(df, target)
     assert conformed.schema == target and conformed.filter("year is not null").count() == 0
+
+
+def test_ranks_over_a_long_code_list(spark):
+    from stellate.operators.members import ranked_members
+
+    dim = spark.range(12_000).select(F.col("id").cast("int").alias("code"))
+    values = spark.createDataFrame([(1, 5, 9), (1, 11_000, 20)], "entity int, code int, v long")
+    ranked = ranked_members(values, values.select("entity"), dim, ["entity"], "code", "v", "rk")
+    assert ranked.count() == 12_000
+    assert {r.code: r.rk for r in ranked.filter("rk < 3").collect()} == {11_000: 1, 5: 2}

@@ -63,3 +63,12 @@ def test_jobs_store_what_they_set_aside(spark, out_dir):
         text = bytes(row.content).decode("latin-1")
         records += len(list(csv.reader(io.StringIO(text, newline="")))) - 1
     assert loaded.count() + rejects.count() == records
+
+
+def test_published_folders_are_stable_and_apart(spark):
+    from stellate.session import published_folder, work_root
+
+    assert published_folder(spark, "star_schema", "/data/a") == published_folder(spark, "star_schema", "/data/a/")
+    assert published_folder(spark, "star_schema", "/data/a") != published_folder(spark, "star_schema", "/data/b")
+    session_folder = (spark.sparkContext.getCheckpointDir() or "").rsplit("/", 1)[-1]
+    assert session_folder not in work_root(spark)

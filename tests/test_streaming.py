@@ -65,3 +65,18 @@ def test_incremental_load_equals_full_clean(spark, out_dir):
     expected = clean.clean_incidents(everything)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
     assert sorted((r.src_row_id, r.incident_id) for r in got.collect()) == [(1, 2), (2, 3), (3, 4), (4, 5), (7, 1)]
+
+
+def test_first_report_is_the_earliest_in_any_time_zone(spark, out_dir):
+    # 05:30 and 06:30 UTC on the day New York sets its clocks back show the same local hour.
+    hours = (dt.datetime(2021, 11, 7, 5, 30) - dt.datetime(2021, 1, 1)).total_seconds() / 3600
+    batch = [_report(2, hours, 2000, 10, 5), _report(1, hours + 1, 2000, 10, 5)]
+    landing = os.path.join(out_dir, "landing")
+    _land(spark, landing, [batch])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = reports.write_first_reports(reports.arrivals(spark, landing), f"{out_dir}/first", f"{out_dir}/ckpt")
+        assert [r.src_row_id for r in got.collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
