@@ -34,9 +34,13 @@ def squeezed(text: Column) -> Column:
 
 def named(rows: DataFrame, content: list[str], name: str) -> DataFrame:
     """Replace the columns ``content`` by ``name``, an integer that is the same
-    for equal contents only: the rank of the content among the distinct ones."""
+    for equal contents only: the place of the content among the sorted distinct ones."""
     distinct = rows.select(*content).distinct()
-    names = stored(sequence_key(distinct, [F.col(c) for c in content], name), "block_names")
+    # A block sorts by its beginning, then by a hash: the sort keys that Spark samples
+    # stay short, and as the rows are distinct, each has a number of its own in any case.
+    texts = {f.name for f in rows.schema if f.dataType.simpleString() == "string"}
+    keys = [[F.substring(c, 1, EDGE_CHARS), F.xxhash64(c)] if c in texts else [F.col(c)] for c in content]
+    names = stored(sequence_key(distinct, [k for part in keys for k in part], name), "block_names")
     return rows.join(names, content).drop(*content)
 
 
