@@ -5,7 +5,8 @@ is split into max_edits + 1 segments, so one within ``max_edits`` of it holds at
 least one segment unchanged, shifted by no more than the edits before and after
 it allow. Segments are indexed with the line's length; a line probes, for its
 own and every slightly smaller length, only the substrings that can fit. Pairs
-that meet are verified with a banded bit-parallel edit distance: one bit per
+that meet must have nearly the same letter counts, as an edit changes two at
+most; the texts of the rest are fetched and verified with a banded bit-parallel edit distance: one bit per
 diagonal of the band, one bit vector per number of edits, all lines in one pass.
 
 Only DataFrame functions are used. Lines under ``min_chars`` characters carry
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 
 from stellate.llm.storage import stored
 
+# Common letters whose counts tell unlike lines apart.
+LETTERS = "etanoihr"
+
 
 def _segment_key(line: Column, length: Column, number: int, segments: int, shift: int) -> Column:
     """Hash of the substring that would be segment ``number`` of a line of
@@ -56,6 +60,22 @@ def probe_keys(line: Column, shorter_by: int, max_edits: int) -> list[Column]:
     ]
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of LETTERS occurs, modulo 256, as the eight bytes of one integer."""
+    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).cast("long") for c in LETTERS]
+    return reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(n.bitwiseAND(F.lit(255)), 8 * i) for i, n in enumerate(counts)])
+
+
+def counts_apart(a: Column, b: Column) -> Column:
+    """The sum of the differences between two lines' letter counts."""
+    apart = []
+    for i in range(len(LETTERS)):
+        first, second = (F.shiftright(x, 8 * i).bitwiseAND(F.lit(255)) for x in (a, b))
+        difference = F.abs(first - second)
+        apart.append(F.least(difference, F.lit(256) - difference))
+    return reduce(lambda x, y: x + y, apart)
+
+
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     """Whether two strings are at most ``max_edits`` insertions, deletions or
     substitutions apart.
@@ -101,10 +121,13 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
 
 def _near_lines(firsts: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
     """Places (place) of distinct lines that are within ``max_edits`` of an earlier one."""
-    index = firsts.select(F.explode("index_keys").alias("key"), F.col("place").alias("a"))
-    probes = firsts.select(F.posexplode("probe_keys").alias("nth", "key"), F.col("place").alias("b"), "n_same")
+    index = firsts.select(F.explode("index_keys").alias("key"), F.col("place").alias("a"), F.col("letters").alias("a_letters"))
+    probes = firsts.select(
+        F.posexplode("probe_keys").alias("nth", "key"), F.col("place").alias("b"), F.col("letters").alias("b_letters"), "n_same"
+    )
     met = index.join(probes, (index["key"] == probes["key"]) & (F.col("a") != F.col("b"))
-                     & ((F.col("nth") >= F.col("n_same")) | (F.col("a") < F.col("b"))))
+                     & ((F.col("nth") >= F.col("n_same")) | (F.col("a") < F.col("b")))
+                     & (counts_apart(F.col("a_letters"), F.col("b_letters")) <= 2 * max_edits))
     pairs = stored(met.select(F.least("a", "b").alias("early"), F.greatest("a", "b").alias("late")).distinct(), "line_pairs")
 
     places = pairs.select(F.explode(F.array("early", "late")).alias("place")).distinct()
@@ -129,7 +152,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 24) ->
     shorter = [key for by in range(1, max_edits + 1) for key in probe_keys(line, by, max_edits)]
     keyed = lines.select(
         F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5("line")).alias("digest"),
-        F.struct(F.array(*index_keys(line, max_edits)).alias("index_keys"), F.array(*same, *shorter).alias("probe_keys")).alias("keys"),
+        F.struct(
+            F.array(*index_keys(line, max_edits)).alias("index_keys"), F.array(*same, *shorter).alias("probe_keys"),
+            letter_counts(line).alias("letters"),
+        ).alias("keys"),
     )
     firsts = stored(
         keyed.groupBy("digest").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys"))

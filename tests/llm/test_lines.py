@@ -48,6 +48,17 @@ def test_equals_comparing_all_lines(spark, most):
     assert found == expected and len(found) > 10
 
 
+def test_letter_counts_allow_every_edit(spark):
+    rng = random.Random(11)
+    pairs = []
+    for _ in range(200):
+        line = "".join(rng.choice("etanoihrrrr xyz") for _ in range(rng.choice([20, 500, 1000])))
+        pairs.append((line, edited(rng, line, 2)))
+    df = spark.createDataFrame(pairs, "a string, b string")
+    apart = df.select(lines.counts_apart(lines.letter_counts(F.col("a")), lines.letter_counts(F.col("b"))).alias("n"))
+    assert 0 < max(r["n"] for r in apart.collect()) <= 4
+
+
 def test_lines_are_taken_out(spark):
     first, second = "this line stands in many documents", "a line that is here only once, really"
     docs = with_clashes(frame(spark, [f"{first}\nshort\n{first}", f"short\n{first}.\n{second}", first, None, "", "short"]))
