@@ -17,7 +17,7 @@ from stellate.plans.star import Star
 from stellate.session import new_run_id, published_folder, work_root
 from stellate.sources import exports
 from stellate.sources.snapshots import input_fingerprint
-from stellate.sources.tables import commit, latest_run_or_none, load, publish, read_published, run_manifest
+from stellate.sources.tables import commit, latest_run, latest_run_or_none, load, publish, read_published, run_manifest
 
 
 def incident_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -510,3 +510,42 @@ def repeat_target_cities(spark: SparkSession, root: str) -> DataFrame:
 def attack_type_trend_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Incidents and deaths per region, calendar year and primary attack type."""
     return reports.attack_type_trend_by_region(_kept_rows(spark, root))
+
+
+def group_rivalry_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Groups ranked by incidents within every country and calendar year."""
+    return reports.group_rivalry_by_country(_kept_rows(spark, root))
+
+
+def yearly_figure_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's incidents and deaths as known at the end of every load year."""
+    return reports.yearly_figure_revisions(incident_reports(spark, root))
+
+
+def name_spelling_map(spark: SparkSession, root: str) -> DataFrame:
+    """One spelling for state, city and group names that differ in case or trailing spaces."""
+    return reports.name_spelling_map(_kept_rows(spark, root))
+
+
+def selection_charts(spark: SparkSession, root: str) -> DataFrame:
+    """The chart data of every saved selection."""
+    sel = selections.normalized_selections(view_selections(spark, root))
+    return selections.selection_charts(_kept_rows(spark, root), sel)
+
+
+def selection_attack_ranks_via_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Attack types ranked by deaths in every saved selection, all attack types of an incident counting."""
+    sel = selections.normalized_selections(view_selections(spark, root))
+    s = star(spark, root)
+    return selections.selection_attack_ranks_via_bridge(s.kept, sel, s["dim_attack_types"])
+
+
+def export_schema_inference(spark: SparkSession, root: str) -> DataFrame:
+    """The column types of the CSV exports, inferred from their values."""
+    return exports.infer_schema(report_exports(spark, root))
+
+
+def audit_published_star(spark: SparkSession, published: str) -> DataFrame:
+    """Check the newest star published in the folder ``published``, from its stored tables alone."""
+    run_id = latest_run(spark, published)
+    return integrity.audit_tables({name: read_published(spark, published, name, run_id) for name in star_plans.STAR_TABLES})

@@ -3,6 +3,7 @@ totals and attack slot counts."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,26 @@ TABLE_KEYS = [
     ("dim_group_names", "group_name_id"),
     ("fact_incidents", "incident_id"),
 ]
+# The fact's columns that refer to a dimension, with its table and key.
+FACT_REFERENCES = {
+    "date": ("dim_dates", "date"),
+    "country_id": ("dim_countries", "country_id"),
+    "region_id": ("dim_regions", "region_id"),
+    "state_id": ("dim_states", "state_id"),
+    "city_id": ("dim_cities", "city_id"),
+    "attack_type_id": ("dim_attack_types", "attack_type_id"),
+    "attack_type2_id": ("dim_attack_types", "attack_type_id"),
+    "attack_type3_id": ("dim_attack_types", "attack_type_id"),
+    "target_type_id": ("dim_target_type", "target_type_id"),
+    "target_subtype_id": ("dim_target_subtype", "target_subtype_id"),
+    "group_name": ("dim_group_names", "group_name"),
+    "weap_type1_id": ("dim_weapon_type", "weap_type_id"),
+    "weap_subtype1_id": ("dim_weapon_subtype", "weap_subtype_id"),
+    "weap_type2_id": ("dim_weapon_type", "weap_type_id"),
+    "weap_subtype2_id": ("dim_weapon_subtype", "weap_subtype_id"),
+    "prop_dam_extent_id": ("dim_prop_dam_extent", "prop_dam_extent_id"),
+    "hostkid_outcome_id": ("dim_hostkid_outcome", "hostkid_outcome_id"),
+}
 
 
 def key_violations(star: Star) -> DataFrame:
@@ -97,3 +118,45 @@ def star_integrity_report(star: Star) -> DataFrame:
     )
     report = keys.unionByName(mapping_bad).unionByName(totals_bad).unionByName(slots_bad)
     return report.withColumn("passed", F.col("violations") == 0)
+
+
+def reference_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per reference of the fact: fact rows whose value its dimension lacks.
+
+    The fact is read once and counted per (reference, value); only these
+    counts are compared with the dimensions' keys.
+    """
+    refs = [F.struct(F.lit(c).alias("ref"), F.col(c).cast("string").alias("value")) for c in FACT_REFERENCES]
+    used = tables["fact_incidents"].select(F.inline(F.array(*refs))).groupBy("ref", "value").agg(F.count("*").alias("n"))
+    known = [tables[t].select(F.lit(c).alias("ref"), F.col(k).cast("string").alias("value")) for c, (t, k) in FACT_REFERENCES.items()]
+    lost = used.filter("value IS NOT NULL").join(reduce(DataFrame.unionByName, known), ["ref", "value"], "left_anti")
+    return lost.groupBy(F.concat(F.lit("ref:"), "ref").alias("check")).agg(F.sum("n").alias("violations"))
+
+
+def _attack_codes_apart(fact: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Incidents of the fact whose attack codes differ from those in the bridge."""
+    both = fact.select("incident_id", F.array(*ATTACK_SLOTS).alias("in_fact"), F.lit(None).cast("array<int>").alias("in_bridge")).union(
+        bridge.select("incident_id", F.lit(None).cast("array<int>"), F.array("attack_type_id"))
+    )
+    sets = both.groupBy("incident_id").agg(F.collect_set("in_fact").alias("fact"), F.collect_set("in_bridge").alias("bridge"))
+    codes = [F.array_sort(F.array_distinct(F.array_compact(F.flatten(c)))) for c in ("fact", "bridge")]
+    return sets.filter((F.size("fact") > 0) & (codes[0] != codes[1]))
+
+
+def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One verdict per check of a stored star, from its tables alone: keys, the
+    fact's references, group totals, and attack codes in fact and bridge."""
+    spark = tables["fact_incidents"].sparkSession
+    keys = reduce(DataFrame.unionByName, [check_key(tables[name], key, name) for name, key in TABLE_KEYS])
+    key_counts = keys.groupBy(F.concat(F.lit("key:"), "table_name").alias("check")).agg(F.count("*").alias("violations"))
+    actual = tables["fact_incidents"].groupBy("group_name").agg(F.count("*").alias("rows"), F.sum("n_kills").alias("kills"))
+    expected = tables["dim_group_names"].select("group_name", "n_terror_attacks", "n_deaths")
+    totals = reconcile(actual, expected, "group_name", [("rows", "n_terror_attacks"), ("kills", "n_deaths")])
+    groups = totals.filter(~F.col("agrees")).agg(F.lit("group_totals").alias("check"), F.count("*").alias("violations"))
+    apart = _attack_codes_apart(tables["fact_incidents"], tables["fact_all_attack_types"])
+    slots = apart.agg(F.lit("attack_slots").alias("check"), F.count("*").alias("violations"))
+    found = reduce(DataFrame.unionByName, [key_counts, reference_violations(tables), groups, slots])
+    names = [f"key:{name}" for name, _ in TABLE_KEYS] + [f"ref:{c}" for c in FACT_REFERENCES] + ["group_totals", "attack_slots"]
+    checks = spark.createDataFrame([(name,) for name in names], "check string")
+    report = checks.join(found, "check", "left").select("check", F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
+    return report.withColumn("passed", F.col("violations") == 0)

@@ -14,6 +14,7 @@ from stellate.functions.columns import cleared_slots
 from stellate.functions.dates import calendar_year, in_calendar
 from stellate.operators.sequence import competition_rank
 from stellate.operators.slots import unpivot_slots
+from stellate.plans.clean import dated_reports
 from stellate.plans.star import ATTACK_SLOTS
 
 # Relative standard deviation asked of the distinct-count sketches.
@@ -283,3 +284,57 @@ def repeat_target_cities(kept: DataFrame) -> DataFrame:
 def attack_type_trend_by_region(kept: DataFrame) -> DataFrame:
     """Incidents and deaths per region, calendar year and primary attack type."""
     return with_calendar_year(kept).groupBy("region_id", "year", "attack_type_id").agg(*_measures())
+
+
+def group_rivalry_by_country(kept: DataFrame) -> DataFrame:
+    """The named groups active in each country and calendar year, ranked by
+    incidents, with their share of all incidents of that country and year."""
+    counts = with_calendar_year(kept).groupBy("country_id", "year", "group_name").agg(
+        F.count(F.lit(1)).cast("long").alias("incidents")
+    )
+    year = Window.partitionBy("country_id", "year")
+    shares = counts.withColumn("pct_of_year", F.col("incidents") / F.sum("incidents").over(year) * 100)
+    named = shares.filter(F.col("group_name").isNotNull() & (F.col("group_name") != schema.UNKNOWN))
+    rank = F.rank().over(year.orderBy(F.col("incidents").desc())).cast("long")
+    return named.select("country_id", "year", "group_name", "incidents", rank.alias("rank"), "pct_of_year")
+
+
+def yearly_figure_revisions(raw: DataFrame) -> DataFrame:
+    """Incidents and deaths per year as known at the end of every load year.
+
+    An incident is
+    known from the first year in which any copy of it was loaded; its date,
+    place and deaths are part of the key that makes reports copies, so it never
+    changes afterwards. Only counts per (first load year, year) are carried on
+    to the later load years.
+    """
+    load_year = F.year(F.to_utc_timestamp("loaded_at", F.current_timezone()))
+    load_years = raw.agg(F.collect_set(load_year)).scalar()
+    dated = dated_reports(raw.withColumn("load_year", load_year))
+    located = dated.filter(F.col("country_id").isNotNull() & F.col("region_id").isNotNull())
+    firsts = located.groupBy(*schema.INCIDENT_KEY).agg(F.min("load_year").alias("first_loaded"))
+    added = firsts.groupBy("first_loaded", F.year("date").alias("year")).agg(*_measures())
+    known = added.withColumn("as_of_year", F.explode(load_years)).filter(F.col("as_of_year") >= F.col("first_loaded"))
+    is_new = F.col("as_of_year") == F.col("first_loaded")
+    return known.groupBy("as_of_year", "year").agg(
+        F.sum("incidents").alias("incidents"), F.sum("deaths").alias("deaths"),
+        F.sum(F.when(is_new, F.col("incidents")).otherwise(0)).alias("added_incidents"),
+    )
+
+
+def name_spelling_map(kept: DataFrame) -> DataFrame:
+    """Every state, city and group name with the most frequent of the spellings
+    that differ from it only in letter case and trailing spaces."""
+    names = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name")) for kind in ("state", "city", "group_name")]
+    counts = kept.select(F.inline(F.array(*names))).filter("name IS NOT NULL").groupBy("kind", "name").agg(
+        F.count(F.lit(1)).cast("long").alias("incidents")
+    )
+    # Two letters whose lower case would depend on their neighbours or take two characters.
+    alike = F.lower(F.translate(F.rtrim("name"), "\u03a3\u0130", "\u03c3i"))
+    group = Window.partitionBy("kind", "_alike")
+    likeliest = F.min(F.struct(-F.col("incidents"), F.col("name"))).over(group)["name"]
+    missing = (F.col("kind") != "group_name") & (F.col("_alike") == schema.UNKNOWN.lower())
+    return counts.withColumn("_alike", alike).select(
+        "kind", "name", F.when(~missing, likeliest).alias("merged_name"), "incidents",
+        F.sum("incidents").over(group).alias("merged_incidents"),
+    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate.functions.columns import cleared_slots
@@ -33,6 +33,9 @@ DIMENSIONS = [
     ("target", "target_type_ids", "target_type_id"),
     ("year", "years", "year"),
 ]
+# The charts of a selection and the incident column each of them is drawn by.
+CHARTS = [("country", "country_id"), ("group", "group_name"), ("year", "year"),
+          ("attack_type", "attack_type_id"), ("target_type", "target_type_id")]
 CELL_KEYS = [column for _, _, column in DIMENSIONS]
 ALL = "all"
 
@@ -135,6 +138,50 @@ def selection_breakdown_by_city(kept: DataFrame, selections: DataFrame) -> DataF
     return sums.select("selection_id", "city", F.col("incidents").cast("long"), F.col("deaths").cast("long"))
 
 
+def selection_charts(kept: DataFrame, selections: DataFrame) -> DataFrame:
+    """Incidents and deaths of every saved selection by country, group, year,
+    attack type and target type: one row per chart and member found.
+
+    Each cell is turned into one row per chart before it meets the selections,
+    so a single join serves all charts and only (chart, member) sums are shuffled.
+    """
+    bars = [F.struct(F.lit(name).alias("chart"), F.col(column).cast("string").alias("member")) for name, column in CHARTS]
+    cells = incident_cells(kept).select("*", F.inline(F.array(*bars)))
+    sums = selection_sums(cells, selections, [d for d, _, _ in DIMENSIONS], ["chart", "member"])
+    return sums.select("selection_id", "chart", "member", F.col("incidents").cast("long"), F.col("deaths").cast("long"))
+
+
+def selection_attack_ranks_via_bridge(kept: DataFrame, selections: DataFrame, attack_types: DataFrame) -> DataFrame:
+    """Every attack type's incidents, deaths and rank by deaths in each saved
+    selection, an incident counting under all of its attack types.
+
+    The selection's own attack types do not filter incidents; they decide which
+    types are visible, and the shares of deaths are taken over those.
+    """
+    types = F.array_distinct(F.array_compact(F.array(*ATTACK_SLOTS)))
+    no_type = F.lit(None).cast("int")
+    by_type = kept.withColumn("_type", F.explode(types)).withColumns(
+        {"attack_type_id": F.col("_type"), **{slot: no_type for slot in ATTACK_SLOTS[1:]}}
+    )
+    others = [d for d, _, _ in DIMENSIONS if d != "attack"]
+    sums = selection_sums(incident_cells(by_type), selections, others, ["attack_type_id"])
+    ranks = ranked_members(sums, selections, attack_types, ["selection_id"], "attack_type_id", "deaths", "attack_rank")
+    shown = F.col("attack_type_ids").isNull() | F.coalesce(
+        F.array_contains("attack_type_ids", F.col("attack_type_id")), F.lit(False)
+    )
+    full = (
+        ranks.join(sums.select("selection_id", "attack_type_id", "incidents"), ["selection_id", "attack_type_id"], "left")
+        .join(selections.select("selection_id", "attack_type_ids"), "selection_id")
+        .withColumn("visible", shown)
+    )
+    total = F.sum(F.when(F.col("visible"), F.col("deaths"))).over(Window.partitionBy("selection_id"))
+    share = F.when(F.col("visible") & (total != 0), F.col("deaths") / total * 100)
+    return full.select(
+        "selection_id", "attack_type_id", F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents"),
+        F.col("deaths").cast("long"), "attack_rank", "visible", share.alias("death_pct"),
+    )
+
+
 def selection_titles(selections: DataFrame, countries: DataFrame, groups: DataFrame, dates: DataFrame) -> DataFrame:
     """The single selected country, group and year of each selection and the view titles."""
     sel = selections.select("selection_id", "country_ids", "group_names", "years")

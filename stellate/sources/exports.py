@@ -32,6 +32,10 @@ FIELD_IN_RECORD = rf",({FIELD})"
 # A plain decimal number; casts alone would accept type suffixes such as 1d.
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# The numbers that a column's type is inferred from; white space is no part of one.
+WHOLE_NUMBER = r"^[+-]?\d+\z"
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
 # Field text that stands for a missing value.
 NULL_TOKENS = ["", "NA", "N/A"]
 
@@ -52,24 +56,23 @@ def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_IN_RECORD), 1)
 
 
-def split_records(exports: DataFrame) -> DataFrame:
+def split_records(exports: DataFrame, with_header: bool = False) -> DataFrame:
     """One row per CSV record: export_id, file_name, record_no (1-based,
-    header excluded), the record's fields as strings and the header's field
-    count."""
+    header excluded), the record's fields as strings and the header's column
+    names. ``with_header`` adds the header itself as record 0."""
     text = F.decode(F.col("content"), ENCODING)
     records = F.filter(F.regexp_extract_all(text, F.lit(RECORD), 1), lambda r: r != "")
     name = F.col("file_name") if "file_name" in exports.columns else F.lit(None).cast("string")
     files = exports.select("export_id", name.alias("file_name"), records.alias("records"))
-    header_fields = F.size(_fields(F.element_at("records", 1)))
+    header = F.transform(_fields(F.element_at("records", 1)), _unquoted)
     exploded = files.select(
-        "export_id", "file_name", header_fields.alias("header_fields"),
-        F.posexplode("records").alias("record_no", "record"),
-    ).filter(F.col("record_no") > 0)
-    return exploded.select(
+        "export_id", "file_name", header.alias("header"), F.posexplode("records").alias("record_no", "record")
+    )
+    return exploded.filter((F.col("record_no") > 0) | F.lit(with_header)).select(
         "export_id",
         "file_name",
         F.col("record_no").cast("int").alias("record_no"),
-        "header_fields",
+        "header",
         _fields(F.col("record")).alias("fields"),
     )
 
@@ -92,7 +95,7 @@ def typed_records(exports: DataFrame) -> DataFrame:
 
     bad_number = F.exists(F.zip_with("values", types, unparsed), lambda b: F.coalesce(b, F.lit(False)))
     n_fields = F.size("fields")
-    reason = F.when(n_fields != F.col("header_fields"), F.lit("field_count")).when(bad_number, F.lit("bad_number"))
+    reason = F.when(n_fields != F.size("header"), F.lit("field_count")).when(bad_number, F.lit("bad_number"))
     columns = []
     for i, (name, t) in enumerate(RAW_COLUMNS):
         value = F.try_element_at("values", F.lit(i + 1))
@@ -103,6 +106,35 @@ def typed_records(exports: DataFrame) -> DataFrame:
     )
 
 
+def infer_schema(exports: DataFrame) -> DataFrame:
+    """The type of every column as its values suggest it: 'bigint' when all are
+    whole numbers of 64 bits, else 'double' when all are decimal numbers, else
+    'string', as for a column without values. Missing values decide nothing.
+
+    Records with as many fields as their header count. Each field becomes a row
+    that is summed up before the shuffle, so one row per column and task travels.
+    """
+    records = split_records(exports, with_header=True).filter(F.size("fields") == F.size("header"))
+    cells = records.select("record_no", F.posexplode(F.arrays_zip("header", F.transform("fields", _value).alias("value"))))
+    cells = cells.select("pos", F.col("col")["header"].alias("column_name"), F.col("col")["value"].alias("value"), "record_no")
+    value, is_record = F.col("value"), F.col("record_no") > 0
+    whole = value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
+    summed = cells.groupBy("column_name").agg(
+        (F.min("pos") + 1).cast("int").alias("position"),
+        F.count(F.when(is_record, value)).alias("n_values"),
+        F.count(F.when(is_record & value.isNull(), 1)).alias("n_missing"),
+        F.count(F.when(is_record & whole, 1)).alias("_whole"),
+        F.count(F.when(is_record & value.rlike(DECIMAL_NUMBER), 1)).alias("_decimal"),
+    )
+    inferred = (
+        F.when(F.col("n_values") == 0, "string")
+        .when(F.col("_whole") == F.col("n_values"), "bigint")
+        .when(F.col("_decimal") == F.col("n_values"), "double")
+        .otherwise("string")
+    )
+    return summed.select("column_name", "position", inferred.alias("inferred_type"), "n_values", "n_missing")
+
+
 def loaded_records(typed: DataFrame) -> DataFrame:
     """Records that load: export_id, record_no and the 54 typed raw columns."""
     return typed.filter(F.col("reason").isNull()).select("export_id", "record_no", *[n for n, _ in RAW_COLUMNS])
