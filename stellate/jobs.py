@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stellate.plans import clean, integrity, measures, profiles, reports, selections
 from stellate.plans import star as star_plans
@@ -549,3 +550,22 @@ def audit_published_star(spark: SparkSession, published: str) -> DataFrame:
     """Check the newest star published in the folder ``published``, from its stored tables alone."""
     run_id = latest_run(spark, published)
     return integrity.audit_tables({name: read_published(spark, published, name, run_id) for name in star_plans.STAR_TABLES})
+
+
+def combined_incident_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean the raw reports and the records of all CSV exports as one table, so
+    that copies are found between them, publish the kept incidents beside the
+    impossible-date rows of both, and return the kept ones.
+
+    The exports are parsed and stored first, with their rejected records beside them.
+    """
+    out = out or published_folder(spark, "combined_incidents", root)
+    received = report_exports(spark, root).select("export_id", F.col("received_at").alias("loaded_at"))
+    records = csv_exports_to_parquet(spark, root).join(received, "export_id")
+    raw = clean.with_sources(incident_reports(spark, root), records)
+    impossible = clean.with_repaired_date(raw).filter(F.col("date_status") == "impossible")
+    tables = {
+        "combined_incidents": clean.combined_incidents(raw),
+        "impossible_date_rows": impossible.select("source", *clean.SOURCE_IDS, "year", "month", "day"),
+    }
+    return read_published(spark, out, "combined_incidents", publish(tables, out))

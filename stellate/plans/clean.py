@@ -19,6 +19,9 @@ from stellate.functions.dates import date_from_parts, date_status, repaired_part
 from stellate.operators.groups import copy_groups, deduplicate
 from stellate.operators.sequence import sequence_key
 
+# What names a row within its source: a report's id, or an export file and record.
+SOURCE_IDS = ["src_row_id", "export_id", "record_no"]
+
 
 def incident_order() -> list:
     """Date ascending with NULL first, ties by src_row_id: a total order."""
@@ -117,3 +120,21 @@ def number_incidents(kept: DataFrame) -> DataFrame:
 def clean_incidents(raw: DataFrame) -> DataFrame:
     """The kept-incident table every star table derives from."""
     return number_incidents(kept_unnumbered(raw))
+
+
+def with_sources(reports: DataFrame, records: DataFrame) -> DataFrame:
+    """Raw reports and records of CSV exports as one raw table, each row with its
+    ``source`` and the ids it has there."""
+    return reports.withColumn("source", F.lit("report")).unionByName(
+        records.withColumn("source", F.lit("export")), allowMissingColumns=True
+    )
+
+
+def combined_incidents(raw: DataFrame) -> DataFrame:
+    """The kept incidents of a table made by ``with_sources``. Of copies, and among
+    incidents of one date, reports come first, then export records in file order."""
+    order = [F.col("source").desc(), *[F.col(c).asc_nulls_first() for c in SOURCE_IDS]]
+    survivors = deduplicate(dated_reports(raw), schema.INCIDENT_KEY, order)
+    numbered = sequence_key(finish_survivors(survivors), [F.col("date").asc_nulls_first(), *order], "incident_id")
+    first = ["incident_id", "source", *SOURCE_IDS]
+    return numbered.select(*first, *[c for c in schema.kept_columns() if c not in first])
