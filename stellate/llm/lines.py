@@ -6,8 +6,15 @@ least one segment unchanged, shifted by no more than the edits before and after
 it allow. Segments are indexed with the line's length; a line probes, for its
 own and every slightly smaller length, only the substrings that can fit. Pairs
 that meet must have nearly the same letter counts, as an edit changes two at
-most; the texts of the rest are fetched and verified with a banded bit-parallel edit distance: one bit per
-diagonal of the band, one bit vector per number of edits, all lines in one pass.
+most; the texts of the rest are fetched and verified with a banded bit-parallel
+edit distance: one bit per diagonal of the band, one bit vector per number of
+edits, all lines in one pass.
+
+A template with very many variants crowds one segment. Comparing its lines in
+pairs would cost the square of their number, so the part that may differ is
+halved again and again instead, until it is a single character and every group
+holds only lines that are one edit apart. This holds for one edit; with more,
+crowded segments are compared in pairs too.
 
 Only DataFrame functions are used. Lines under ``min_chars`` characters carry
 too little to call a repeat and are left alone.
@@ -119,32 +126,76 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     return F.when((F.abs(ahead) > max_edits), False).when(F.length(b) == 0, True).otherwise(at_end != 0)
 
 
-def _near_lines(firsts: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
-    """Places (place) of distinct lines that are within ``max_edits`` of an earlier one."""
+def _line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """The lines (line) that stand at ``places`` (place)."""
+    wanted = places.groupBy("place.doc_id").agg(F.collect_list("place.line_no").alias("wanted"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select(
+        "doc_id", F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.get(F.split("text", "\n"), n).alias("line"))).alias("found")
+    )
+    return stored(
+        texts.select("doc_id", F.inline("found")).select(F.struct("doc_id", "line_no").alias("place"), "line"), "line_texts"
+    )
+
+
+def one_edit_from_earlier(lines: DataFrame) -> DataFrame:
+    """Places (late) of distinct lines (place, line) that are one edit from an
+    earlier one, found without comparing pairs.
+
+    Each line takes part as it is (gap 0) and with one of its characters left out
+    (gap 1), at a position between ``low`` and ``high``. Lines that agree outside
+    this range share a key. Ranges of lines that share none are dropped, the rest
+    are halved. Once a range is one position, all lines of a key are one edit apart.
+    """
+    size = F.length("line") - F.col("gap")
+    ranges = lines.select("place", "line", F.explode(F.array(F.lit(0), F.lit(1))).alias("gap"))
+    ranges = ranges.select("*", F.lit(0).alias("low"), size.alias("high"))
+    low, high, middle = F.col("low"), F.col("high"), F.expr("(low + high) div 2").cast("int")
+    halves = F.when(low == high, F.array(F.struct("low", "high"))).otherwise(
+        F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))
+    )
+    outside = [F.substring("line", F.lit(1), low), F.substring("line", high + F.col("gap") + 1, F.length("line"))]
+    near = [lines.limit(0).select(F.col("place").alias("late"))]
+    while not ranges.isEmpty():
+        keyed = ranges.select("place", "line", "gap", F.inline(halves)).withColumn("key", F.xxhash64(size, "low", "high", *outside))
+        shared = keyed.groupBy("key").agg(
+            F.count("*").alias("members"), F.min(F.when(low == high, F.struct("place", "line"))).alias("first")
+        )
+        level = stored(keyed.join(shared.filter("members > 1"), "key").drop("key", "members"), "line_ranges")
+        near.append(
+            level.filter((low == high) & (F.col("place") > F.col("first.place")) & within_edits(F.col("line"), F.col("first.line"), 1))
+            .select(F.col("place").alias("late"))
+        )
+        ranges = level.filter(low < high).drop("first")
+    return reduce(DataFrame.union, near).distinct()
+
+
+def _near_lines(firsts: DataFrame, docs: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    """Places (late) of distinct lines that are within ``max_edits`` of an earlier one."""
     index = firsts.select(F.explode("index_keys").alias("key"), F.col("place").alias("a"), F.col("letters").alias("a_letters"))
     probes = firsts.select(
         F.posexplode("probe_keys").alias("nth", "key"), F.col("place").alias("b"), F.col("letters").alias("b_letters"), "n_same"
     )
+    near = []
+    if max_edits == 1:
+        crowded = stored(index.groupBy("key").count().filter(F.col("count") > crowd).select("key"), "crowded_segments")
+        if not crowded.isEmpty():
+            members = probes.join(crowded, "key", "left_semi").select(F.col("b").alias("place")).distinct()
+            near.append(one_edit_from_earlier(_line_texts(members, docs)))
+            index = index.join(crowded, "key", "left_anti")
     met = index.join(probes, (index["key"] == probes["key"]) & (F.col("a") != F.col("b"))
                      & ((F.col("nth") >= F.col("n_same")) | (F.col("a") < F.col("b")))
                      & (counts_apart(F.col("a_letters"), F.col("b_letters")) <= 2 * max_edits))
     pairs = stored(met.select(F.least("a", "b").alias("early"), F.greatest("a", "b").alias("late")).distinct(), "line_pairs")
-
-    places = pairs.select(F.explode(F.array("early", "late")).alias("place")).distinct()
-    wanted = places.groupBy("place.doc_id").agg(F.collect_list("place.line_no").alias("wanted"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select(
-        "doc_id", F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.get(F.split("text", "\n"), n).alias("line"))).alias("found")
-    )
-    line = stored(
-        texts.select("doc_id", F.inline("found")).select(F.struct("doc_id", "line_no").alias("place"), "line"), "line_texts"
-    )
+    line = _line_texts(pairs.select(F.explode(F.array("early", "late")).alias("place")).distinct(), docs)
     both = pairs.join(line.toDF("early", "early_line"), "early").join(line.toDF("late", "late_line"), "late")
-    return both.filter(within_edits(F.col("early_line"), F.col("late_line"), max_edits)).select("late").distinct()
+    near.append(both.filter(within_edits(F.col("early_line"), F.col("late_line"), max_edits)).select("late"))
+    return reduce(DataFrame.union, near).distinct()
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 24) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 24, crowd: int = 1000) -> DataFrame:
     """doc_id and line_no (from 0) of every line that repeats an earlier line,
-    in the order of doc_id and line number, within ``max_edits`` edits."""
+    in the order of doc_id and line number, within ``max_edits`` edits. Segments
+    that more than ``crowd`` distinct lines share are not compared in pairs."""
     line = F.col("line")
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.filter(F.length("line") >= min_chars)
@@ -162,7 +213,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 24) ->
         .select("digest", "place", "copies", "keys.*", F.lit(len(same)).alias("n_same")),
         "distinct_lines",
     )
-    near = stored(_near_lines(firsts, docs, max_edits), "near_lines")
+    near = stored(_near_lines(firsts, docs, max_edits, crowd), "near_lines")
     marked = firsts.join(near, F.col("place") == F.col("late"), "left").select(
         "digest", F.col("place").alias("first"), "copies", F.col("late").isNotNull().alias("near")
     )

@@ -35,8 +35,8 @@ def test_bit_parallel_distance_equals_the_table(spark, most):
     assert all(r["near"] == (distance(r["a"], r["b"]) <= most) for r in found)
 
 
-@pytest.mark.parametrize("most", [1, 2])
-def test_equals_comparing_all_lines(spark, most):
+@pytest.mark.parametrize("most, crowd", [(1, 1000), (1, 2), (2, 1000)])
+def test_equals_comparing_all_lines(spark, most, crowd):
     rng = random.Random(9)
     bases = ["".join(rng.choice("abcdef ") for _ in range(rng.randrange(24, 60))) for _ in range(12)]
     texts = odd_texts()
@@ -44,10 +44,21 @@ def test_equals_comparing_all_lines(spark, most):
         texts.append("\n".join(edited(rng, rng.choice(bases), rng.randrange(4)) for _ in range(rng.randrange(1, 6))))
     places = [(i, n, x) for i, t in enumerate(texts) if t is not None for n, x in enumerate(t.split("\n")) if len(x) >= 24]
     expected = {(i, n) for k, (i, n, x) in enumerate(places) if any(distance(x, y) <= most for _, _, y in places[:k] if abs(len(x) - len(y)) <= most)}
-    found = {(r["doc_id"], r["line_no"]) for r in rows(lines.repeated_lines(frame(spark, texts), most))}
+    found = {(r["doc_id"], r["line_no"]) for r in rows(lines.repeated_lines(frame(spark, texts), most, crowd=crowd))}
     assert found == expected and len(found) > 10
 
 
+def test_many_variants_of_one_template(spark):
+    """Lines of a made-up log that differ in a number: every edit is found, and no pair is made."""
+    rng = random.Random(4)
+    numbers = [str(n) for n in rng.sample(range(100_000), 300)]
+    texts = [f"Visitor number {n} has signed the guest book today" for n in numbers]
+    expected = {i for i, n in enumerate(numbers) if any(distance(n, m) == 1 for m in numbers[:i])}
+    places = spark.createDataFrame([((i, 0), t) for i, t in enumerate(texts)], "place struct<doc_id: long, line_no: int>, line string")
+    assert {r["late"]["doc_id"] for r in lines.one_edit_from_earlier(places).collect()} == expected and expected
+    assert {r["doc_id"] for r in lines.repeated_lines(frame(spark, texts), crowd=20).collect()} == expected
+
+
 def test_letter_counts_allow_every_edit(spark):
     rng = random.Random(11)
     pairs = []
