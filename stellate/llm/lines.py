@@ -69,7 +69,7 @@ def probe_keys(line: Column, shorter_by: int, max_edits: int) -> list[Column]:
 
 def letter_counts(line: Column) -> Column:
     """How often each of LETTERS occurs, modulo 256, as the eight bytes of one integer."""
-    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))).cast("long") for c in LETTERS]
+    counts = [(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))).cast("long") for c in LETTERS]
     return reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(n.bitwiseAND(F.lit(255)), 8 * i) for i, n in enumerate(counts)])
 
 
