@@ -106,6 +106,11 @@ def typed_records(exports: DataFrame) -> DataFrame:
     )
 
 
+def is_whole_number(value: Column) -> Column:
+    """Whether a text is a whole number of 64 bits."""
+    return value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
+
+
 def infer_schema(exports: DataFrame) -> DataFrame:
     """The type of every column as its values suggest it: 'bigint' when all are
     whole numbers of 64 bits, else 'double' when all are decimal numbers, else
@@ -118,12 +123,11 @@ def infer_schema(exports: DataFrame) -> DataFrame:
     cells = records.select("record_no", F.posexplode(F.arrays_zip("header", F.transform("fields", _value).alias("value"))))
     cells = cells.select("pos", F.col("col")["header"].alias("column_name"), F.col("col")["value"].alias("value"), "record_no")
     value, is_record = F.col("value"), F.col("record_no") > 0
-    whole = value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
     summed = cells.groupBy("column_name").agg(
         (F.min("pos") + 1).cast("int").alias("position"),
         F.count(F.when(is_record, value)).alias("n_values"),
         F.count(F.when(is_record & value.isNull(), 1)).alias("n_missing"),
-        F.count(F.when(is_record & whole, 1)).alias("_whole"),
+        F.count(F.when(is_record & is_whole_number(value), 1)).alias("_whole"),
         F.count(F.when(is_record & value.rlike(DECIMAL_NUMBER), 1)).alias("_decimal"),
     )
     inferred = (

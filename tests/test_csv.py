@@ -33,6 +33,17 @@ SMALL_TEXT = (
 )
 
 
+def test_types_are_inferred_without_a_schema(spark, out_dir):
+    path = os.path.join(out_dir, "numbers.csv")
+    with open(path, "wb") as f:  # made-up values, some of them no numbers of their column's kind
+        f.write("year,lat.deg,code,none,big\n1999,4.5,12,NA,1\nNA,-7,1d,,99999999999999999999\n2001,1e2,3,N/A,2\n".encode("latin-1"))
+    df = read_csv(spark, path)
+    assert [t for _, t in df.dtypes] == ["bigint", "double", "string", "string", "double"]
+    assert df.columns == ["year", "lat.deg", "code", "none", "big"]
+    assert sorted(tuple(r)[:4] for r in df.filter("year IS NOT NULL").collect()) == [(1999, 4.5, "12", None), (2001, 100.0, "3", None)]
+    assert read_csv(spark, path).filter("year IS NULL").first()["lat.deg"] == -7.0
+
+
 def test_latin1_csv_round_trip(spark, out_dir):
     path = os.path.join(out_dir, "reports.csv")
     with open(path, "wb") as f:
