@@ -1,14 +1,14 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or but for an edit.
 
-Equal lines are merged first. The distinct ones are joined by segments: a line
-is split into max_edits + 1 segments, so one within ``max_edits`` of it holds at
-least one segment unchanged, shifted by no more than the edits before and after
-it allow. Segments are indexed with the line's length; a line probes, for its
-own and every slightly smaller length, only the substrings that can fit. Pairs
-that meet must have nearly the same letter counts, as an edit changes two at
-most; the texts of the rest are fetched and verified with a banded bit-parallel
-edit distance: one bit per diagonal of the band, one bit vector per number of
-edits, all lines in one pass.
+Equal lines of any length are merged first. The distinct ones of ``min_chars``
+characters or more are joined by segments: a line is split into max_edits + 1
+segments, so one within ``max_edits`` of it holds at least one segment unchanged,
+shifted by no more than the edits before and after it allow. Segments are indexed
+with the line's length; a line probes, for its own and every slightly smaller
+length, only the substrings that can fit. Pairs that meet must have nearly the
+same letter counts, as an edit changes two at most; the texts of the rest are
+fetched and verified with a banded bit-parallel edit distance: one bit per
+diagonal of the band, one bit vector per number of edits, all lines in one pass.
 
 A template with very many variants crowds one segment. Comparing its lines in
 pairs would cost the square of their number, so the part that may differ is
@@ -16,10 +16,11 @@ halved again and again instead, until it is a single character and every group
 holds only lines that are one edit apart. This holds for one edit; with more,
 crowded segments are compared in pairs too.
 
-Only DataFrame functions are used. Lines under ``min_chars`` characters carry
-too little to call a repeat and are left alone.
+Only DataFrame functions are used. A line under ``min_chars`` characters repeats
+only an equal one, as an edit can make it another word or number.
 
-Results for odd input: a NULL or empty text has no line to remove; of repeated
+Results for odd input: blank lines are no repeats and stay; a NULL or empty text
+has no line to remove; of repeated
 rows with one doc_id, lines of the same number count as one; lines end at a line
 feed.
 """
@@ -194,19 +195,20 @@ def _near_lines(firsts: DataFrame, docs: DataFrame, max_edits: int, crowd: int)
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 24, crowd: int = 1000) -> DataFrame:
     """doc_id and line_no (from 0) of every line that repeats an earlier line,
-    in the order of doc_id and line number, within ``max_edits`` edits. Segments
-    that more than ``crowd`` distinct lines share are not compared in pairs."""
+    in the order of doc_id and line number: exactly or, from ``min_chars``
+    characters on, within ``max_edits`` edits. Segments that more than ``crowd`` distinct lines share are not compared in pairs."""
     line = F.col("line")
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.filter(F.length("line") >= min_chars)
+    lines = lines.filter(line.rlike(r"[^\s\p{Z}]"))
     same = probe_keys(line, 0, max_edits)
     shorter = [key for by in range(1, max_edits + 1) for key in probe_keys(line, by, max_edits)]
     keyed = lines.select(
         F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5("line")).alias("digest"),
-        F.struct(
+        # Without keys, shorter lines take no part in the join by segments.
+        F.when(F.length("line") >= min_chars, F.struct(
             F.array(*index_keys(line, max_edits)).alias("index_keys"), F.array(*same, *shorter).alias("probe_keys"),
             letter_counts(line).alias("letters"),
-        ).alias("keys"),
+        )).alias("keys"),
     )
     firsts = stored(
         keyed.groupBy("digest").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys"))

@@ -42,8 +42,10 @@ def test_equals_comparing_all_lines(spark, most, crowd):
     texts = odd_texts()
     for _ in range(25):
         texts.append("\n".join(edited(rng, rng.choice(bases), rng.randrange(4)) for _ in range(rng.randrange(1, 6))))
-    places = [(i, n, x) for i, t in enumerate(texts) if t is not None for n, x in enumerate(t.split("\n")) if len(x) >= 24]
-    expected = {(i, n) for k, (i, n, x) in enumerate(places) if any(distance(x, y) <= most for _, _, y in places[:k] if abs(len(x) - len(y)) <= most)}
+    places = [(i, n, x) for i, t in enumerate(texts) if t is not None for n, x in enumerate(t.split("\n")) if x.strip()]
+    expected = {(i, n) for k, (i, n, x) in enumerate(places) if any(
+        x == y or min(len(x), len(y)) >= 24 and abs(len(x) - len(y)) <= most and distance(x, y) <= most for _, _, y in places[:k]
+    )}
     found = {(r["doc_id"], r["line_no"]) for r in rows(lines.repeated_lines(frame(spark, texts), most, crowd=crowd))}
     assert found == expected and len(found) > 10
 
@@ -70,10 +72,15 @@ def test_letter_counts_allow_every_edit(spark):
     assert 0 < max(r["n"] for r in apart.collect()) <= 4
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    texts = ["All rights reserved.\n\nPage 1\n \n}", "Page 2\n\nAll rights reserved.\n \n\u00a0\n}", "\u00a0\nAll rights reserved"]
+    assert {tuple(r) for r in lines.repeated_lines(frame(spark, texts)).collect()} == {(1, 2), (1, 5)}
+
+
 def test_lines_are_taken_out(spark):
     first, second = "this line stands in many documents", "a line that is here only once, really"
     docs = with_clashes(frame(spark, [f"{first}\nshort\n{first}", f"short\n{first}.\n{second}", first, None, "", "short"]))
     kept = lines.drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"]: r["text"] for r in rows(kept)} == {0: f"{first}\nshort", 1: f"short\n{second}", 3: None, 4: "", 5: "short"}
+    assert {r["doc_id"]: r["text"] for r in rows(kept)} == {0: f"{first}\nshort", 1: second, 3: None, 4: ""}
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
