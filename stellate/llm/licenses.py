@@ -1,7 +1,9 @@
 """Licence detection by sentences and rules.
 
-A text is split into sentences, each sentence is reduced to its lower-case
-words, and known licence sentences are mapped to identifiers. The identifiers
+A text is reduced to its lower-case words and the bounds of its sentences. Known
+licence sentences are found where all their words stand between two bounds, and
+mapped to identifiers. Bounds inside do not matter, as a line feed before a
+capitalised word may end a heading or just wrap a sentence. The identifiers
 of a document, in order, are matched against ordered rules: a rule names a
 licence and the sequence of sentences that grants it; what one rule has matched
 is not matched again by the rules after it.
@@ -13,6 +15,8 @@ that no rule covers are reported as ``unmatched``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,29 +78,27 @@ RULES = [
 SENTENCE_END = r"(?<! v)[.!?;:]+(?=\s|$)|\n\s*\n|\n(?=\s*\p{Lu}\p{Ll})"
 
 
-def sentence_words(sentence: Column) -> Column:
-    """The lower-case words of a sentence, separated by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def bounded_words(text: Column) -> Column:
+    """The lower-case words of a text, separated by a blank or, where a sentence ends, by a bar."""
+    marked = F.regexp_replace(F.translate(text, "|", " "), SENTENCE_END, "|")
+    words = F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}|]+", " ")
+    return F.regexp_replace(F.concat(F.lit("|"), words, F.lit("|")), r" ?\|[ |]*", "|")
 
 
-def _split_known(docs: DataFrame) -> DataFrame:
-    """words and identifier of the known sentences, split like the texts: a
-    known text of several sentences is told by its longest part."""
-    known = docs.sparkSession.createDataFrame(list(SENTENCES.items()), "identifier string, sentence string")
-    parts = known.select("identifier", F.explode(F.split("sentence", SENTENCE_END)).alias("part"))
-    longest = parts.groupBy("identifier").agg(F.max_by("part", F.length("part")).alias("part"))
-    return longest.select("identifier", sentence_words(F.col("part")).alias("words"))
+def known_sentences(text: Column) -> Column:
+    """The identifiers of the known sentences in a text, in order."""
+    known = {" ".join(re.findall("[a-z0-9]+", sentence.lower())): name for name, sentence in SENTENCES.items()}
+    # Of two sentences with the same beginning, the longer one is tried first.
+    either = "|".join(words.replace(" ", "[ |]") for words in sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(bounded_words(text), F.lit(rf"(?<=\|)(?:{either})(?=\|)"), F.lit(0))
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    return F.transform(found, lambda words: F.element_at(names, F.translate(words, "|", " ")))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """doc_id, sentences (identifiers in order), licenses (sorted names) and
     unmatched (identifiers no rule covers) of the documents with known sentences."""
-    sentences = docs.select("doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("at", "sentence"))
-    words = sentences.select("doc_id", "at", sentence_words(F.col("sentence")).alias("words"))
-    # The known sentences are the constants above, a few kilobytes.
-    hits = words.join(F.broadcast(_split_known(docs)), "words")
-    ordered = hits.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", "identifier"))).alias("found"))
-    found = ordered.select("doc_id", F.col("found.identifier").alias("sentences"))
+    found = docs.select("doc_id", known_sentences(F.col("text")).alias("sentences")).filter(F.size("sentences") > 0)
 
     # The identifiers as text, each between its own pair of marks: |a||b||c|.
     rest = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|"))

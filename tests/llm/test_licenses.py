@@ -1,3 +1,5 @@
+import textwrap
+
 from corpus_rows import frame, odd_texts, rows, with_clashes
 
 from stellate.llm import licenses
@@ -31,5 +33,13 @@ def test_every_rule_is_reached_by_its_sentences(spark):
         assert found[i]["licenses"] == [name] and found[i]["sentences"] == sequence
 
 
+def test_wrapped_sentences_are_known(spark):
+    known = list(licenses.SENTENCES.items())
+    texts = [f"A Heading\n\n{textwrap.fill(say, width)}\n\nMore text" for width in (20, 33, 50, 72) for _, say in known]
+    texts += [f"A Heading\n\n{say.replace(' ', chr(10))}.\nMore text" for _, say in known]
+    found = {r["doc_id"]: r["sentences"] for r in rows(licenses.find_licenses(frame(spark, texts)))}
+    assert found == {i: [known[i % len(known)][0]] for i in range(len(texts))}
+
+
 def test_empty_table(spark):
     assert licenses.find_licenses(frame(spark, ["a"]).limit(0)).count() == 0
