@@ -9,7 +9,7 @@ licence and the sequence of sentences that grants it; what one rule has matched
 is not matched again by the rules after it.
 
 Only DataFrame functions are used. Results for odd input: documents without a
-known sentence (NULL and empty texts among them) are left out; known sentences
+known sentence or tag (NULL and empty texts among them) are left out; known sentences
 that no rule covers are reported as ``unmatched``.
 """
 
@@ -38,16 +38,48 @@ SENTENCES = {
     "gpl2_named": "This work is licensed under the GNU General Public License, version 2",
     "gpl3_named": "This work is licensed under the GNU General Public License, version 3",
     "gpl_free": "This program is free software",
-    "gpl2_or_later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
-    "gpl3_or_later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl_free": "This library is free software",
     "mpl2_notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc_by": "Licensed under CC BY 4.0",
     "cc_by_sa": "Licensed under CC BY-SA 4.0",
     "cc_by_nc": "Licensed under CC BY-NC 4.0",
     "cc_by_nd": "Licensed under CC BY-ND 4.0",
+    "cc_by_nc_sa": "Licensed under CC BY-NC-SA 4.0",
+    "cc_by_nc_nd": "Licensed under CC BY-NC-ND 4.0",
+    "epl1_notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution",
+    "epl2_notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+    "epl2_v_notice": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is available at http://www.eclipse.org/legal/epl-2.0",
+    "epl2_accompanies": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "boost_notice": "Distributed under the Boost Software License, Version 1.0",
+    "zlib_grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
     "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
 }
 
+# The GNU licences share one notice. What it says of the version, often after a
+# semicolon, belongs to the sentence, as it decides between the licences.
+GNU_LICENSES = [
+    ("GPL", "General", ["1", "2", "3"]),
+    ("LGPL", "Library General", ["2"]),
+    ("LGPL", "Lesser General", ["2", "2.1", "3"]),
+    ("AGPL", "Affero General", ["3"]),
+]
+GNU_RULES = []
+for _short, _title, _versions in GNU_LICENSES:
+    for _version in _versions:
+        _terms = f"you can redistribute it and/or modify it under the terms of the GNU {_title} Public License"
+        _by = "as published by the Free Software Foundation"
+        _name = f"{_short}-{_version if '.' in _version else _version + '.0'}"
+        for _identifier, _license, _sentence in [
+            ("or_later", "or-later", f"{_terms} {_by}; either version {_version} of the License, or (at your option) any later version"),
+            ("only", "only", f"{_terms} {_by}; version {_version} of the License"),
+            ("version_only", "only", f"{_terms} version {_version} as published by the Free Software Foundation"),
+        ]:
+            _identifier = f"{_title.split()[0].lower()}_gpl{_version}_{_identifier}"
+            SENTENCES[_identifier] = _sentence
+            _free = "lgpl_free" if _short == "LGPL" else "gpl_free"
+            GNU_RULES += [(f"{_name}-{_license}", [_free, _identifier]), (f"{_name}-{_license}", [_identifier])]
+
 # Licences and the sentences that grant them, the more specific rules first.
 RULES = [
     ("MIT", ["mit_grant", "mit_notice", "as_is"]),
@@ -56,8 +88,7 @@ RULES = [
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_endorse"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("Apache-2.0", ["apache_grant", "apache_comply"]),
-    ("GPL-2.0-or-later", ["gpl_free", "gpl2_or_later"]),
-    ("GPL-3.0-or-later", ["gpl_free", "gpl3_or_later"]),
+    *GNU_RULES,
     ("MIT", ["mit_named"]),
     ("MIT", ["mit_licensed"]),
     ("Apache-2.0", ["apache_grant"]),
@@ -69,9 +100,23 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc_by_sa"]),
     ("CC-BY-NC-4.0", ["cc_by_nc"]),
     ("CC-BY-ND-4.0", ["cc_by_nd"]),
+    ("CC-BY-NC-SA-4.0", ["cc_by_nc_sa"]),
+    ("CC-BY-NC-ND-4.0", ["cc_by_nc_nd"]),
+    ("EPL-1.0", ["epl1_notice"]),
+    ("EPL-2.0", ["epl2_notice"]),
+    ("EPL-2.0", ["epl2_v_notice"]),
+    ("EPL-2.0", ["epl2_accompanies"]),
+    ("Unlicense", ["unlicense"]),
+    ("BSL-1.0", ["boost_notice"]),
+    ("Zlib", ["zlib_grant"]),
     ("CC0-1.0", ["cc0"]),
 ]
 
+# A tag names licences by their SPDX identifiers, joined by AND and OR, each
+# perhaps with an exception.
+SPDX_ID = r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*\+?"
+SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*(\(*{SPDX_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_ID}\)*)*)"
+
 # A sentence ends at a mark before white space, except within "v. 2"; at an
 # empty line; or at a line feed before a capitalised word, as headings and
 # notices often lack a full stop.
@@ -95,14 +140,28 @@ def known_sentences(text: Column) -> Column:
     return F.transform(found, lambda words: F.element_at(names, F.translate(words, "|", " ")))
 
 
+def tagged_licenses(text: Column) -> Column:
+    """The licences that SPDX tags in a text name, with the GNU licences' older names made current."""
+    tags = F.array_join(F.regexp_extract_all(text, F.lit(SPDX_TAG), F.lit(1)), " AND ")
+    names = F.regexp_extract_all(F.regexp_replace(tags, rf"\sWITH\s+{SPDX_ID}", ""), F.lit(SPDX_ID), F.lit(0))
+    names = F.filter(names, lambda name: ~name.isin("AND", "OR", "NONE", "NOASSERTION"))
+    gnu = r"^([AL]?GPL-[0-9.]+)"
+    return F.array_distinct(F.transform(
+        names, lambda name: F.regexp_replace(F.regexp_replace(name, gnu + r"\+$", "$1-or-later"), gnu + "$", "$1-only")
+    ))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
-    """doc_id, sentences (identifiers in order), licenses (sorted names) and
-    unmatched (identifiers no rule covers) of the documents with known sentences."""
-    found = docs.select("doc_id", known_sentences(F.col("text")).alias("sentences")).filter(F.size("sentences") > 0)
+    """doc_id, sentences (identifiers in order), licenses (sorted names, those of
+    SPDX tags among them) and unmatched (identifiers no rule covers) of the
+    documents with known sentences or tags."""
+    text = F.col("text")
+    found = docs.select("doc_id", known_sentences(text).alias("sentences"), tagged_licenses(text).alias("_names"))
+    found = found.filter((F.size("sentences") > 0) | (F.size("_names") > 0))
 
     # The identifiers as text, each between its own pair of marks: |a||b||c|.
     rest = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|"))
-    rows = found.withColumn("_rest", rest).withColumn("_names", F.array().cast("array<string>"))
+    rows = found.withColumn("_rest", rest)
     for name, sequence in RULES:
         sought = "|" + "||".join(sequence) + "|"
         there = F.contains(F.col("_rest"), F.lit(sought))

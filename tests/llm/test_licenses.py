@@ -35,11 +35,38 @@ def test_every_rule_is_reached_by_its_sentences(spark):
 
 def test_wrapped_sentences_are_known(spark):
     known = list(licenses.SENTENCES.items())
-    texts = [f"A Heading\n\n{textwrap.fill(say, width)}\n\nMore text" for width in (20, 33, 50, 72) for _, say in known]
+    texts = [f"A Heading\n\n{textwrap.fill(say, width, break_long_words=False)}\n\nMore text" for width in (20, 33, 50, 72) for _, say in known]
     texts += [f"A Heading\n\n{say.replace(' ', chr(10))}.\nMore text" for _, say in known]
     found = {r["doc_id"]: r["sentences"] for r in rows(licenses.find_licenses(frame(spark, texts)))}
     assert found == {i: [known[i % len(known)][0]] for i in range(len(texts))}
 
 
+def test_the_version_decides_between_gnu_licenses(spark):
+    terms = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation"
+    texts = [
+        f"{terms}; either version 2 of the License, or\n(at your option) any later version.",
+        f"{terms}; version 2 of the License.",
+        f"{terms}; either version 3 of the License, or\n(at your option) any later version.",
+        f"{terms}, either version 3 of the License, or (at your option) any later version.",
+        terms.replace("program", "library").replace("GNU", "GNU Lesser") + "; either\nversion 2.1 of the License, or (at your option) any later version.",
+        terms.replace("GNU", "GNU Affero") + ", either version 3 of the\nLicense, or (at your option) any later version.",
+    ]
+    found = {r["doc_id"]: (r["licenses"], r["unmatched"]) for r in rows(licenses.find_licenses(frame(spark, texts)))}
+    names = ["GPL-2.0-or-later", "GPL-2.0-only", "GPL-3.0-or-later", "GPL-3.0-or-later", "LGPL-2.1-or-later", "AGPL-3.0-or-later"]
+    assert found == {i: ([name], []) for i, name in enumerate(names)}
+
+
+def test_tags_name_licenses(spark):
+    texts = [
+        "// SPDX-License-Identifier: MIT\n#include <a.h>",
+        "/* SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR BSD-3-Clause */",
+        "<!-- SPDX-License-Identifier: LGPL-2.1+ -->\nReleased under the MIT License.",
+        "SPDX-License-Identifier: NONE",
+        "SPDX-License-Identifier: Apache-2.0.\nSPDX-License-Identifier: Apache-2.0",
+    ]
+    found = {r["doc_id"]: r["licenses"] for r in rows(licenses.find_licenses(frame(spark, texts)))}
+    assert found == {0: ["MIT"], 1: ["BSD-3-Clause", "GPL-2.0-only"], 2: ["LGPL-2.1-or-later", "MIT"], 4: ["Apache-2.0"]}
+
+
 def test_empty_table(spark):
     assert licenses.find_licenses(frame(spark, ["a"]).limit(0)).count() == 0
