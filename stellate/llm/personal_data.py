@@ -6,7 +6,8 @@ pattern, and every other token that looks like an identifier is an instance of
 the patterns it stands in. Spark scores this graph in turns: a pattern is as
 good as the mean score of its distinct instances, an unseen instance as good as
 its best pattern. Instances of patterns that end above ``min_score`` are
-personal data of the seeds' kind, whatever their format.
+personal data of the seeds' kind, whatever their format. They are seeds in turn
+for all patterns they stand in, until no pattern is new.
 
 Results for odd input: a NULL or empty text has no spans; positions count code
 points, the end exclusive; a kind's spans never overlap among the fixed formats.
@@ -99,17 +100,13 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "fixed": fixed, "seen": seen})
 
 
-def trusted_patterns(seen: DataFrame, min_score: float, min_seeds: int, turns: int) -> DataFrame:
-    """(pattern, kind) of the patterns that introduce personal data.
-
-    ``seen`` has one row per occurrence. A pattern needs ``min_seeds`` distinct
-    seeds of a kind; its other instances count with their own score."""
-    edges = stored(seen.filter("pattern != ''").select("pattern", "instance", "kind").distinct(), "pattern_instances")
-    sizes = edges.groupBy("pattern").agg(F.count_distinct("instance").alias("instances"))
-    seeds = edges.filter("kind >= 0").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
+def _passing_patterns(edges: DataFrame, known: DataFrame, min_score: float, min_seeds: int, turns: int) -> DataFrame:
+    """(pattern, kind) of the patterns whose score passes, with the ``known`` (instance, kind) as seeds."""
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
+    seeds = edges.join(known, "instance").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
     scored = seeds.filter(F.col("seeds") >= min_seeds).join(sizes, "pattern")
     scored = stored(scored.withColumn("score", F.col("seeds") / F.col("instances")), "pattern_scores")
-    unseen = edges.filter("kind < 0").select("pattern", "instance")
+    unseen = stored(edges.join(known, "instance", "left_anti"), "unseen_instances")
     for _ in range(turns):
         best = unseen.join(scored, "pattern").groupBy("instance", "kind").agg(F.max("score").alias("own"))
         lent = unseen.join(best, "instance").groupBy("pattern", "kind").agg(F.sum("own").alias("lent"))
@@ -121,6 +118,25 @@ def trusted_patterns(seen: DataFrame, min_score: float, min_seeds: int, turns: i
     return scored.filter(F.col("score") >= min_score).select("pattern", "kind")
 
 
+def trusted_patterns(seen: DataFrame, min_score: float, min_seeds: int, turns: int) -> DataFrame:
+    """(pattern, kind) of the patterns that introduce personal data.
+
+    ``seen`` has one row per occurrence. A pattern needs ``min_seeds`` distinct
+    seeds of a kind; its other instances count with their own score. Instances of
+    trusted patterns are seeds of the next search, which ends when it adds none."""
+    named = stored(seen.filter("pattern != ''").select("pattern", "instance", "kind").distinct(), "pattern_instances")
+    edges = stored(named.select("pattern", "instance").distinct(), "pattern_instances")
+    known = stored(named.filter("kind >= 0").select("instance", "kind").distinct(), "known_instances")
+    trusted = stored(_passing_patterns(edges, known, min_score, min_seeds, turns), "trusted_patterns")
+    new = trusted
+    while not new.isEmpty():
+        known = stored(known.union(edges.join(new, "pattern").select("instance", "kind")).distinct(), "known_instances")
+        passing = _passing_patterns(edges, known, min_score, min_seeds, turns)
+        new = stored(passing.join(trusted, ["pattern", "kind"], "left_anti"), "new_patterns")
+        trusted = stored(trusted.union(new), "trusted_patterns")
+    return trusted
+
+
 def find_personal_data(
     docs: DataFrame, min_score: float = 0.8, min_seeds: int = 3, turns: int = 3
 ) -> DataFrame:
@@ -133,7 +149,7 @@ def find_personal_data(
         "scanned_identifiers",
     )
     seen = scanned.select("doc_id", F.inline("seen"))
-    trusted = stored(trusted_patterns(seen, min_score, min_seeds, turns), "trusted_patterns")
+    trusted = trusted_patterns(seen, min_score, min_seeds, turns)
     unseen = seen.filter("kind < 0").drop("kind").join(trusted, "pattern")
     added = unseen.groupBy("doc_id").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     spans = F.array_sort(F.concat("fixed", F.coalesce("added", F.array().cast(f"array<{SPAN}>"))))

@@ -54,5 +54,16 @@ def test_contexts_find_unseen_identifiers(spark):
         assert [tuple(s.values()) for s in found[i]["fixed"]] == plain(text or "")
 
 
+def test_found_identifiers_teach_further_contexts(spark):
+    """Customer numbers stand among phone numbers, then alone in a second and a third context."""
+    texts = [f"so please call +49 30 {1234500 + i}" for i in range(16)]
+    texts += [f"so please call K-10000{i}" for i in range(4)]
+    texts += [f"his customer number K-10000{i}" for i in range(5)]
+    texts += [f"her account holder K-10000{i}" for i in range(1, 6)]
+    texts += ["see spare part K-200000"]
+    found = {r["doc_id"]: r["spans"] for r in rows(personal_data.find_personal_data(frame(spark, texts)))}
+    assert [i for i in found if not found[i]] == [len(texts) - 1]
+
+
 def test_empty_table(spark):
     assert personal_data.find_personal_data(frame(spark, ["a"]).limit(0)).count() == 0
