@@ -9,7 +9,9 @@ the GRAM-byte strings inside it. Equal strings have the same one, so they meet
 in one group, and a text falls into few fragments of neighbouring strings with
 the same smallest hash. A hash that occurs once in the corpus can't belong to a
 repeat and is left out; what is left are the surroundings of repeats. Equal
-fragments are merged before they are sent on.
+fragments are merged before they are sent on. A hash that occurs very often, as in
+a phrase of very many texts, would make a group too large for one task. Its
+fragments are cut into all their strings of LENGTH bytes, which Spark counts by digest.
 
 Sorting a group is deep-shallow: multikey quicksort on eight bytes at a time
 down to SHALLOW bytes, then a blind trie for every set of suffixes that is still
@@ -40,6 +42,8 @@ GRAM_WORDS = np.random.default_rng(8).integers(0, 1 << 64, 256, dtype="u8")
 BYTES_AT_ONCE = 1 << 20
 SUFFIXES_AT_ONCE = 1 << 18
 SLOT_BITS = 27
+# Each occurrence of a hash brings at most LENGTH - GRAM + 1 suffixes into its group.
+CROWD = 2000
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -190,9 +194,27 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["digest", "starts", "ends"])
 
 
-def repeated_bytes(docs: DataFrame) -> DataFrame:
+def _count_strings(found: DataFrame) -> DataFrame:
+    """Like _sort_groups, but without bringing a group together: equal strings meet by their digest."""
+    merged = found.groupBy("digest").agg(F.first("fragment").alias("fragment"), F.sum("copies").alias("copies"))
+    begins = F.sequence(F.lit(0), F.octet_length("fragment") - LENGTH)
+    strings = merged.select("digest", "fragment", "copies", F.explode(begins).alias("at")).select(
+        "digest", "copies", "at", F.unhex(F.md5(F.substring("fragment", F.col("at") + 1, F.lit(LENGTH)))).alias("string")
+    )
+    repeated = stored(strings.groupBy("string").agg(F.sum("copies").alias("n")).filter("n > 1").select("string"), "counted_strings")
+    places = strings.join(repeated, "string", "left_semi").groupBy("digest").agg(
+        F.array_sort(F.collect_list(F.col("at").cast("long"))).alias("at")
+    )
+    at = F.col("at")
+    starts = F.filter(at, lambda x, i: (i == 0) | (F.get(at, i - 1) != x - 1))
+    lasts = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (F.get(at, i + 1) != x + 1))
+    return places.select("digest", starts.alias("starts"), F.transform(lasts, lambda x: x + LENGTH).alias("ends"))
+
+
+def repeated_bytes(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """doc_id and the byte spans (from_byte, to_byte) covered by repeated
-    strings; spans of one document may overlap."""
+    strings; spans of one document may overlap. Groups around a hash that occurs
+    more than ``crowd`` times are not sorted in one task."""
     texts = docs.filter(f"doc_id IS NOT NULL AND octet_length(text) >= {LENGTH}").select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -203,8 +225,8 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"hash": found.view("i8")})
 
     counts = texts.select("text").mapInPandas(smallest, "hash long").groupBy("hash").count()
-    shared = stored(counts.filter("count > 1").select("hash"), "shared_anchors")
-    wanted = docs.sparkSession.sparkContext.broadcast(bitmaps.build(shared, SLOT_BITS))
+    shared = stored(counts.filter("count > 1"), "shared_anchors")
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmaps.build(shared.select("hash"), SLOT_BITS))
 
     def cut(batch: pd.DataFrame) -> Iterator[tuple]:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -229,10 +251,15 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["digest", "doc_id", "at"])
 
     distinct = texts.mapInPandas(merged, "hash long, digest binary, fragment binary, copies long")
+    crowded = stored(shared.filter(F.col("count") > crowd).select("hash"), "crowded_anchors")
+    counted = None
+    if not crowded.isEmpty():
+        distinct = stored(distinct, "fragments")
+        counted = _count_strings(stored(distinct.join(crowded, "hash", "left_semi"), "crowded_fragments"))
+        distinct = distinct.join(crowded, "hash", "left_anti")
     ordered = distinct.repartition("hash").sortWithinPartitions("hash")
-    repeats = stored(
-        ordered.mapInPandas(_sort_groups, "digest binary, starts array<long>, ends array<long>"), "repeated_strings"
-    )
+    repeats = ordered.mapInPandas(_sort_groups, "digest binary, starts array<long>, ends array<long>")
+    repeats = stored(repeats if counted is None else repeats.union(counted), "repeated_strings")
     places = texts.mapInPandas(placed, f"digest binary, doc_id {kind}, at long")
     spans = places.join(repeats, "digest").select("doc_id", "at", F.inline(F.arrays_zip("starts", "ends")))
     return spans.select("doc_id", (F.col("at") + F.col("starts")).alias("from_byte"), (F.col("at") + F.col("ends")).alias("to_byte"))

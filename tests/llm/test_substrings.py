@@ -41,6 +41,20 @@ def test_equals_comparing_all_strings(spark):
     assert found == plain(texts, 200)
 
 
+def test_crowded_groups_are_counted_not_sorted(spark, monkeypatch):
+    """With every shared hash taken for crowded, no group is sorted and the result is the same."""
+    def refuse(batches):
+        assert all(batch.empty for batch in batches)
+        return iter(())
+
+    monkeypatch.setattr(substrings, "_sort_groups", refuse)
+    texts = corpus()
+    gone = {i: set() for i in range(len(texts))}
+    for r in substrings.repeated_bytes(frame(spark, texts), crowd=1).collect():
+        gone[r["doc_id"]].update(range(r["from_byte"], r["to_byte"]))
+    assert {i: len(g) for i, g in gone.items()} == {i: removed for i, (_, removed, _, _) in plain(texts, 200).items()}
+
+
 def test_blocks_cover_every_string_once(monkeypatch):
     monkeypatch.setattr(substrings, "BYTES_AT_ONCE", 300)
     everything = np.full(1 << 10, 255, "u1")
