@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.llm import chunks, decontamination, exact, language, licenses, lines, mixing, personal_data, simhash, substrings
+from stellate.llm import chunks, decontamination, exact, filter_audit, language, licenses, lines, manifest, mixing, personal_data, quality, simhash, substrings
 from stellate.sources.tables import load
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -77,3 +77,37 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licences that documents name or grant."""
     return licenses.find_licenses(load(spark, root, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle tree of all documents: every document's leaf, its source's root, the
+    table's root and a digest of the proof, and whether the proof still holds when the
+    texts of about a fifth of the documents are tampered with (put in lower case)."""
+    docs = load(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    presented = F.when(
+        F.crc32(F.col("doc_id").cast("string")) % 5 == 0,
+        manifest.record_digest([tampered if f == "text" else F.col(f) for f in fields]),
+    )
+    found = manifest.proofs(docs, fields, carry={"presented": presented})
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        manifest.folded(F.coalesce("presented", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from every source in every order of the
+    five, and how many good and toxic documents go with it."""
+    labels = load(spark, root, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    flagged = filter_audit.text_failures(load(spark, root, "documents")).join(labels, "doc_id", "left").fillna(False, ["good", "toxic"])
+    return filter_audit.interactions(flagged, "ABCDE", {"good": "good_lost", "toxic": "toxic_lost"})
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether it passes the basic and the certified quality rules."""
+    found = quality.judge(load(spark, root, "documents"), load(spark, root, "labels"))
+    return found.select("doc_id", *quality.COUNTS[:5], "base_failed", "kept")
