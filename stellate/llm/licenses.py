@@ -2,7 +2,7 @@
 
 A text is reduced to its lower-case words and the bounds of its sentences. Known
 licence sentences are found where all their words stand between two bounds, and
-mapped to identifiers. Bounds inside do not matter, as a line feed before a
+mapped to identifiers. A known sentence may leave a name open. Bounds inside do not matter, as a line feed before a
 capitalised word may end a heading or just wrap a sentence. The identifiers
 of a document, in order, are matched against ordered rules: a rule names a
 licence and the sequence of sentences that grants it; what one rule has matched
@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Known sentences by identifier, as they stand in common licence texts and notices.
+# NAME stands for up to NAME_WORDS words, the name of an organisation for example.
+NAME, NAME_WORDS = "@", 16
 SENTENCES = {
     "mit_grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     "mit_notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
@@ -31,7 +33,7 @@ SENTENCES = {
     "bsd_grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd_source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd_binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd_endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd_endorse": "Neither the name of @ nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache_grant": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache_named": "Licensed under the Apache License, Version 2.0",
     "apache_comply": "you may not use this file except in compliance with the License",
@@ -39,6 +41,9 @@ SENTENCES = {
     "gpl3_named": "This work is licensed under the GNU General Public License, version 3",
     "gpl_free": "This program is free software",
     "lgpl_free": "This library is free software",
+    "bsd_author": "The name of @ may not be used to endorse or promote products derived from this software without specific prior written permission",
+    "apache_title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "mpl2_title": "Mozilla Public License Version 2.0",
     "mpl2_notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc_by": "Licensed under CC BY 4.0",
     "cc_by_sa": "Licensed under CC BY-SA 4.0",
@@ -58,15 +63,16 @@ SENTENCES = {
 
 # The GNU licences share one notice. What it says of the version, often after a
 # semicolon, belongs to the sentence, as it decides between the licences.
+# Each version has the date that the title of its full text gives.
 GNU_LICENSES = [
-    ("GPL", "General", ["1", "2", "3"]),
-    ("LGPL", "Library General", ["2"]),
-    ("LGPL", "Lesser General", ["2", "2.1", "3"]),
-    ("AGPL", "Affero General", ["3"]),
+    ("GPL", "General", {"1": "February 1989", "2": "June 1991", "3": "29 June 2007"}),
+    ("LGPL", "Library General", {"2": "June 1991"}),
+    ("LGPL", "Lesser General", {"2": None, "2.1": "February 1999", "3": "29 June 2007"}),
+    ("AGPL", "Affero General", {"3": "19 November 2007"}),
 ]
-GNU_RULES = []
+GNU_RULES, GNU_TITLES = [], []
 for _short, _title, _versions in GNU_LICENSES:
-    for _version in _versions:
+    for _version, _date in _versions.items():
         _terms = f"you can redistribute it and/or modify it under the terms of the GNU {_title} Public License"
         _by = "as published by the Free Software Foundation"
         _name = f"{_short}-{_version if '.' in _version else _version + '.0'}"
@@ -79,6 +85,12 @@ for _short, _title, _versions in GNU_LICENSES:
             SENTENCES[_identifier] = _sentence
             _free = "lgpl_free" if _short == "LGPL" else "gpl_free"
             GNU_RULES += [(f"{_name}-{_license}", [_free, _identifier]), (f"{_name}-{_license}", [_identifier])]
+        if _date:
+            _heading = f"{_title.split()[0].lower()}_gpl{_version}_title"
+            SENTENCES[_heading] = f"GNU {_title} Public License Version {_version}, {_date}"
+            # The full text ends with a sample notice, which grants nothing beside it.
+            _sample = [_free, f"{_title.split()[0].lower()}_gpl{_version}_or_later"]
+            GNU_TITLES += [(f"{_name}-only", [_heading, *_sample]), (f"{_name}-only", [_heading])]
 
 # Licences and the sentences that grant them, the more specific rules first.
 RULES = [
@@ -86,8 +98,14 @@ RULES = [
     ("MIT", ["mit_grant", "mit_notice"]),
     ("ISC", ["isc_grant"]),
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_endorse"]),
+    ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_author"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
+    ("Apache-2.0", ["apache_title", "apache_grant", "apache_comply"]),
     ("Apache-2.0", ["apache_grant", "apache_comply"]),
+    ("Apache-2.0", ["apache_title"]),
+    ("MPL-2.0", ["mpl2_title", "mpl2_notice"]),
+    ("MPL-2.0", ["mpl2_title"]),
+    *GNU_TITLES,
     *GNU_RULES,
     ("MIT", ["mit_named"]),
     ("MIT", ["mit_licensed"]),
@@ -132,12 +150,17 @@ def bounded_words(text: Column) -> Column:
 
 def known_sentences(text: Column) -> Column:
     """The identifiers of the known sentences in a text, in order."""
-    known = {" ".join(re.findall("[a-z0-9]+", sentence.lower())): name for name, sentence in SENTENCES.items()}
+    known = {" ".join(re.findall(f"[a-z0-9{NAME}]+", sentence.lower())): name for name, sentence in SENTENCES.items()}
+    words = bounded_words(text)
+    for sentence in [s for s in known if NAME in s]:
+        # Put the mark where the text has a name, so that one spelling of the sentence is left.
+        before, after = (part.strip().replace(" ", "[ |]") for part in sentence.split(NAME))
+        words = F.regexp_replace(words, rf"(?<=\|)({before}[ |])(?:[^ |]+[ |]){{1,{NAME_WORDS}}}?({after})(?=\|)", f"$1{NAME} $2")
     # Of two sentences with the same beginning, the longer one is tried first.
-    either = "|".join(words.replace(" ", "[ |]") for words in sorted(known, key=len, reverse=True))
-    found = F.regexp_extract_all(bounded_words(text), F.lit(rf"(?<=\|)(?:{either})(?=\|)"), F.lit(0))
+    either = "|".join(s.replace(" ", "[ |]") for s in sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(words, F.lit(rf"(?<=\|)(?:{either})(?=\|)"), F.lit(0))
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    return F.transform(found, lambda words: F.element_at(names, F.translate(words, "|", " ")))
+    return F.transform(found, lambda sentence: F.element_at(names, F.translate(sentence, "|", " ")))
 
 
 def tagged_licenses(text: Column) -> Column:

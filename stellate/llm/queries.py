@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.llm import chunks, decontamination, exact, filter_audit, language, licenses, lines, manifest, mixing, personal_data, quality, simhash, substrings
@@ -35,10 +35,11 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts and digest of the spans in a fixed
     format, and all spans, those found by their context among them."""
     found = personal_data.find_personal_data(load(spark, root, "documents"))
-    counts = [
-        F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(personal_data.KINDS)
-    ]
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("fixed", lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [number(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
     digest = F.sha2(personal_data.span_text("fixed"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.span_text("spans").alias("spans"))
 

@@ -27,14 +27,14 @@ def test_known_sentences_and_rules(spark):
 
 
 def test_every_rule_is_reached_by_its_sentences(spark):
-    texts = [". \n\n".join(licenses.SENTENCES[s] for s in sequence) for _, sequence in licenses.RULES]
+    texts = [". \n\n".join(licenses.SENTENCES[s].replace("@", "the holder") for s in sequence) for _, sequence in licenses.RULES]
     found = {r["doc_id"]: r for r in rows(licenses.find_licenses(frame(spark, texts)))}
     for i, (name, sequence) in enumerate(licenses.RULES):
         assert found[i]["licenses"] == [name] and found[i]["sentences"] == sequence
 
 
 def test_wrapped_sentences_are_known(spark):
-    known = list(licenses.SENTENCES.items())
+    known = [(name, say.replace("@", "Some & Sons")) for name, say in licenses.SENTENCES.items()]
     texts = [f"A Heading\n\n{textwrap.fill(say, width, break_long_words=False)}\n\nMore text" for width in (20, 33, 50, 72) for _, say in known]
     texts += [f"A Heading\n\n{say.replace(' ', chr(10))}.\nMore text" for _, say in known]
     found = {r["doc_id"]: r["sentences"] for r in rows(licenses.find_licenses(frame(spark, texts)))}
@@ -70,3 +70,23 @@ def test_tags_name_licenses(spark):
 
 def test_empty_table(spark):
     assert licenses.find_licenses(frame(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_full_texts_and_open_names(spark):
+    say = licenses.SENTENCES
+    bsd = f"{say['bsd_grant']}:\n\n* {say['bsd_source']}.\n\n* {say['bsd_binary']}.\n\n"
+    sample = "This program is free software: you can redistribute it and/or modify\n    it under the terms of the GNU General Public License as published by\n    the Free Software Foundation, either version 3 of the License, or\n    (at your option) any later version."
+    texts = [
+        bsd + "* " + say["bsd_endorse"].replace("@", "Acme Tools, Inc.") + ".",
+        bsd + "* " + say["bsd_endorse"].replace("@", "the\nUniversity") + ".",
+        bsd + "3. " + say["bsd_author"].replace("@", "the author") + ".",
+        bsd,
+        f"                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007\n\n{sample}\n",
+        "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007",
+        "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n\n",
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n",
+        "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions\n",
+    ]
+    found = {r["doc_id"]: (r["licenses"], r["unmatched"]) for r in rows(licenses.find_licenses(frame(spark, texts)))}
+    names = ["BSD-3-Clause"] * 3 + ["BSD-2-Clause", "GPL-3.0-only", "LGPL-3.0-only", "AGPL-3.0-only", "Apache-2.0", "MPL-2.0"]
+    assert found == {i: ([name], []) for i, name in enumerate(names)}
