@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from stellate.plans import clean, integrity, measures, profiles, reports, selections
 from stellate.plans import star as star_plans
+from stellate.plans.cells import ViewTables, build_cells
 from stellate.plans.star import Star
 from stellate.session import new_run_id, published_folder, work_root
 from stellate.sources import exports
 from stellate.sources.snapshots import input_fingerprint
-from stellate.sources.tables import commit, latest_run, latest_run_or_none, load, publish, read_published, run_manifest
+from stellate.sources.tables import commit, latest_run, latest_run_or_none, load, publish, read_published, run_manifest, table_path
 
 
 def incident_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -58,15 +59,22 @@ def kept_incidents(spark: SparkSession, root: str) -> DataFrame:
     while they are unchanged, so the deduplication shuffle runs once, not
     once per derived table.
     """
-    out = _clean_folder(spark, incident_reports(spark, root))
+    out = _clean_folder(spark, root)
     run_id = latest_run_or_none(spark, out)
     if run_id is not None:
         return read_published(spark, out, "kept_incidents", run_id)
     return clean_incidents(spark, root)
 
 
-def _clean_folder(spark: SparkSession, raw: DataFrame) -> str:
-    return f"{work_root(spark)}/clean_incidents/{input_fingerprint(raw)}"
+def _clean_folder(spark: SparkSession, root: str) -> str:
+    return f"{work_root(spark)}/clean_incidents/{input_fingerprint(spark, table_path(root, 'incident_reports'))}"
+
+
+def view_tables(spark: SparkSession, root: str) -> ViewTables:
+    """The tables behind the dashboard's views, from the cells stored beside the kept incidents."""
+    out = f"{_clean_folder(spark, root)}/cells"
+    run_id = latest_run_or_none(spark, out) or publish({"cells": build_cells(kept_incidents(spark, root))}, out)
+    return ViewTables(read_published(spark, out, "cells", run_id))
 
 
 def star(spark: SparkSession, root: str) -> Star:
@@ -250,12 +258,12 @@ def group_deadliest_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def global_view_profile(spark: SparkSession, root: str) -> DataFrame:
     """The global dashboard view."""
-    return profiles.global_view_profile(star(spark, root))
+    return profiles.global_view_profile(view_tables(spark, root))
 
 
 def country_view_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The country dashboard view for every country."""
-    return profiles.country_view_profiles(star(spark, root))
+    return profiles.country_view_profiles(view_tables(spark, root))
 
 
 def group_view_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -384,7 +392,7 @@ def clean_incidents(spark: SparkSession, root: str, out: str | None = None) -> D
     readers see the newest one.
     """
     raw = incident_reports(spark, root)
-    out = out or _clean_folder(spark, raw)
+    out = out or _clean_folder(spark, root)
     run_id = publish(
         {"kept_incidents": clean.clean_incidents(raw), "impossible_date_reports": clean.impossible_date_reports(raw)},
         out,
@@ -445,7 +453,7 @@ def view_selections(spark: SparkSession, root: str) -> DataFrame:
 def selection_totals(spark: SparkSession, root: str) -> DataFrame:
     """Incidents, deaths and kidnapping share of every saved selection."""
     sel = selections.normalized_selections(view_selections(spark, root))
-    return selections.selection_totals(selections.incident_cells(_kept_rows(spark, root)), sel)
+    return selections.selection_totals(view_tables(spark, root).cells, sel)
 
 
 def selection_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -457,7 +465,7 @@ def selection_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def selection_cards(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard card and caption of every saved selection."""
-    return selections.selection_cards(star(spark, root), view_selections(spark, root))
+    return selections.selection_cards(view_tables(spark, root), view_selections(spark, root), star_plans.dim_dates(spark))
 
 
 def regional_yearly_casualties(spark: SparkSession, root: str) -> DataFrame:

@@ -19,13 +19,6 @@ ATTACK = ("attack_type_id", "attack_type", "attack_rank")
 TARGET = ("target_type_id", "target_type", "target_rank")
 
 
-def totals(kept: DataFrame, by: list[str]) -> DataFrame:
-    """Incident count and death sum (NULL when every n_kills is NULL)."""
-    return kept.groupBy(*by).agg(
-        F.count(F.lit(1)).cast("long").alias("incidents"), F.sum("n_kills").cast("long").alias("deaths")
-    )
-
-
 def kidnapping(kept: DataFrame, bridge: DataFrame, by: list[str]) -> DataFrame:
     """Incidents with a hostage outcome over attack-bridge rows, times 100.
 

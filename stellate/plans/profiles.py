@@ -7,40 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellate import captions as C
-from stellate.functions.text import text
+from stellate.functions.text import share_percent, text
 from stellate.plans import measures as M
+from stellate.plans.cells import SUMS, ViewTables
 from stellate.plans.star import Star
 
 SCOPE = "scope"
 
 
-def country_measures(kept: DataFrame, bridge: DataFrame, attack_types: DataFrame,
-                     target_types: DataFrame, by: list[str], entities: DataFrame | None = None) -> DataFrame:
+def country_measures(cells: DataFrame, attack_types: DataFrame, target_types: DataFrame, by: list[str]) -> DataFrame:
     """Totals, kidnapping share and leading attack and target types per entity."""
-    attack_ranks = M.member_death_ranks(kept, attack_types, by, M.ATTACK, entities)
-    target_ranks = M.member_death_ranks(kept, target_types, by, M.TARGET, entities)
-    tot = M.totals(kept, by)
-    kid = M.kidnapping(kept, bridge, by).select(*by, "kidnapping_pct")
+    deaths = cells.withColumn("n_kills", F.col("deaths"))
+    attack_ranks = M.member_death_ranks(deaths, attack_types, by, M.ATTACK)
+    target_ranks = M.member_death_ranks(deaths, target_types, by, M.TARGET)
+    totals = cells.groupBy(*by).agg(*[F.sum(s).alias(s) for s in SUMS])
+    totals = totals.withColumn("kidnapping_pct", share_percent(F.col("kidnapped"), F.col("bridge_rows")))
     top_attack = M.top_member(attack_ranks, attack_types, by, M.ATTACK, "top_attack", "top_attack_pct")
     top_target = M.top_member(target_ranks, target_types, by, M.TARGET, "top_target", "top_target_pct")
     top_two = M.top_two_members(attack_ranks, target_ranks, attack_types, by)
-    return (
-        tot.join(kid, by, "left")
-        .join(top_attack, by, "left")
-        .join(top_two, by, "left")
-        .join(top_target, by, "left")
-    )
+    return totals.join(top_attack, by, "left").join(top_two, by, "left").join(top_target, by, "left")
 
 
-def country_view_profiles(star: Star) -> DataFrame:
-    """One row per country code of the country dimension."""
-    countries = star["dim_countries"]
+def country_view_profiles(tables: ViewTables) -> DataFrame:
+    """One row per country code."""
+    countries = tables.countries
     labels = countries.groupBy("country_id").agg(F.when(F.count(F.lit(1)) == 1, F.max("country")).alias("country"))
-    body = country_measures(
-        star.kept, star["attack_slots"], star["dim_attack_types"],
-        star["dim_target_type"], ["country_id"], entities=labels.select("country_id"),
-    )
-    cards = M.deadliest_cards(star["fact_deadliest_terror_attacks"], countries)
+    body = country_measures(tables.cells, tables.attack_types, tables.target_types, ["country_id"])
+    cards = M.deadliest_cards(tables.deadliest_by_country(), countries)
     joined = labels.join(body, "country_id", "left").join(cards, "country_id", "left")
     c = F.col("country")
     return joined.select(
@@ -63,13 +56,11 @@ def scoped(df: DataFrame) -> DataFrame:
     return df.withColumn(SCOPE, F.explode(F.array(F.lit(1))))
 
 
-def global_view_profile(star: Star) -> DataFrame:
+def global_view_profile(tables: ViewTables) -> DataFrame:
     """One row over all kept incidents."""
     by = [SCOPE]
-    body = country_measures(
-        scoped(star.kept), scoped(star["attack_slots"]), star["dim_attack_types"], star["dim_target_type"], by,
-    )
-    visible = scoped(star["dim_countries"]).groupBy(SCOPE).agg(
+    body = country_measures(scoped(tables.cells), tables.attack_types, tables.target_types, by)
+    visible = scoped(tables.countries).groupBy(SCOPE).agg(
         F.count(F.lit(1)).alias("_rows"), F.when(F.count_distinct("country") == 1, F.max("country")).alias("_country")
     )
     many = F.col("_rows") > 1

@@ -23,7 +23,8 @@ from stellate import captions as C
 from stellate.functions.text import share_percent, single_value, text, whole_percent_text
 from stellate.operators.members import label_at_rank, ranked_members
 from stellate.plans import measures as M
-from stellate.plans.star import ATTACK_SLOTS, Star
+from stellate.plans.cells import SUMS, ViewTables, filled_slots
+from stellate.plans.star import ATTACK_SLOTS
 
 # (dimension, selection list column, incident column), most selective first.
 DIMENSIONS = [
@@ -55,11 +56,9 @@ def incident_cells(kept: DataFrame, extra: list[str] | None = None) -> DataFrame
     cleared, which is its number of attack-bridge rows.
     """
     extra = extra or []
-    slots = cleared_slots(ATTACK_SLOTS)
     per_incident = kept.select(
         "country_id", "group_name", F.year("date").alias("year"), "attack_type_id", "target_type_id", "n_kills",
-        "hostkid_outcome_id", *extra,
-        (F.lit(1) + slots[1].isNotNull().cast("int") + slots[2].isNotNull().cast("int")).alias("bridge_rows"),
+        "hostkid_outcome_id", *extra, filled_slots().alias("bridge_rows"),
     )
     return per_incident.groupBy(*CELL_KEYS, *extra).agg(
         F.count(F.lit(1)).cast("long").alias("incidents"),
@@ -69,9 +68,6 @@ def incident_cells(kept: DataFrame, extra: list[str] | None = None) -> DataFrame
     )
 
 
-SUMS = ["incidents", "deaths", "kidnapped", "bridge_rows"]
-
-
 def _sums() -> list[Column]:
     return [F.sum(c).alias(c) for c in SUMS]
 
@@ -259,7 +255,7 @@ def _member_cards(cells: DataFrame, selections: DataFrame, dim: DataFrame, membe
     return out
 
 
-def selection_cards(star: Star, selections: DataFrame) -> DataFrame:
+def selection_cards(tables: ViewTables, selections: DataFrame, dates: DataFrame) -> DataFrame:
     """Every card and caption of the dashboard for each selection.
 
     Totals use all of the selection's lists. Attack cards rank every attack
@@ -269,25 +265,21 @@ def selection_cards(star: Star, selections: DataFrame) -> DataFrame:
     so only the country (group) list applies to them.
     """
     sel = normalized_selections(selections)
-    cells = incident_cells(star.kept)
+    cells = tables.cells.groupBy(*CELL_KEYS).agg(*_sums())
     totals = selection_totals(cells, sel)
-    attack = _member_cards(cells, sel, star["dim_attack_types"], M.ATTACK, "attack", "attack_type_ids", "attack")
-    target = _member_cards(cells, sel, star["dim_target_type"], M.TARGET, "target", "target_type_ids", "target")
+    attack = _member_cards(cells, sel, tables.attack_types, M.ATTACK, "attack", "attack_type_ids", "attack")
+    target = _member_cards(cells, sel, tables.target_types, M.TARGET, "target", "target_type_ids", "target")
     denominator = selection_sums(
         cells.filter(F.col("target_type_id").isNotNull()), sel, [d for d, _, _ in DIMENSIONS if d != "target"], []
     ).select("selection_id", F.col("deaths").alias("_den"))
-    titles = selection_titles(sel, star["dim_countries"], star["dim_group_names"], star["dim_dates"])
+    titles = selection_titles(sel, tables.countries, tables.groups, dates)
 
-    worst = star["fact_deadliest_terror_attacks"]
     worst_cards = _cards_in_list(
-        worst, sel, "country_ids", "country_id",
+        tables.deadliest_by_country(), sel, "country_ids", "country_id",
         {"_city": F.max("city"), "_date": F.max("date"), "_deaths": F.max("n_kills")},
     )
-    by_group = star["deadliest_by_group_named"].join(
-        star["dim_group_names"].select("group_name_id", "group_name"), "group_name_id"
-    )
     group_cards = _cards_in_list(
-        by_group, sel, "group_names", "group_name",
+        tables.deadliest_by_group().filter("group_name IS NOT NULL"), sel, "group_names", "group_name",
         {"_gcity": F.max("city"), "_gdate": F.max("date"), "_gdeaths": F.max("n_kills"),
          "group_worst_summary": F.max("summary")},
     )

@@ -222,14 +222,21 @@ def fact_deadliest_terror_attacks(
     return masked.withColumn("n_kills", F.coalesce(F.col("n_kills"), F.lit(0)))
 
 
-def deadliest_by_group_named(kept: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each group id's deadliest incident with its city name; NULL deaths stay
-    NULL. A name has one id, so the top incident is taken per name, and only
-    these rows are looked up; incidents without a group name have no id."""
-    columns = ["incident_id", "country_id", "date", "city", "n_kills", "summary"]
+LEADING_COLUMNS = ["incident_id", "country_id", "date", "city", "n_kills", "summary"]
+
+
+def deadliest_of_groups(incidents: DataFrame) -> DataFrame:
+    """Each group name's deadliest incident; NULL deaths come last and stay NULL."""
     order = [F.col("n_kills").desc_nulls_last(), F.col("incident_id").asc()]
-    top = top_per_group(kept.select(*columns, "group_name"), ["group_name"], order)
-    return attach_key(top, groups, "group_name", "group_name_id").select("group_name_id", *columns)
+    return top_per_group(incidents.select(*LEADING_COLUMNS, "group_name"), ["group_name"], order)
+
+
+def deadliest_by_group_named(kept: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group id's deadliest incident with its city name. A name has one id,
+    so the top incident is taken per name, and only these rows are looked up;
+    incidents without a group name have no id."""
+    top = deadliest_of_groups(kept)
+    return attach_key(top, groups, "group_name", "group_name_id").select("group_name_id", *LEADING_COLUMNS)
 
 
 def fact_deadliest_attacks_by_group(named: DataFrame, cities: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 # Raise this when the cleaning steps change what they keep: tables stored under
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 CLEANING_VERSION = 2
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """A digest of the files a DataFrame reads: path, size and modification time.
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files of a table: path, size and modification time.
 
-    Spark sums it up over the files' metadata; no column is read, and the
-    driver handles no single file."""
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = df.select(file.alias("file")).distinct()
-    count, total = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    Spark lists the files, one row each, and opens none of them; the driver
+    receives their number and a sum of hashes."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(file)).first()
     return hashlib.sha256(f"{CLEANING_VERSION}/{count}/{total}".encode()).hexdigest()[:32]

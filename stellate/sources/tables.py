@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from stellate.session import new_run_id
 
 
+def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
+    return f"{root.rstrip('/')}/{name}{suffix}"
+
+
 def load(spark: SparkSession, root: str, name: str, suffix: str = ".parquet") -> DataFrame:
     """Scan a whole Parquet table stored as ``root/name<suffix>``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}{suffix}")
+    return spark.read.parquet(table_path(root, name, suffix))
 
 
 def write_tables(tables: dict[str, DataFrame], root: str, run_id: str, parallelism: int = 8) -> dict[str, int]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from golden_rows import golden_raw
 from stellate.plans import clean, measures, profiles
+from stellate.plans.cells import ViewTables, build_cells
 from stellate.plans.star import Star
 
 
@@ -80,7 +81,7 @@ def test_deadliest_by_country_with_missing_data(star):
 
 
 def test_country_profile_and_cards(star):
-    rows = {r.country: r for r in profiles.country_view_profiles(star).collect()}
+    rows = {r.country: r for r in profiles.country_view_profiles(ViewTables(build_cells(star.kept))).collect()}
     a, b = rows["A"], rows["B"]
     assert (a.incidents, a.deaths, a.worst_title) == (3, 80, "Deadliest Terror Attack in A")
     assert (a.worst_city, a.worst_date, a.worst_deaths) == ("City: Alpha", " 1980-05-03", "Deaths: 20")
@@ -95,7 +96,7 @@ def test_deadliest_by_group(star):
 
 
 def test_global_measures(star):
-    row = profiles.global_view_profile(star).first()
+    row = profiles.global_view_profile(ViewTables(build_cells(star.kept))).first()
     assert (row.incidents, row.deaths, row.kidnapping_pct) == (6, 80, 12.5)
     assert row.top_attack == "Attack 2" and row.top_attack_pct == "88% "
     assert row.top2_attack_pct == "100%" and row.top2_attacks == "Attack 2 Or Attack 1"

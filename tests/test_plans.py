@@ -57,6 +57,22 @@ def test_no_single_partition_exchange_over_incidents(spark):
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.global_view_profile, jobs.selection_totals, jobs.selection_cards, jobs.country_view_profiles],
+    ids=lambda j: j.__name__,
+)
+def test_views_read_stored_cells_and_no_incident(spark, job):
+    plan = _plan(job(spark, scale_dir("sf0.001")))
+    assert "kept_incidents" not in plan and "/cells" in plan
+
+
+def test_cells_take_one_pass_over_the_incidents(spark):
+    from stellate.plans.cells import build_cells
+
+    plan = _plan(build_cells(jobs.kept_incidents(spark, scale_dir("sf0.001"))))
+    assert plan.count("Location: ") == 1 and plan.count("Exchange\n") <= 2
+
+
 @pytest.mark.parametrize(
     "job", [jobs.global_view_profile, jobs.selection_totals, jobs.selection_cards, jobs.country_view_profiles],
     ids=lambda j: j.__name__,

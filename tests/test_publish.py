@@ -40,10 +40,10 @@ def test_fingerprint_follows_the_files(spark, out_dir):
 
     table = os.path.join(out_dir, "t")
     spark.createDataFrame([(1,)], "v int").write.parquet(table)
-    first = input_fingerprint(spark.read.parquet(table))
-    assert input_fingerprint(spark.read.parquet(table)) == first
+    first = input_fingerprint(spark, table)
+    assert input_fingerprint(spark, table) == first
     spark.createDataFrame([(2,)], "v int").write.mode("append").parquet(table)
-    assert input_fingerprint(spark.read.parquet(table)) != first
+    assert input_fingerprint(spark, table) != first
 
 
 def test_jobs_store_what_they_set_aside(spark, out_dir):

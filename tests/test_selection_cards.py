@@ -9,6 +9,7 @@ import math
 import pytest
 
 from stellate.plans import clean, selections
+from stellate.plans.cells import ViewTables, build_cells
 from stellate.plans.star import Star
 from golden_rows import golden_raw
 
@@ -75,7 +76,7 @@ def cards(spark):
     for r in star["dim_target_type"].collect():
         if r.target_type_id is not None:
             target_labels.setdefault(r.target_type_id, []).append(r.target_type)
-    got = {r.selection_id: r for r in selections.selection_cards(star, sel).collect()}
+    got = {r.selection_id: r for r in selections.selection_cards(ViewTables(build_cells(star.kept)), sel, star["dim_dates"]).collect()}
     return kept, attack_labels, target_labels, got
 
 
