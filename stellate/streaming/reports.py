@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from stellate import schema
 from stellate.operators.groups import deduplicate
+from stellate.operators.sequence import running_total, sequence_key
 from stellate.plans import clean
-from stellate.sources.tables import committed_runs, has_committed_run, publish, read_published, run_path
+from stellate.sources.buckets import bucket_of, read_buckets, replace_buckets, touched_buckets
+from stellate.sources.tables import has_committed_run, publish, read_published
+
+# Into how many buckets, by date, a job spreads what it stores. More buckets mean
+# less to rewrite for a small batch; a table keeps the number it began with.
+BUCKETS = 64
 
 
 def arrivals(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -34,36 +40,40 @@ def _run(writer, checkpoint: str) -> None:
 
 # --- first report of every incident ------------------------------------------------
 
+def with_equal_zeros(dated: DataFrame) -> DataFrame:
+    """Dated reports whose incident key has one zero only: as bytes, which digests
+    and streaming state compare, 0.0 and -0.0 differ."""
+    kinds = dict(dated.dtypes)
+    return dated.withColumns({c: F.col(c) + F.lit(0.0) for c in schema.INCIDENT_KEY if kinds[c] == "double"})
+
+
 def _incident_digest() -> Column:
     """The incident key as a digest: NULLs equal, report texts not carried along."""
     return F.md5(F.to_json(F.struct(*schema.INCIDENT_KEY)))
 
 
-def append_first_reports(spark: SparkSession, batch: DataFrame, out: str) -> None:
-    """Of one arrival batch, publish the first report of every incident (impossible
+def append_first_reports(spark: SparkSession, batch: DataFrame, out: str, buckets: int = BUCKETS) -> None:
+    """Of one arrival batch, keep the first report of every incident (impossible
     dates left out) that no earlier batch has reported.
 
     First means the earliest loaded_at, then the lowest src_row_id. A batch that
-    is repeated after a stop finds its incidents reported and adds nothing.
+    is repeated after a stop finds its incidents reported and adds nothing. Copies
+    share their date, so only the buckets of the batch's dates are read and written.
     """
-    dated = clean.dated_reports(batch).select(_incident_digest().alias("incident"), "src_row_id", "loaded_at")
-    first = deduplicate(dated, ["incident"], [F.col("loaded_at").asc(), F.col("src_row_id").asc()])
-    if has_committed_run(spark, out):
-        first = first.join(_all_first_reports(spark, out).select("incident"), "incident", "left_anti")
-    publish({"first_reports": first}, out)
-
-
-def _all_first_reports(spark: SparkSession, out: str) -> DataFrame:
-    """The first reports of all committed batches."""
-    runs = [r["run_id"] for r in committed_runs(spark, out).select("run_id").distinct().collect()]
-    return spark.read.parquet(*[f"{run_path(out, run)}/first_reports" for run in sorted(runs)])
+    dated = with_equal_zeros(clean.dated_reports(batch)).select("date", _incident_digest().alias("incident"), "src_row_id", "loaded_at")
+    first = deduplicate(dated, ["incident"], [F.col("loaded_at").asc(), F.col("src_row_id").asc()]).checkpoint(eager=True)
+    bucket = bucket_of("date", buckets)
+    earlier = read_buckets(spark, out, "first_reports", touched_buckets(first.select(bucket.alias("bucket"))))
+    if earlier is not None:
+        first = earlier.unionByName(first.join(earlier.select("incident"), "incident", "left_anti"))
+    replace_buckets(first.withColumn("bucket", bucket), out, "first_reports")
 
 
 def write_first_reports(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Publish the first reports of every arrival batch and return all of them."""
+    """Store the first reports of every arrival batch and return all of them."""
     spark = stream.sparkSession
     _run(stream.writeStream.foreachBatch(lambda batch, epoch: append_first_reports(spark, batch, out)), checkpoint)
-    return _all_first_reports(spark, out).select("src_row_id", "loaded_at")
+    return read_buckets(spark, out, "first_reports").select("src_row_id", "loaded_at")
 
 
 # --- running totals per country and year -----------------------------------------
@@ -74,7 +84,7 @@ def country_year_totals(stream: DataFrame) -> DataFrame:
     incidents. Copies are dropped by their incident key in the state store
     (every copy carries the same country, date and deaths, so whichever
     arrives first counts); rows are never dropped for arriving late."""
-    dated = clean.dated_reports(stream)
+    dated = with_equal_zeros(clean.dated_reports(stream))
     unique = dated.dropDuplicates(schema.INCIDENT_KEY)
     kept = unique.filter(F.col("country_id").isNotNull() & F.col("region_id").isNotNull())
     return kept.groupBy("country_id", F.year("date").alias("year")).agg(
@@ -96,45 +106,50 @@ def write_country_year_totals(stream: DataFrame, out: str, checkpoint: str) -> D
 # --- kept incidents kept current batch by batch ----------------------------------
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, out: str) -> None:
-    """Merge one arrival batch into the stored survivors and republish the
-    kept incidents.
+def merge_batch(spark: SparkSession, batch: DataFrame, out: str, buckets: int = BUCKETS) -> None:
+    """Merge one arrival batch into the stored incidents.
 
-    The stored survivors are the deduplicated reports in their raw form
-    (before sentinels and location filters), so a later copy is recognised
-    by the same key as in a full clean. Only stored rows whose key the batch
-    also carries can change: they are found by a digest of their key, merged
-    with the batch keeping the lowest src_row_id per key, and the other stored
-    rows pass through.
-    Keeping the lowest src_row_id makes the merge idempotent: a repeated
-    batch changes nothing.
+    Incidents lie in buckets by date, one row for each copy group: the report with
+    the lowest src_row_id, so a repeated batch changes nothing. Copies share their
+    date, so only the buckets of the batch's dates are read, merged and written. A row
+    keeps its number within its date, and a small table the number of incidents before each date.
+    Together they make the incident id, which late reports move without a rewrite.
     """
-    dated = clean.dated_reports(batch)
-    fresh = deduplicate(dated, schema.INCIDENT_KEY, [F.col("src_row_id").asc()])
+    order = [F.col("src_row_id").asc()]
+    dated = clean.dated_reports(batch).filter("country_id IS NOT NULL AND region_id IS NOT NULL")
+    fresh = deduplicate(dated, schema.INCIDENT_KEY, order).withColumn("bucket", bucket_of("date", buckets)).checkpoint(eager=True)
+    touched = touched_buckets(fresh)
+    stored = read_buckets(spark, out, "incidents", touched)
+    if stored is not None:
+        known = stored.drop("number").withColumn("bucket", bucket_of("date", buckets))
+        fresh = deduplicate(known.unionByName(fresh), schema.INCIDENT_KEY, order)
+
+    ranked = sequence_key(fresh, clean.incident_order(), "_rank")
+    dates = ranked.groupBy("date", "bucket").agg(F.min("_rank").alias("_first"), F.count("*").alias("incidents")).checkpoint(eager=True)
+    firsts = dates.select(F.col("date").alias("_date"), "_first")
+    numbered = ranked.join(firsts, F.col("date").eqNullSafe(F.col("_date"))).withColumn("number", F.col("_rank") - F.col("_first") + 1)
+
+    counts = dates.select("date", "bucket", "incidents")
     if has_committed_run(spark, out):
-        stored = read_published(spark, out, "survivors").withColumn("_incident", _incident_digest())
-        keys = fresh.select(_incident_digest().alias("_incident"))
-        untouched = stored.join(keys, "_incident", "left_anti").drop("_incident")
-        touched = stored.join(keys, "_incident", "left_semi").drop("_incident")
-        merged = deduplicate(touched.unionByName(fresh), schema.INCIDENT_KEY, [F.col("src_row_id").asc()])
-        survivors = untouched.unionByName(merged)
-    else:
-        survivors = fresh  # the first batch: nothing stored yet
-    survivors = survivors.checkpoint(eager=True)
-    kept = clean.number_incidents(clean.finish_survivors(survivors))
-    publish(
-        {
-            "survivors": survivors,
-            "kept_incidents": kept,
-            "impossible_date_reports": clean.impossible_date_reports(batch),
-        },
-        out,
+        others = read_published(spark, out, "dates").filter(~F.col("bucket").isin(touched)).select(*counts.columns)
+        counts = counts.unionByName(others)
+    counts = running_total(counts, [F.col("date").asc_nulls_first()], "incidents", "before")
+    replace_buckets(
+        numbered.drop("_rank", "_first", "_date"), out, "incidents",
+        {"dates": counts, "impossible_date_reports": clean.impossible_date_reports(batch)},
     )
 
 
+def current_incidents(spark: SparkSession, out: str) -> DataFrame:
+    """The kept incidents after the last merged batch, as a full clean would number them."""
+    before = read_published(spark, out, "dates").select(F.col("date").alias("_date"), "before")
+    rows = read_buckets(spark, out, "incidents").join(before, F.col("date").eqNullSafe(F.col("_date")))
+    return clean.finish_survivors(rows.withColumn("incident_id", F.col("before") + F.col("number"))).select(*schema.kept_columns())
+
+
 def write_incremental_load(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Apply every arrival batch to the kept-incident table and return the
-    table after the last batch."""
+    """Merge every arrival batch into the stored incidents and return the kept ones
+    after the last batch."""
     spark = stream.sparkSession
     _run(stream.writeStream.foreachBatch(lambda batch, epoch: merge_batch(spark, batch, out)), checkpoint)
-    return read_published(spark, out, "kept_incidents")
+    return current_incidents(spark, out)

@@ -9,6 +9,7 @@ import os
 
 from stellate import schema
 from stellate.plans import clean
+from stellate.sources.buckets import bucket_runs
 from stellate.streaming import reports
 
 
@@ -67,6 +68,37 @@ def test_incremental_load_equals_full_clean(spark, out_dir):
     assert sorted((r.src_row_id, r.incident_id) for r in got.collect()) == [(1, 2), (2, 3), (3, 4), (4, 5), (7, 1)]
 
 
+def test_positive_and_negative_zero_are_equal_in_every_job(spark, out_dir):
+    """Made-up copies that differ in the sign of a zero latitude and arrive in two batches."""
+    at = 1 + schema.RAW_NAMES.index("latitude")
+    first, second = (list(_report(i, i, 2000, 10, 5)) for i in (1, 2))
+    first[at], second[at] = 0.0, -0.0
+    landing = os.path.join(out_dir, "landing")
+    _land(spark, landing, [[tuple(first)], [tuple(second)]])
+    stream = reports.arrivals(spark, landing)
+    kept = reports.write_incremental_load(stream, f"{out_dir}/kept", f"{out_dir}/c1")
+    unique = reports.write_first_reports(reports.arrivals(spark, landing), f"{out_dir}/first", f"{out_dir}/c2")
+    totals = reports.write_country_year_totals(reports.arrivals(spark, landing), f"{out_dir}/totals", f"{out_dir}/c3")
+    assert [r.src_row_id for r in kept.collect()] == [1] == [r.src_row_id for r in unique.collect()]
+    assert [r.incidents for r in totals.collect()] == [1]
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, out_dir):
+    """Made-up reports of 60 days, then one late report and one copy with a lower id."""
+    many = [_report(100 + i, i, 2000, 10, i, f"s{i}", month=1 + i // 28, day=1 + i % 28) for i in range(60)]
+    late = [_report(500, 70, 2000, 20, 1, "late", month=1, day=5), _report(7, 71, 2000, 10, 40, "s40", month=2, day=13)]
+    first, second = (spark.createDataFrame(rows, schema.raw_schema()) for rows in (many, late))
+    reports.merge_batch(spark, first, out_dir)
+    before = bucket_runs(spark, out_dir, "incidents")
+    reports.merge_batch(spark, second, out_dir)
+    after = bucket_runs(spark, out_dir, "incidents")
+    assert len(before) > 20 and 1 <= sum(after[b] != before[b] for b in before) <= 2 and after.keys() == before.keys()
+    expected = clean.clean_incidents(first.union(second)).collect()
+    for _ in range(2):  # a repeated batch changes nothing
+        assert sorted(map(tuple, reports.current_incidents(spark, out_dir).collect())) == sorted(map(tuple, expected))
+        reports.merge_batch(spark, second, out_dir)
+
+
 def test_first_report_is_the_earliest_in_any_time_zone(spark, out_dir):
     # 05:30 and 06:30 UTC on the day New York sets its clocks back show the same local hour.
     hours = (dt.datetime(2021, 11, 7, 5, 30) - dt.datetime(2021, 1, 1)).total_seconds() / 3600
