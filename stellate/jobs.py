@@ -16,8 +16,9 @@ from stellate.plans import clean, integrity, measures, profiles, reports, select
 from stellate.plans import star as star_plans
 from stellate.plans.cells import ViewTables, build_cells
 from stellate.plans.star import Star
-from stellate.session import new_run_id, published_folder, work_root
+from stellate.session import new_run_id, published_folder, run_folder, work_root
 from stellate.sources import exports
+from stellate.sources.large_csv import large_file_records
 from stellate.sources.snapshots import input_fingerprint
 from stellate.sources.tables import commit, latest_run, latest_run_or_none, load, publish, read_published, run_manifest, table_path
 
@@ -446,6 +447,18 @@ def csv_exports_to_parquet(spark: SparkSession, root: str, out: str | None = Non
     return read_published(spark, out, "incident_exports", run_id)
 
 
+def single_file_export_load(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load one CSV export of any size, read by many tasks: publish its typed records
+    and the rejected ones in the folder ``out`` and return the loaded records."""
+    typed = exports.with_types(large_file_records(spark, path), ["record_no"])
+    parsed = run_folder(spark, "typed_csv_records")
+    typed.write.parquet(parsed)
+    typed = spark.read.parquet(parsed)
+    loaded = typed.filter("reason IS NULL").drop("reason", "n_fields")
+    rejected = typed.filter("reason IS NOT NULL").select("record_no", "reason", "n_fields")
+    return read_published(spark, out, "incident_exports", publish({"incident_exports": loaded, "export_rejects": rejected}, out))
+
+
 def view_selections(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "view_selections")
 

@@ -61,12 +61,12 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns in order, cast to their types; columns the
-    input lacks are NULL."""
-    present = set(df.columns)
+    """Select ``schema``'s columns in order, cast to their types. Names match
+    whatever their letter case; columns the input lacks are NULL."""
+    present = {name.lower(): df[f"`{name}`"] for name in df.columns}
     return df.select(
         *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            present.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )

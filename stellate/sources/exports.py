@@ -52,10 +52,15 @@ def _value(field: Column) -> Column:
     return F.when(text.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(text)
 
 
-def _fields(record: Column) -> Column:
+def record_fields(record: Column) -> Column:
+    """The fields of a record as they are written."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_IN_RECORD), 1)
 
 
+def unquoted_fields(record: Column) -> Column:
+    return F.transform(record_fields(record), _unquoted)
+
+
 def split_records(exports: DataFrame, with_header: bool = False) -> DataFrame:
     """One row per CSV record: export_id, file_name, record_no (1-based,
     header excluded), the record's fields as strings and the header's column
@@ -64,7 +69,7 @@ def split_records(exports: DataFrame, with_header: bool = False) -> DataFrame:
     records = F.filter(F.regexp_extract_all(text, F.lit(RECORD), 1), lambda r: r != "")
     name = F.col("file_name") if "file_name" in exports.columns else F.lit(None).cast("string")
     files = exports.select("export_id", name.alias("file_name"), records.alias("records"))
-    header = F.transform(_fields(F.element_at("records", 1)), _unquoted)
+    header = unquoted_fields(F.element_at("records", 1))
     exploded = files.select(
         "export_id", "file_name", header.alias("header"), F.posexplode("records").alias("record_no", "record")
     )
@@ -73,19 +78,24 @@ def split_records(exports: DataFrame, with_header: bool = False) -> DataFrame:
         "file_name",
         F.col("record_no").cast("int").alias("record_no"),
         "header",
-        _fields(F.col("record")).alias("fields"),
+        record_fields(F.col("record")).alias("fields"),
     )
 
 
 def typed_records(exports: DataFrame) -> DataFrame:
-    """Every record with its typed columns, its field count and the reason it
-    cannot be loaded (NULL when it can).
+    """Every record of the export files with its typed columns, its field count and
+    the reason it cannot be loaded (NULL when it can)."""
+    return with_types(split_records(exports), ["export_id", "file_name", "record_no"])
+
+
+def with_types(records: DataFrame, ids: list[str]) -> DataFrame:
+    """The records (header and fields) with the columns ``ids``, n_fields, reason and typed columns.
 
     Unquoting and NULL tokens are applied once per field with an array
     transform; a single lambda over (value, declared type) pairs flags
     numbers that do not parse; each column is then one cast.
     """
-    split = split_records(exports).withColumn("values", F.transform("fields", _value))
+    split = records.withColumn("values", F.transform("fields", _value))
     types = F.array(*[F.lit(t) for _, t in RAW_COLUMNS])
 
     def unparsed(v: Column, t: Column) -> Column:
@@ -101,7 +111,7 @@ def typed_records(exports: DataFrame) -> DataFrame:
         value = F.try_element_at("values", F.lit(i + 1))
         columns.append((value if t == "string" else value.try_cast(t)).alias(name))
     return split.select(
-        "export_id", "file_name", "record_no", n_fields.cast("int").alias("n_fields"), reason.alias("reason"),
+        *ids, n_fields.cast("int").alias("n_fields"), reason.alias("reason"),
         *columns,
     )
 
