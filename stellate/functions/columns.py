@@ -19,7 +19,7 @@ def replace_value(col: str | Column, old, new) -> Column:
 def null_sentinel(col: str | Column, sentinel: str) -> Column:
     """A value exactly equal to ``sentinel`` becomes NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.nullif(c, F.lit(sentinel))
+    return F.when(c != F.lit(sentinel), c)
 
 
 def clamp_min(col: str | Column, floor) -> Column:

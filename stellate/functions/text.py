@@ -6,7 +6,7 @@ prefix.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,13 @@ def single_value(col: Column) -> Column:
     has_null = F.max(col.isNull().cast("int")) == 1
     n = distinct_non_null + F.when(has_null, 1).otherwise(0)
     return F.when(n == 1, F.max(col))
+
+
+# Compares text without regard to letter case and trailing spaces, as many databases do.
+IGNORE_CASE = "UTF8_LCASE_RTRIM"
+
+
+def collated(df: DataFrame, collation: str) -> DataFrame:
+    """The rows with all text columns under a collation: whatever groups, joins, sorts
+    or compares them later follows it, and stored tables keep it."""
+    return df.withColumns({name: F.collate(name, collation) for name, kind in df.dtypes if kind.startswith("string")})

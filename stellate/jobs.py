@@ -12,6 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stellate.functions.text import IGNORE_CASE, collated
+from stellate.operators.dimensions import attach_key
 from stellate.plans import clean, integrity, measures, profiles, reports, selections
 from stellate.plans import star as star_plans
 from stellate.plans.cells import ViewTables, build_cells
@@ -384,15 +386,17 @@ def star_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return integrity.star_integrity_report(star(spark, root))
 
 
-def clean_incidents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def clean_incidents(spark: SparkSession, root: str, out: str | None = None, collation: str | None = None) -> DataFrame:
     """Clean the raw table, store the kept incidents beside the set-aside
-    impossible-date reports, and return the stored kept table.
+    impossible-date reports, and return the stored kept table. Text is compared
+    exactly, or under a ``collation``, which then needs an ``out`` folder of its own.
 
     ``out`` defaults to ``clean_incidents/<fingerprint of the raw files>``
     under the shared work folder; each run publishes a new version there and
     readers see the newest one.
     """
     raw = incident_reports(spark, root)
+    raw = collated(raw, collation) if collation else raw
     out = out or _clean_folder(spark, root)
     run_id = publish(
         {"kept_incidents": clean.clean_incidents(raw), "impossible_date_reports": clean.impossible_date_reports(raw)},
@@ -415,6 +419,18 @@ def star_schema_build(spark: SparkSession, root: str, out: str | None = None) ->
     return run_manifest(spark, out, run_id)
 
 
+def case_insensitive_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean the reports and build the star with text compared without regard to case
+    and trailing spaces, publish its 18 tables, and return every kept incident's ids."""
+    out = out or published_folder(spark, "case_insensitive_star", root)
+    kept, run_id = clean_incidents(spark, root, f"{out}/clean", IGNORE_CASE), new_run_id()
+    commit(spark, out, run_id, star_plans.build_star_tables(spark, kept, out, run_id))
+    fact, groups = (read_published(spark, out, name, run_id) for name in ("fact_incidents", "dim_group_names"))
+    named = attach_key(kept.select("incident_id", "src_row_id", "group_name"), groups, "group_name", "group_name_id", spread="src_row_id")
+    places = fact.select("incident_id", "state_id", "city_id")
+    return named.join(places, "incident_id").select("incident_id", "src_row_id", "state_id", "city_id", "group_name_id")
+
+
 def report_exports(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "report_exports")
 

@@ -125,12 +125,9 @@ def attach_key(
     """
     dim_on = dim_on or on
     if spread:
-        lookup = dim.select(
-            F.struct(F.lit(False).alias("n"), F.col(dim_on).cast("string").alias("v")).alias("_attach_on"), key
-        )
-        probe = F.struct(
-            F.col(on).isNull().alias("n"), F.coalesce(F.col(on).cast("string"), F.col(spread).cast("string")).alias("v")
-        )
+        kind = df.schema[on].dataType  # a name, with its collation
+        lookup = dim.select(F.struct(F.lit(False).alias("n"), F.col(dim_on).cast(kind).alias("v")).alias("_attach_on"), key)
+        probe = F.struct(F.col(on).isNull().alias("n"), F.coalesce(F.col(on), F.col(spread).cast(kind)).alias("v"))
         keyed = df.withColumn("_attach_probe", probe)
         joined = keyed.join(lookup, keyed["_attach_probe"] == lookup["_attach_on"], "left")
         return joined.drop("_attach_probe", "_attach_on")
