@@ -1,4 +1,4 @@
-"""Sets of 64-bit hashes as bitmaps of a fixed size, for tasks to look up.
+"""Sets of keys as bitmaps of a fixed size, for tasks to look up.
 
 A bitmap takes the same memory whatever the number of hashes. It never misses a
 hash of the set; what it lets through by chance a join sorts out afterwards.
@@ -27,6 +27,21 @@ def build(hashes: DataFrame, slot_bits: int) -> np.ndarray:
     return taken
 
 
+def split_by_membership(rows: DataFrame, members: DataFrame, key: str, slot_bits: int = 27) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``members`` and those whose key is not,
+    with DataFrame functions alone. Every task receives the bitmap, 2**slot_bits bits at most."""
+    slot = F.pmod(F.xxhash64(key), F.lit(1 << slot_bits)) + 1
+    blocks = members.select(slot.alias("s")).groupBy(F.bitmap_bucket_number("s").alias("_block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("s")).alias("_bits")
+    )
+    at = F.bitmap_bit_position(slot)
+    octet = F.conv(F.hex(F.substring("_bits", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    taken = F.shiftright(octet, 0).bitwiseAND(F.element_at(F.array(*[F.lit(1 << b) for b in range(8)]), (at % 8 + 1).cast("int"))) != 0
+    marked = rows.join(F.broadcast(blocks), F.bitmap_bucket_number(slot) == F.col("_block"), "left")
+    there = F.coalesce(taken, F.lit(False))
+    return marked.filter(there).select(*rows.columns), marked.filter(~there).select(*rows.columns)
+
+
 def contains(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the hashes fall on a taken slot."""
     slot_bits = (len(bitmap) * 8).bit_length() - 1

@@ -27,11 +27,13 @@ feed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stellate.llm import bitmaps
 from stellate.llm.storage import stored
 
 # Common letters whose counts tell unlike lines apart.
@@ -47,23 +49,23 @@ def _segment_key(line: Column, length: Column, number: int, segments: int, shift
     return F.xxhash64(F.lit(number), length, part)
 
 
-def index_keys(line: Column, max_edits: int) -> list[Column]:
-    segments = max_edits + 1
-    return [_segment_key(line, F.length(line), i, segments, 0) for i in range(segments)]
-
-
 def probe_keys(line: Column, shorter_by: int, max_edits: int) -> list[Column]:
-    """Keys under which lines ``shorter_by`` characters shorter can meet this one.
+    """Keys under which lines ``shorter_by`` characters shorter can meet this one;
+    among those for equal length are the keys of its own segments, unmoved.
 
     With i segments before it and the rest behind it, an unchanged segment has
     moved by at most i edits from the left and, seen from the right end, by at
     most the edits left for what follows.
     """
-    segments = max_edits + 1
     length = F.length(line) - shorter_by
+    return [_segment_key(line, length, i, max_edits + 1, shift) for i, shift in shifts(shorter_by, max_edits)]
+
+
+def shifts(shorter_by: int, max_edits: int) -> list[tuple[int, int]]:
+    """(segment, shift) of the substrings that ``probe_keys`` looks up."""
     return [
-        _segment_key(line, length, i, segments, shift)
-        for i in range(segments)
+        (i, shift)
+        for i in range(max_edits + 1)
         for shift in range(max(-i, shorter_by - max_edits + i), min(i, shorter_by + max_edits - i) + 1)
     ]
 
@@ -127,11 +129,17 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     return F.when((F.abs(ahead) > max_edits), False).when(F.length(b) == 0, True).otherwise(at_end != 0)
 
 
+def picked_lines(numbers: Column, pick: Callable[[Column, Column], Column]) -> Column:
+    """``pick`` applied to the lines of the text and each of the ``numbers``. The
+    array of one element binds the lines, so that the text is split once."""
+    return F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(numbers, lambda n: pick(lines, n)))[0]
+
+
 def _line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
     """The lines (line) that stand at ``places`` (place)."""
     wanted = places.groupBy("place.doc_id").agg(F.collect_list("place.line_no").alias("wanted"))
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").select(
-        "doc_id", F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.get(F.split("text", "\n"), n).alias("line"))).alias("found")
+        "doc_id", picked_lines(F.col("wanted"), lambda lines, n: F.struct(n.alias("line_no"), F.get(lines, n).alias("line"))).alias("found")
     )
     return stored(
         texts.select("doc_id", F.inline("found")).select(F.struct("doc_id", "line_no").alias("place"), "line"), "line_texts"
@@ -172,10 +180,14 @@ def one_edit_from_earlier(lines: DataFrame) -> DataFrame:
 
 def _near_lines(firsts: DataFrame, docs: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     """Places (late) of distinct lines that are within ``max_edits`` of an earlier one."""
-    index = firsts.select(F.explode("index_keys").alias("key"), F.col("place").alias("a"), F.col("letters").alias("a_letters"))
-    probes = firsts.select(
-        F.posexplode("probe_keys").alias("nth", "key"), F.col("place").alias("b"), F.col("letters").alias("b_letters"), "n_same"
-    )
+    # Most keys belong to one line alone. Counting them takes little, and only shared ones go on.
+    keys = firsts.select("place", "letters", F.posexplode("keys").alias("nth", "key"))
+    shared = stored(keys.groupBy("key").count().filter("count > 1").select("key"), "shared_segments")
+    keys = stored(keys.join(shared, "key", "left_semi"), "segment_keys")
+    same = shifts(0, max_edits)
+    unmoved = [n for n, (_, shift) in enumerate(same) if shift == 0]
+    index = keys.filter(F.col("nth").isin(unmoved)).select("key", F.col("place").alias("a"), F.col("letters").alias("a_letters"))
+    probes = keys.select("key", "nth", F.col("place").alias("b"), F.col("letters").alias("b_letters"))
     near = []
     if max_edits == 1:
         crowded = stored(index.groupBy("key").count().filter(F.col("count") > crowd).select("key"), "crowded_segments")
@@ -184,7 +196,7 @@ def _near_lines(firsts: DataFrame, docs: DataFrame, max_edits: int, crowd: int)
             near.append(one_edit_from_earlier(_line_texts(members, docs)))
             index = index.join(crowded, "key", "left_anti")
     met = index.join(probes, (index["key"] == probes["key"]) & (F.col("a") != F.col("b"))
-                     & ((F.col("nth") >= F.col("n_same")) | (F.col("a") < F.col("b")))
+                     & ((F.col("nth") >= len(same)) | (F.col("a") < F.col("b")))
                      & (counts_apart(F.col("a_letters"), F.col("b_letters")) <= 2 * max_edits))
     pairs = stored(met.select(F.least("a", "b").alias("early"), F.greatest("a", "b").alias("late")).distinct(), "line_pairs")
     line = _line_texts(pairs.select(F.explode(F.array("early", "late")).alias("place")).distinct(), docs)
@@ -200,19 +212,17 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 24, cro
     line = F.col("line")
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.filter(line.rlike(r"[^\s\p{Z}]"))
-    same = probe_keys(line, 0, max_edits)
-    shorter = [key for by in range(1, max_edits + 1) for key in probe_keys(line, by, max_edits)]
+    keys = [key for by in range(max_edits + 1) for key in probe_keys(line, by, max_edits)]
     keyed = lines.select(
         F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5("line")).alias("digest"),
         # Without keys, shorter lines take no part in the join by segments.
         F.when(F.length("line") >= min_chars, F.struct(
-            F.array(*index_keys(line, max_edits)).alias("index_keys"), F.array(*same, *shorter).alias("probe_keys"),
-            letter_counts(line).alias("letters"),
+            F.array(*keys).alias("keys"), letter_counts(line).alias("letters"),
         )).alias("keys"),
     )
     firsts = stored(
         keyed.groupBy("digest").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys"))
-        .select("digest", "place", "copies", "keys.*", F.lit(len(same)).alias("n_same")),
+        .select("digest", "place", "copies", "keys.*"),
         "distinct_lines",
     )
     near = stored(_near_lines(firsts, docs, max_edits, crowd), "near_lines")
@@ -233,11 +243,12 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 24
     """The documents without repeated lines, with their own columns. A document
     of which no line is left goes."""
     repeats = stored(repeats_by_document(docs, max_edits, min_chars), "repeats_by_document")
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
-    left = F.array_join(F.transform(kept, lambda n: F.get(lines, n)), "\n")
-    joined = docs.join(repeats.withColumnRenamed("repeated", "_repeated"), "doc_id", "left")
-    cleaned = F.when(F.col("_repeated").isNull(), F.col("text")).when(F.size(kept) > 0, left)
-    return joined.filter(F.col("_repeated").isNull() | (F.size(kept) > 0)).select(
+    kept = F.array_except(F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1), F.col("_repeated"))
+    left = F.array_join(picked_lines(F.col("_kept"), F.get), "\n")
+    # Documents without a repeated line take no part in the join.
+    concerned, others = bitmaps.split_by_membership(docs, repeats, "doc_id")
+    joined = concerned.join(repeats.withColumnRenamed("repeated", "_repeated"), "doc_id", "left").withColumn("_kept", kept)
+    cleaned = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(left)
+    return joined.filter(F.col("_repeated").isNull() | (F.size("_kept") > 0)).select(
         *[cleaned.alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    )
+    ).union(others)

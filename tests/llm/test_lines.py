@@ -1,7 +1,7 @@
 import random
 
 import pytest
-from corpus_rows import frame, odd_texts, rows, with_clashes
+from corpus_rows import frame, odd_texts, rows, with_clashes, words
 from pyspark.sql import functions as F
 
 from stellate.llm import lines
@@ -84,3 +84,11 @@ def test_lines_are_taken_out(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in rows(kept)} == {0: f"{first}\nshort", 1: second, 3: None, 4: ""}
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_a_very_long_document_is_split_once(spark):
+    """60,000 made-up lines, every second one repeated: seconds, where splitting for every line takes hours."""
+    rng = random.Random(7)
+    distinct = [words(rng, 6, 1 << 30) for _ in range(30_000)]
+    kept = lines.drop_repeated_lines(frame(spark, ["\n".join(x for line in distinct for x in (line, line))]))
+    assert kept.first()["text"].split("\n") == distinct
