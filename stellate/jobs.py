@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stellate.functions.text import IGNORE_CASE, collated
 from stellate.operators.dimensions import attach_key
-from stellate.plans import clean, integrity, measures, profiles, reports, selections
+from stellate.plans import clean, distinct, integrity, measures, profiles, reports, selections, slices
 from stellate.plans import star as star_plans
 from stellate.plans.cells import ViewTables, build_cells
 from stellate.plans.star import Star
@@ -431,6 +431,22 @@ def case_insensitive_star(spark: SparkSession, root: str, out: str | None = None
     return named.join(places, "incident_id").select("incident_id", "src_row_id", "state_id", "city_id", "group_name_id")
 
 
+def fact_slice_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store the incident fact for slices by country or year, and tell how many of its
+    files each of them opens."""
+    folder = run_folder(spark, "fact_slices")
+    slices.write_grid(fact_incidents(spark, root), folder)
+    return slices.files_per_slice(spark.read.parquet(folder))
+
+
+def drilldown_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct cities and groups at every level of place and year, from
+    sketches stored beside the kept incidents."""
+    out = f"{_clean_folder(spark, root)}/name_sketches"
+    run_id = latest_run_or_none(spark, out) or publish({"name_sketches": distinct.name_sketches(kept_incidents(spark, root))}, out)
+    return distinct.drilldown_distinct_counts(read_published(spark, out, "name_sketches", run_id))
+
+
 def report_exports(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "report_exports")
 
