@@ -60,13 +60,22 @@ def append_first_reports(spark: SparkSession, batch: DataFrame, out: str, bucket
     is repeated after a stop finds its incidents reported and adds nothing. Copies
     share their date, so only the buckets of the batch's dates are read and written.
     """
-    dated = with_equal_zeros(clean.dated_reports(batch)).select("date", _incident_digest().alias("incident"), "src_row_id", "loaded_at")
-    first = deduplicate(dated, ["incident"], [F.col("loaded_at").asc(), F.col("src_row_id").asc()]).checkpoint(eager=True)
+    _, stored = first_seen(spark, clean.dated_reports(batch), ["src_row_id", "loaded_at"], out, buckets)
+    replace_buckets(stored, out, "first_reports")
+
+
+def first_seen(spark: SparkSession, dated: DataFrame, keep: list[str], out: str, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Of one batch's dated reports, the first of every incident that ``out`` does not
+    hold yet, with the columns ``keep``; and the new contents of the buckets concerned."""
+    keyed = with_equal_zeros(dated).withColumn("incident", _incident_digest())
+    order = [F.col("loaded_at").asc(), F.col("src_row_id").asc()]
+    new = deduplicate(keyed, ["incident"], order).select("date", "incident", *keep).checkpoint(eager=True)
     bucket = bucket_of("date", buckets)
-    earlier = read_buckets(spark, out, "first_reports", touched_buckets(first.select(bucket.alias("bucket"))))
-    if earlier is not None:
-        first = earlier.unionByName(first.join(earlier.select("incident"), "incident", "left_anti"))
-    replace_buckets(first.withColumn("bucket", bucket), out, "first_reports")
+    stored = read_buckets(spark, out, "first_reports", touched_buckets(new.select(bucket.alias("bucket"))))
+    if stored is None:
+        return new, new.withColumn("bucket", bucket)
+    new = new.join(stored.select("incident"), "incident", "left_anti").select(*new.columns)
+    return new, stored.unionByName(new).withColumn("bucket", bucket)
 
 
 def write_first_reports(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -103,6 +112,46 @@ def write_country_year_totals(stream: DataFrame, out: str, checkpoint: str) -> D
     return read_published(spark, out, "country_year_totals")
 
 
+# --- leading groups per year --------------------------------------------------------
+
+# Items a year's summary tracks: counts are off by less than 0.03% of the year's incidents.
+TRACKED_GROUPS = 20_000
+# A year has at most 200 groups with half a percent of its incidents, beside the unnamed ones.
+MOST_LEADERS = 202
+
+
+def merge_leading_groups(spark: SparkSession, batch: DataFrame, out: str, buckets: int = BUCKETS) -> None:
+    """Add one arrival batch to the yearly summaries of groups.
+
+    A summary of frequent items keeps a bounded number of groups, however many there
+    are, and two summaries can be united. Only incidents not seen before count; they are
+    stored in the same run as the summaries, so a repeated batch adds nothing.
+    """
+    located = clean.dated_reports(batch).filter("country_id IS NOT NULL AND region_id IS NOT NULL")
+    new, stored = first_seen(spark, located, ["group_name"], out, buckets)
+    summary = F.expr(f"approx_top_k_accumulate(group_name, {TRACKED_GROUPS})")
+    years = new.groupBy(F.year("date").alias("year")).agg(F.count("*").alias("incidents"), summary.alias("groups"))
+    if has_committed_run(spark, out):
+        both = years.unionByName(read_published(spark, out, "year_groups"))
+        years = both.groupBy("year").agg(F.sum("incidents").alias("incidents"), F.expr("approx_top_k_combine(groups)").alias("groups"))
+    replace_buckets(stored, out, "first_reports", {"year_groups": years})
+
+
+def leading_groups(spark: SparkSession, out: str, min_share: float = 0.0075) -> DataFrame:
+    """The named groups with about ``min_share`` of a year's incidents or more."""
+    top = F.expr(f"approx_top_k_estimate(groups, {MOST_LEADERS})")
+    found = read_published(spark, out, "year_groups").select("year", "incidents", F.inline(top))
+    named = found.filter(F.col("item").isNotNull() & (F.col("item") != schema.UNKNOWN) & (F.col("count") >= min_share * F.col("incidents")))
+    return named.select("year", F.col("item").alias("group_name"), F.col("count").cast("double").alias("incidents_estimate"))
+
+
+def write_leading_groups(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Add every arrival batch to the yearly summaries and return the leading groups."""
+    spark = stream.sparkSession
+    _run(stream.writeStream.foreachBatch(lambda batch, epoch: merge_leading_groups(spark, batch, out)), checkpoint)
+    return leading_groups(spark, out)
+
+
 # --- kept incidents kept current batch by batch ----------------------------------
 
 

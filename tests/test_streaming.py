@@ -112,3 +112,18 @@ def test_first_report_is_the_earliest_in_any_time_zone(spark, out_dir):
         assert [r.src_row_id for r in got.collect()] == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_leading_groups_count_every_incident_once(spark, out_dir):
+    """Made-up reports of 400 groups in one year; half of them arrive twice."""
+    at = 1 + schema.RAW_NAMES.index("group_name")
+    names = ["Red"] * 300 + ["Blue"] * 60 + ["Unknown"] * 90 + [None] * 50 + [f"g{i}" for i in range(400)]
+
+    def rows(picked, first_id):
+        made = [list(_report(first_id + i, first_id + i, 2000, 10, 1, f"s{i}")) for i in picked]
+        return [tuple(r[:at] + [names[i]] + r[at + 1 :]) for i, r in zip(picked, made)]
+
+    batches = [rows(range(0, 600), 0), rows(range(300, 900), 2000)]
+    for batch in (*batches, batches[1]):
+        reports.merge_leading_groups(spark, spark.createDataFrame(batch, schema.raw_schema()), out_dir)
+    assert sorted(map(tuple, reports.leading_groups(spark, out_dir).collect())) == [(2000, "Blue", 60.0), (2000, "Red", 300.0)]
