@@ -8,8 +8,8 @@ import hashlib
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-# Raise this when the cleaning steps change what they keep: tables stored under
-# an older version are then not used again.
+# Raise this when the cleaning steps change what they keep, or when a table stored
+# beside the kept incidents changes: those of an older version are then not used again.
 CLEANING_VERSION = 2
 
 
