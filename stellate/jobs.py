@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stellate.functions.text import IGNORE_CASE, collated
 from stellate.operators.dimensions import attach_key
-from stellate.plans import clean, distinct, integrity, measures, profiles, reports, selections, slices
+from stellate.plans import attribution, clean, distinct, hotspots, integrity, measures, profiles, reports, same_incident, selections, slices
 from stellate.plans import star as star_plans
 from stellate.plans.cells import ViewTables, build_cells
 from stellate.plans.star import Star
@@ -447,6 +447,22 @@ def drilldown_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     return distinct.drilldown_distinct_counts(read_published(spark, out, "name_sketches", run_id))
 
 
+def second_report_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Kept incidents that are likely reports of one incident, found by their summaries."""
+    return same_incident.second_report_groups(kept_incidents(spark, root))
+
+
+def incident_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Connected areas where incidents concentrate."""
+    return hotspots.incident_hotspots(kept_incidents(spark, root))
+
+
+def unknown_group_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """The likeliest group of incidents whose group is unknown. A tenth of the named
+    incidents is held out of learning and gets a suggestion too, to measure how often it is right."""
+    return attribution.unknown_group_attribution(kept_incidents(spark, root), F.col("src_row_id") % 10 == 0)
+
+
 def report_exports(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "report_exports")
 
