@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stellate.llm import decontamination, language, lines, mixing, simhash
 from stellate.llm.queries import SOURCE_WEIGHTS
-from stellate.llm.storage import stored
-from stellate.sources.tables import load
+from stellate.sources.tables import load, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
