@@ -11,7 +11,7 @@ of every text made of its length, its beginning and its end, and a text alone
 under its name is told apart already.
 
 Only DataFrame functions are used. Results for odd input: NULL counts as the
-empty text; rows that repeat a doc_id count as copies of each other.
+empty text; rows that repeat a doc_id and its text count as one document.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stellate.llm.storage import stored
 from stellate.operators.sequence import sequence_key
+from stellate.sources.tables import stored
 
 BLOCK_CHARS = 4096
 EDGE_CHARS = 48
@@ -85,7 +85,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     outline = ["length", "begin", "end"]
     shared = stored(outlines.groupBy(*outline).count().filter("count > 1").drop("count"), "shared_outlines")
     alike = stored(outlines.join(shared, outline, "left_semi").select("doc_id").distinct(), "possible_copies")
-    names = stored(text_names(text.join(alike, "doc_id", "left_semi")), "text_names")
+    names = stored(text_names(text.join(alike, "doc_id", "left_semi")).distinct(), "text_names")
 
     groups = names.groupBy("name").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     copies = stored(groups.filter("group_size > 1"), "copy_groups")

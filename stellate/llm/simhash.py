@@ -11,6 +11,10 @@ choice of segments. Pairs that meet must then pass the pigeonring test: from
 some segment on, every chain of consecutive segments keeps its differences
 within its share of the allowed bits. Only the rest is compared in full.
 
+Where very many fingerprints agree on a choice, they leave it and meet again under
+choices from more and shorter segments, which have more bits in common. With
+MOST_SEGMENTS a choice leaves so few bits open that no group outgrows a task.
+
 Results for odd input: a text without words (or NULL) has fingerprint 0 and is
 linked like any other; a text of fewer words than a shingle is one shingle.
 """
@@ -26,13 +30,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stellate.llm.components import components
-from stellate.llm.storage import stored
+from stellate.operators.components import components
+from stellate.sources.tables import stored
 
 BITS = 64
 SHINGLES_AT_ONCE = 1 << 16
 # Runs of this many fingerprints under one key are compared pair by pair.
 SHORT_RUN = 16
+# With four bits allowed to differ, 12 segments leave 22 bits open.
+MOST_SEGMENTS = 12
 
 
 def fingerprint(text: str | None, words_per_shingle: int) -> int:
@@ -123,15 +129,23 @@ def _run_links(keys: np.ndarray, prints: np.ndarray, masks: list[int], max_bits:
     return pd.DataFrame({"a": a, "b": b})
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
+def near_fingerprints(prints: DataFrame, max_bits: int, segments: int, crowd: int = 100_000) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints (column ``fp``)
-    within ``max_bits`` of each other, directly or through others."""
+    within ``max_bits`` of each other, directly or through others. More than
+    ``crowd`` of them under one choice of segments are parted by more segments."""
     masks = segment_masks(segments)
     choices = [
         F.struct(F.lit(i).alias("choice"), F.col("fp").bitwiseAND(F.lit(_signed(sum(masks[k] for k in kept)))).alias("bits"))
         for i, kept in enumerate(combinations(range(segments), segments - max_bits))
     ]
     met = prints.select("fp", F.explode(F.array(*choices)).alias("k")).select(F.xxhash64("k").alias("key"), "fp")
+    finer = None
+    if segments < MOST_SEGMENTS:
+        crowded = stored(met.groupBy("key").count().filter(F.col("count") > crowd).select("key"), "crowded_choices")
+        if not crowded.isEmpty():
+            members = stored(met.join(crowded, "key", "left_semi").select("fp").distinct(), "crowded_fingerprints")
+            finer = near_fingerprints(members, max_bits, min(segments + 2, MOST_SEGMENTS), crowd)
+            met = met.join(crowded, "key", "left_anti")
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, found = np.zeros(0, "i8"), np.zeros(0, "u8")
@@ -146,7 +160,8 @@ def near_fingerprints(prints: DataFrame, max_bits: int, segments: int) -> DataFr
         if len(keys):
             yield _run_links(keys, found, masks, max_bits)
 
-    return met.repartition("key").sortWithinPartitions("key").mapInPandas(links, "a long, b long").distinct()
+    found = met.repartition("key").sortWithinPartitions("key").mapInPandas(links, "a long, b long")
+    return (found if finer is None else found.union(finer)).distinct()
 
 
 def _signed(value: int) -> int:
@@ -159,8 +174,7 @@ def near_duplicates(
     """doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id
     that can be reached over links, of every document.
 
-    More ``segments`` make the search keys longer and more numerous: six suit
-    up to some hundred million distinct fingerprints, eight suit more.
+    More ``segments`` make the search keys longer and more numerous.
     """
     if segments <= max_bits:
         raise ValueError("segments must exceed max_bits")

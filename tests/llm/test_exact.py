@@ -43,3 +43,11 @@ def test_names_are_equal_for_equal_content_only(spark):
     df = spark.createDataFrame([(i, c) for i, c in enumerate("abcab")], "i int, c string")
     names = {r["i"]: r["n"] for r in rows(exact.named(df, ["c"], "n"))}
     assert names == {0: 1, 1: 2, 2: 3, 3: 1, 4: 2}
+
+
+def test_repeated_rows_count_once(spark, monkeypatch):
+    monkeypatch.setattr(exact, "BLOCK_CHARS", 50)
+    texts = ["short", "short", "long " * 40, "long " * 40]
+    docs = frame(spark, texts)
+    repeated = docs.union(docs.filter("doc_id IN (0, 2)"))
+    assert found(exact.exact_duplicates(repeated)) == expected(texts)

@@ -7,7 +7,7 @@ from corpus_rows import frame, odd_texts, rows, with_clashes, words
 from pyspark.sql import functions as F
 
 from stellate.llm import simhash
-from stellate.llm.components import components
+from stellate.operators.components import components
 
 
 def plain_fingerprint(text, width=4):
@@ -58,7 +58,8 @@ def test_shingle_hash_equals_the_built_in_one(spark):
     assert xxhash.xxh64_intdigest("a b é d".encode(), 42) == built_in % (1 << 64)
 
 
-def test_links_connect_dense_runs_like_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [100_000, 30])
+def test_links_connect_dense_runs_like_all_pairs(spark, crowd):
     rng = random.Random(5)
     prints = set()
     for _ in range(3):
@@ -66,7 +67,7 @@ def test_links_connect_dense_runs_like_all_pairs(spark):
         prints |= {centre ^ sum({1 << rng.randrange(64) for _ in range(rng.randrange(6))}) for _ in range(70)}
     prints = sorted(prints)
     df = spark.createDataFrame([(int(np.uint64(p).astype("i8")),) for p in prints], "fp long")
-    links = [(r["a"] % (1 << 64), r["b"] % (1 << 64)) for r in rows(simhash.near_fingerprints(df, 4, 6))]
+    links = [(r["a"] % (1 << 64), r["b"] % (1 << 64)) for r in rows(simhash.near_fingerprints(df, 4, 6, crowd))]
     assert all((a ^ b).bit_count() <= 4 for a, b in links)
     by_links = {frozenset(p) for p in links}
     assert smallest_reachable(prints, lambda a, b: frozenset((a, b)) in by_links) == smallest_reachable(
