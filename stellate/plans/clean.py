@@ -10,7 +10,7 @@ unused columns are dropped; incidents are numbered 1..N by date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stellate import schema
@@ -105,21 +105,46 @@ def finish_survivors(survivors: DataFrame) -> DataFrame:
     )
 
 
-def incident_sequence_ids(raw: DataFrame) -> DataFrame:
-    """Gap-free incident ids 1..N by date (NULL first), ties by src_row_id."""
-    return sequence_key(kept_unnumbered(raw).select("src_row_id", "date"), incident_order(), "incident_id").select(
-        "src_row_id", "incident_id", "date"
-    )
+def with_equal_zeros(dated: DataFrame) -> DataFrame:
+    """Dated reports whose incident key has one zero only: as bytes, which digests
+    and streaming state compare, 0.0 and -0.0 differ."""
+    kinds = dict(dated.dtypes)
+    return dated.withColumns({c: F.col(c) + F.lit(0.0) for c in schema.INCIDENT_KEY if kinds[c] == "double"})
+
 
+def incident_digest() -> Column:
+    """The incident key as a digest: NULLs equal, report texts not carried along."""
+    return F.md5(F.to_json(F.struct(*schema.INCIDENT_KEY)))
 
-def number_incidents(kept: DataFrame) -> DataFrame:
-    """Assign incident ids to kept rows and put the columns in table order."""
-    return sequence_key(kept, incident_order(), "incident_id").select(*schema.kept_columns())
+
+def located_reports(raw: DataFrame) -> DataFrame:
+    """Dated reports with a country and a region code. Copies share both, so this
+    filter may come before or after copies are dropped."""
+    return dated_reports(raw).filter(F.col("country_id").isNotNull() & F.col("region_id").isNotNull())
+
+
+def incident_sequence_ids(raw: DataFrame) -> DataFrame:
+    """Gap-free incident ids 1..N by date (NULL first), ties by src_row_id.
+
+    Copies are found by a digest of the incident key, so that only ids, dates and
+    digests are shuffled and sorted. Text under a collation is grouped as it is,
+    since equal text can then differ in its bytes.
+    """
+    located = with_equal_zeros(located_reports(raw))
+    as_bytes = not any("collate" in kind for _, kind in located.select(*schema.INCIDENT_KEY).dtypes)
+    key = ["date", incident_digest().alias("_incident")] if as_bytes else schema.INCIDENT_KEY
+    survivors = located.groupBy(*key).agg(F.min("src_row_id").alias("src_row_id")).select("src_row_id", "date")
+    return sequence_key(survivors, incident_order(), "incident_id").select("src_row_id", "incident_id", "date")
 
 
 def clean_incidents(raw: DataFrame) -> DataFrame:
-    """The kept-incident table every star table derives from."""
-    return number_incidents(kept_unnumbered(raw))
+    """The kept-incident table every star table derives from.
+
+    The whole reports are shuffled once, to meet the ids of those that are kept,
+    and never sorted: a hash table of the ids of each partition is enough.
+    """
+    ids = incident_sequence_ids(raw).select("src_row_id", "incident_id").hint("shuffle_hash")
+    return finish_survivors(dated_reports(raw)).join(ids, "src_row_id").select(*schema.kept_columns())
 
 
 def with_sources(reports: DataFrame, records: DataFrame) -> DataFrame:
