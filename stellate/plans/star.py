@@ -193,18 +193,30 @@ def fact_deadliest_terror_attacks(
     kept incidents, one row each), so the city name is read from the incident
     and no id lookup is needed. The winner has most deaths (NULL last), then
     the lowest incident id, then the smallest attack label.
+
+    The winners are found by numbers alone; dates and texts are read for them only.
+    The dimensions are code lists and there is one winner a country, so both are
+    small enough to be sent to every task.
     """
     incidents = kept.select("incident_id", "country_id", "city", "attack_type_id", "weap_type1_id", "date",
                             "summary", "group_name", "n_kills")
+    rated = incidents
     if how == "inner":
-        incidents = incidents.filter(F.col("city").isNotNull())
-    candidates = (
-        incidents.join(countries.select("country_id", "country"), "country_id")
-        .join(attack_types.select("attack_type_id", "attack_type"), "attack_type_id", how)
-        .join(weapon_types.select(F.col("weap_type_id").alias("weap_type1_id")), "weap_type1_id", how)
+        weapons = weapon_types.select(F.col("weap_type_id").alias("weap_type1_id"))
+        rated = (
+            incidents.filter(F.col("city").isNotNull())
+            .join(F.broadcast(attack_types.select("attack_type_id")), "attack_type_id", "left_semi")
+            .join(F.broadcast(weapons), "weap_type1_id", "left_semi")
+        )
+    labelled = rated.select("incident_id", "country_id", "n_kills").join(
+        F.broadcast(countries.select("country_id", "country")), "country_id"
+    )
+    firsts = labelled.groupBy("country", "n_kills").agg(F.min("incident_id").alias("incident_id"))
+    winners = top_per_group(firsts, ["country"], [F.col("n_kills").desc_nulls_last(), F.col("incident_id").asc()])
+    candidates = incidents.join(F.broadcast(winners.select("incident_id", "country")), "incident_id").join(
+        F.broadcast(attack_types.select("attack_type_id", "attack_type")), "attack_type_id", how
     )
-    order = [F.col("n_kills").desc_nulls_last(), F.col("incident_id").asc(), F.col("attack_type").asc_nulls_first()]
-    top = top_per_group(candidates, ["country"], order)
+    top = top_per_group(candidates, ["country"], [F.col("attack_type").asc_nulls_first()])
     picked = top.select(
         "country_id", "country", "date", "city",
         F.coalesce(F.col("summary"), F.lit(NO_SUMMARY)).alias("summary"), "attack_type", "group_name", "n_kills",

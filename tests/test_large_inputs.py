@@ -8,6 +8,7 @@ from golden_rows import golden_raw
 
 from stellate import schema
 from stellate.plans import clean
+from stellate.plans.star import Star
 
 
 def _nodes(df, kind: str) -> list[str]:
@@ -19,3 +20,14 @@ def test_cleaning_shuffles_whole_reports_once_and_never_sorts_them(spark):
     cleaned = clean.clean_incidents(golden_raw(spark))
     assert _nodes(cleaned, "ShuffledHashJoin") and not _nodes(cleaned, "Sort") and not _nodes(cleaned, "Window")
     assert len(_nodes(cleaned, "Exchange")) == 2 and cleaned.columns == schema.kept_columns()
+
+
+def test_worst_incidents_are_ranked_without_their_texts(spark):
+    star = Star(spark, clean.clean_incidents(golden_raw(spark)).localCheckpoint())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        for name in ("fact_deadliest_terror_attacks", "fact_deadliest_terror_attacks_left"):
+            assert _nodes(star[name], "BroadcastHashJoin") and not _nodes(star[name], "SortMergeJoin")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
