@@ -8,15 +8,16 @@ neither loses nor repeats a batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate import schema
 from stellate.operators.groups import deduplicate
 from stellate.operators.sequence import running_total, sequence_key
 from stellate.plans import clean
+from stellate.session import new_run_id
 from stellate.sources.buckets import bucket_of, read_buckets, replace_buckets, touched_buckets
-from stellate.sources.tables import has_committed_run, publish, read_published
+from stellate.sources.tables import has_committed_run, publish, read_published, run_path
 
 # Into how many buckets, by date, a job spreads what it stores. More buckets mean
 # less to rewrite for a small batch; a table keeps the number it began with.
@@ -40,18 +41,6 @@ def _run(writer, checkpoint: str) -> None:
 
 # --- first report of every incident ------------------------------------------------
 
-def with_equal_zeros(dated: DataFrame) -> DataFrame:
-    """Dated reports whose incident key has one zero only: as bytes, which digests
-    and streaming state compare, 0.0 and -0.0 differ."""
-    kinds = dict(dated.dtypes)
-    return dated.withColumns({c: F.col(c) + F.lit(0.0) for c in schema.INCIDENT_KEY if kinds[c] == "double"})
-
-
-def _incident_digest() -> Column:
-    """The incident key as a digest: NULLs equal, report texts not carried along."""
-    return F.md5(F.to_json(F.struct(*schema.INCIDENT_KEY)))
-
-
 def append_first_reports(spark: SparkSession, batch: DataFrame, out: str, buckets: int = BUCKETS) -> None:
     """Of one arrival batch, keep the first report of every incident (impossible
     dates left out) that no earlier batch has reported.
@@ -67,7 +56,7 @@ def append_first_reports(spark: SparkSession, batch: DataFrame, out: str, bucket
 def first_seen(spark: SparkSession, dated: DataFrame, keep: list[str], out: str, buckets: int) -> tuple[DataFrame, DataFrame]:
     """Of one batch's dated reports, the first of every incident that ``out`` does not
     hold yet, with the columns ``keep``; and the new contents of the buckets concerned."""
-    keyed = with_equal_zeros(dated).withColumn("incident", _incident_digest())
+    keyed = clean.with_equal_zeros(dated).withColumn("incident", clean.incident_digest())
     order = [F.col("loaded_at").asc(), F.col("src_row_id").asc()]
     new = deduplicate(keyed, ["incident"], order).select("date", "incident", *keep).checkpoint(eager=True)
     bucket = bucket_of("date", buckets)
@@ -93,7 +82,7 @@ def country_year_totals(stream: DataFrame) -> DataFrame:
     incidents. Copies are dropped by their incident key in the state store
     (every copy carries the same country, date and deaths, so whichever
     arrives first counts); rows are never dropped for arriving late."""
-    dated = with_equal_zeros(clean.dated_reports(stream))
+    dated = clean.with_equal_zeros(clean.dated_reports(stream))
     unique = dated.dropDuplicates(schema.INCIDENT_KEY)
     kept = unique.filter(F.col("country_id").isNotNull() & F.col("region_id").isNotNull())
     return kept.groupBy("country_id", F.year("date").alias("year")).agg(
@@ -158,20 +147,24 @@ def write_leading_groups(stream: DataFrame, out: str, checkpoint: str) -> DataFr
 def merge_batch(spark: SparkSession, batch: DataFrame, out: str, buckets: int = BUCKETS) -> None:
     """Merge one arrival batch into the stored incidents.
 
-    Incidents lie in buckets by date, one row for each copy group: the report with
-    the lowest src_row_id, so a repeated batch changes nothing. Copies share their
-    date, so only the buckets of the batch's dates are read, merged and written. A row
+    The reports themselves are stored once, when they arrive, marked with their arrival.
+    What later batches can change is kept apart: one short row for each copy group, with the
+    report that stands for it, the one with the lowest src_row_id. These rows lie in buckets by
+    date. Copies share their date, so only the buckets of the batch's dates are read, merged and written. A row
     keeps its number within its date, and a small table the number of incidents before each date.
-    Together they make the incident id, which late reports move without a rewrite.
+    Together they make the incident id, which late reports move without a rewrite. A repeated
+    batch changes nothing: the first arrival of a report is kept.
     """
-    order = [F.col("src_row_id").asc()]
-    dated = clean.dated_reports(batch).filter("country_id IS NOT NULL AND region_id IS NOT NULL")
-    fresh = deduplicate(dated, schema.INCIDENT_KEY, order).withColumn("bucket", bucket_of("date", buckets)).checkpoint(eager=True)
+    arrival = new_run_id()
+    located = clean.located_reports(batch)
+    keyed = clean.with_equal_zeros(located).withColumn("incident", clean.incident_digest())
+    fresh = keyed.groupBy("date", "incident").agg(F.min("src_row_id").alias("src_row_id"))
+    fresh = fresh.withColumn("arrival", F.lit(arrival)).withColumn("bucket", bucket_of("date", buckets)).checkpoint(eager=True)
     touched = touched_buckets(fresh)
     stored = read_buckets(spark, out, "incidents", touched)
     if stored is not None:
         known = stored.drop("number").withColumn("bucket", bucket_of("date", buckets))
-        fresh = deduplicate(known.unionByName(fresh), schema.INCIDENT_KEY, order)
+        fresh = deduplicate(known.unionByName(fresh), ["date", "incident"], [F.col("src_row_id").asc(), F.col("arrival").asc()])
 
     ranked = sequence_key(fresh, clean.incident_order(), "_rank")
     dates = ranked.groupBy("date", "bucket").agg(F.min("_rank").alias("_first"), F.count("*").alias("incidents")).checkpoint(eager=True)
@@ -185,15 +178,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, out: str, buckets: int =
     counts = running_total(counts, [F.col("date").asc_nulls_first()], "incidents", "before")
     replace_buckets(
         numbered.drop("_rank", "_first", "_date"), out, "incidents",
-        {"dates": counts, "impossible_date_reports": clean.impossible_date_reports(batch)},
+        {"reports": located.withColumn("arrival", F.lit(arrival)), "dates": counts,
+         "impossible_date_reports": clean.impossible_date_reports(batch)},
     )
 
 
 def current_incidents(spark: SparkSession, out: str) -> DataFrame:
     """The kept incidents after the last merged batch, as a full clean would number them."""
     before = read_published(spark, out, "dates").select(F.col("date").alias("_date"), "before")
-    rows = read_buckets(spark, out, "incidents").join(before, F.col("date").eqNullSafe(F.col("_date")))
-    return clean.finish_survivors(rows.withColumn("incident_id", F.col("before") + F.col("number"))).select(*schema.kept_columns())
+    numbers = read_buckets(spark, out, "incidents").join(before, F.col("date").eqNullSafe(F.col("_date")))
+    ids = numbers.select("src_row_id", "arrival", (F.col("before") + F.col("number")).alias("incident_id"))
+    # Reports of a run that stopped half way have an arrival that no number refers to.
+    stored = spark.read.parquet(run_path(out, "*") + "/reports")
+    return clean.finish_survivors(stored).join(ids.hint("shuffle_hash"), ["src_row_id", "arrival"]).select(*schema.kept_columns())
 
 
 def write_incremental_load(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 
 from stellate import schema
 from stellate.plans import clean
-from stellate.sources.buckets import bucket_runs
+from stellate.sources.buckets import bucket_runs, read_buckets
 from stellate.streaming import reports
 
 
@@ -99,6 +99,15 @@ def test_a_small_batch_rewrites_only_its_buckets(spark, out_dir):
         reports.merge_batch(spark, second, out_dir)
 
 
+def test_whole_reports_are_stored_once(spark, out_dir):
+    """Later batches rewrite ids and digests only, though they bring the same dates."""
+    for batch in BATCHES:
+        reports.merge_batch(spark, spark.createDataFrame(batch, schema.raw_schema()), out_dir)
+    stored = spark.read.parquet(f"{out_dir}/runs/*/reports")
+    assert sorted(r.src_row_id for r in stored.collect()) == [1, 2, 3, 4, 6, 7]
+    assert "summary" not in read_buckets(spark, out_dir, "incidents").columns
+
+
 def test_first_report_is_the_earliest_in_any_time_zone(spark, out_dir):
     # 05:30 and 06:30 UTC on the day New York sets its clocks back show the same local hour.
     hours = (dt.datetime(2021, 11, 7, 5, 30) - dt.datetime(2021, 1, 1)).total_seconds() / 3600
