@@ -278,6 +278,11 @@ def _kept_rows(spark: SparkSession, root: str) -> DataFrame:
     return kept_incidents(spark, root)
 
 
+def _keyed_places(s: Star) -> DataFrame:
+    """Incidents and deaths per place, with the ids of its state and city."""
+    return star_plans.keyed_incidents(reports.incidents_by_place(s.kept), s["dim_states"], s["dim_cities"])
+
+
 def global_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Incidents and deaths per calendar year."""
     return reports.global_yearly_trend(_kept_rows(spark, root))
@@ -306,7 +311,7 @@ def deaths_by_country_year_attack(spark: SparkSession, root: str) -> DataFrame:
 def city_breakdown_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Incidents and deaths per city within each country."""
     s = Star(spark, _kept_rows(spark, root))
-    return reports.city_breakdown_by_country(s["keyed_incidents"], s["dim_cities"])
+    return reports.city_breakdown_by_country(_keyed_places(s), s["dim_cities"])
 
 
 def weapon_type_breakdown_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -337,8 +342,7 @@ def yearly_country_ranks(spark: SparkSession, root: str) -> DataFrame:
 
 def geography_drilldown(spark: SparkSession, root: str) -> DataFrame:
     """Incidents and deaths at every level of region, country, state, city."""
-    s = Star(spark, _kept_rows(spark, root))
-    return reports.geography_drilldown(s["keyed_incidents"])
+    return reports.geography_drilldown(_keyed_places(star(spark, root)))
 
 
 def calendar_drilldown(spark: SparkSession, root: str) -> DataFrame:

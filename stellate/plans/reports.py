@@ -54,9 +54,18 @@ def deaths_by_country_year_attack(kept: DataFrame) -> DataFrame:
     return with_calendar_year(kept).groupBy("country_id", "year", "attack_type_id").agg(*_measures())
 
 
-def city_breakdown_by_country(fact: DataFrame, cities: DataFrame) -> DataFrame:
+def incidents_by_place(kept: DataFrame) -> DataFrame:
+    """Incidents and deaths per region, country, state name and city name, with one
+    report's id each. Ids of states and cities are then looked up once a place
+    instead of once an incident."""
+    one_report = F.min("src_row_id").alias("src_row_id")
+    return kept.groupBy("region_id", "country_id", "state", "city").agg(*_measures(), one_report)
+
+
+def city_breakdown_by_country(places: DataFrame, cities: DataFrame) -> DataFrame:
     """Incidents and deaths per (country, city id), with the city's name."""
-    counts = fact.groupBy("country_id", "city_id").agg(*_measures())
+    sums = [F.sum(c).cast("long").alias(c) for c in ("incidents", "deaths")]
+    counts = places.groupBy("country_id", "city_id").agg(*sums)
     named = counts.join(cities.select("city_id", "city"), "city_id", "left")
     return named.select("country_id", "city_id", "city", "incidents", "deaths")
 
@@ -129,10 +138,8 @@ def _drilldown(finest: DataFrame, levels: list[str]) -> DataFrame:
     return rolled.select(level.cast("int").alias("level"), *levels, "incidents", "deaths")
 
 
-def geography_drilldown(fact: DataFrame) -> DataFrame:
-    levels = ["region_id", "country_id", "state_id", "city_id"]
-    finest = fact.groupBy(*levels).agg(*_measures())
-    return _drilldown(finest, levels)
+def geography_drilldown(places: DataFrame) -> DataFrame:
+    return _drilldown(places, ["region_id", "country_id", "state_id", "city_id"])
 
 
 def calendar_drilldown(kept: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 from golden_rows import golden_raw
+from pyspark.sql import functions as F
 
-from stellate import schema
-from stellate.plans import clean
+from stellate import jobs, schema
+from stellate.plans import clean, reports
 from stellate.plans.star import Star
 
 
@@ -31,3 +32,14 @@ def test_worst_incidents_are_ranked_without_their_texts(spark):
             assert _nodes(star[name], "BroadcastHashJoin") and not _nodes(star[name], "SortMergeJoin")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_places_are_looked_up_once_and_not_per_incident(spark):
+    kept = clean.clean_incidents(golden_raw(spark)).localCheckpoint()
+    places = reports.incidents_by_place(kept.union(kept))
+    assert places.count() == kept.select("region_id", "country_id", "state", "city").distinct().count()
+    star = Star(spark, kept)
+    found = reports.geography_drilldown(jobs._keyed_places(star)).filter("level = 4")
+    levels = ["region_id", "country_id", "state_id", "city_id"]
+    expected = star["fact_incidents"].groupBy(*levels).agg(F.count("*"), F.sum("n_kills"))
+    assert sorted(map(str, found.drop("level").collect())) == sorted(map(str, expected.toDF(*found.columns[1:]).collect()))
