@@ -409,16 +409,18 @@ def clean_incidents(spark: SparkSession, root: str, out: str | None = None, coll
     return read_published(spark, out, "kept_incidents", run_id)
 
 
-def star_schema_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def star_schema_build(spark: SparkSession, root: str, out: str | None = None, kept: DataFrame | None = None) -> DataFrame:
     """Build all 18 star tables from one kept-incident snapshot, publish them
     together, and return each table's name and row count.
 
-    ``out`` defaults to ``star_schema`` under the shared work folder. A run
-    that stops before its commit leaves the previous version current.
+    ``out`` defaults to ``star_schema`` under the shared work folder, and ``kept``,
+    the stored incidents to build from, to those of ``root``. A run that stops
+    before its commit leaves the previous version current.
     """
     out = out or published_folder(spark, "star_schema", root)
     run_id = new_run_id()
-    counts = star_plans.build_star_tables(spark, kept_incidents(spark, root), out, run_id)
+    kept = kept_incidents(spark, root) if kept is None else kept
+    counts = star_plans.build_star_tables(spark, kept, out, run_id)
     commit(spark, out, run_id, counts)
     return run_manifest(spark, out, run_id)
 

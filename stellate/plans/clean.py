@@ -147,6 +147,26 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
     return finish_survivors(dated_reports(raw)).join(ids, "src_row_id").select(*schema.kept_columns())
 
 
+def clean_versions(raw: DataFrame, early: Column) -> DataFrame:
+    """The kept incidents of all reports and those that the ``early`` reports alone give,
+    in one table, so that each whole report is shuffled and stored once for both.
+
+    ``incident_id`` numbers the former and ``early_id`` the latter; a report that is
+    not kept in one of them has no number there.
+    """
+    ids = incident_sequence_ids(raw).select("src_row_id", "incident_id", F.lit(None).cast("long").alias("early_id"))
+    early_ids = incident_sequence_ids(raw.filter(early)).select("src_row_id", F.lit(None).cast("long"), "incident_id")
+    numbers = ids.union(early_ids).groupBy("src_row_id").agg(F.max("incident_id").alias("incident_id"), F.max("early_id").alias("early_id"))
+    whole = finish_survivors(dated_reports(raw)).join(numbers.hint("shuffle_hash"), "src_row_id")
+    return whole.select(*schema.kept_columns(), "early_id")
+
+
+def version_of(versions: DataFrame, number: str) -> DataFrame:
+    """The kept incidents numbered by one of the two columns of ``clean_versions``."""
+    kept = versions.filter(F.col(number).isNotNull()).withColumn("incident_id", F.col(number))
+    return kept.select(*schema.kept_columns())
+
+
 def with_sources(reports: DataFrame, records: DataFrame) -> DataFrame:
     """Raw reports and records of CSV exports as one raw table, each row with its
     ``source`` and the ids it has there."""

@@ -2,13 +2,14 @@
 
 Rows fall into parts by a hash over all their columns, the same part in both
 versions. A part's count and sum of hashes do not depend on the order of its rows; where
-both agree it has not changed. Only the rows of the other parts are shuffled and
-compared in full, so an update of a few rows costs two scans and little more.
+both agree it has not changed. In the other parts, hashes tell whether the versions
+can have a row in common. Where they cannot, all rows have changed and are passed on as
+they are; only the rows of the remaining parts are shuffled and compared in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.sources.tables import latest_run, publish, read_published
@@ -30,19 +31,32 @@ def unequal_parts(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.filter("n != 0 OR hashes != 0").select("_part")
 
 
+def shared_parts(old: DataFrame, new: DataFrame, parts: DataFrame) -> DataFrame:
+    """Those of the ``parts`` in which both versions have a row with the same hash."""
+    def hashes(rows: DataFrame, version: int) -> DataFrame:
+        return rows.join(F.broadcast(parts), "_part", "left_semi").select("_part", "_hash", F.lit(version).alias("_version"))
+
+    found = hashes(old, 0).union(hashes(new, 1)).groupBy("_part", "_hash").agg(F.min("_version").alias("first"), F.max("_version").alias("last"))
+    return found.filter("first != last").select("_part").distinct()
+
+
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every row that only one version has, with ``change`` removed or added. Equal
     rows are paired one to one, so a row that repeats more often in one version counts."""
     columns, old, new = old.columns, _marked(old), _marked(new.select(*old.columns))
     parts = unequal_parts(old, new)
+    shared = shared_parts(old, new, parts)
+    # There are at most PARTS parts, few enough to be sent to every task.
+    apart = F.broadcast(parts.join(F.broadcast(shared), "_part", "left_anti"))
+    change = F.when(F.col("_count") > 0, "removed").otherwise("added").alias("change")
 
-    def count(sign: int) -> Column:
-        return F.lit(sign).alias("_count")
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        signed = [rows.join(chosen, "_part", "left_semi").select(*columns, F.lit(sign).alias("_count")) for rows, sign in ((old, 1), (new, -1))]
+        return signed[0].union(signed[1])
 
-    rows = old.join(parts, "_part", "left_semi").select(*columns, count(1)).union(new.join(parts, "_part", "left_semi").select(*columns, count(-1)))
-    surplus = rows.groupBy(*columns).agg(F.sum("_count").alias("_count")).filter("_count != 0")
+    surplus = rows_of(F.broadcast(shared)).groupBy(*columns).agg(F.sum("_count").alias("_count")).filter("_count != 0")
     each = surplus.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_count"))))
-    return each.select(F.when(F.col("_count") > 0, "removed").otherwise("added").alias("change"), *columns)
+    return rows_of(apart).select(change, *columns).union(each.select(change, *columns))
 
 
 def compare_versions(spark: SparkSession, old: str, new: str, tables: list[str], out: str) -> DataFrame:

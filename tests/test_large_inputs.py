@@ -34,6 +34,18 @@ def test_worst_incidents_are_ranked_without_their_texts(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_two_versions_are_cleaned_with_one_shuffle_of_whole_reports(spark):
+    raw = golden_raw(spark)
+    middle = raw.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY src_row_id)")).first()[0]
+    for early in (F.col("src_row_id") <= middle, F.col("src_row_id") > middle):
+        versions = clean.clean_versions(raw, early)
+        assert len(_nodes(versions, "ShuffledHashJoin")) == 1 and not _nodes(versions, "SortMergeJoin")
+        versions = versions.localCheckpoint()
+        for number, reports_then in (("incident_id", raw), ("early_id", raw.filter(early))):
+            expected = clean.clean_incidents(reports_then).orderBy("incident_id").collect()
+            assert expected and clean.version_of(versions, number).orderBy("incident_id").collect() == expected
+
+
 def test_places_are_looked_up_once_and_not_per_incident(spark):
     kept = clean.clean_incidents(golden_raw(spark)).localCheckpoint()
     places = reports.incidents_by_place(kept.union(kept))

@@ -21,3 +21,17 @@ def test_only_parts_that_differ_are_compared(spark):
     old = spark.range(10_000).selectExpr("id", "id % 7 AS v")
     new = old.filter("id != 77")
     assert versions.unequal_parts(versions._marked(old), versions._marked(new)).count() == 1
+
+
+def test_whole_rows_are_shuffled_only_where_versions_can_share_one(spark):
+    old, new = (spark.range(n, n + 2_000).selectExpr("id", "id % 7 AS v") for n in (0, 2_000))
+    marked = versions._marked(old), versions._marked(new)
+    assert versions.shared_parts(*marked, versions.unequal_parts(*marked)).count() == 0
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        changes = versions.changed_rows(old, new)
+        assert "SortMergeJoin" not in changes._jdf.queryExecution().executedPlan().toString()
+        assert Counter(r.change for r in changes.collect()) == {"removed": 2_000, "added": 2_000}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
