@@ -13,6 +13,17 @@ from stellate.sources.tables import latest_run, publish, read_published, write_t
 from support import scale_dir
 
 
+def test_texts_are_stored_in_less_than_the_default_space(spark, out_dir):
+    texts = spark.range(0, 20_000, 1, 1).selectExpr("sha2(string(id), 256) AS t")
+    run = publish({"t": texts}, out_dir)
+    texts.write.parquet(f"{out_dir}/default", compression="snappy")
+
+    def size(folder: str) -> int:
+        return sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if name.endswith(".parquet"))
+
+    assert size(f"{out_dir}/runs/{run}/t") < 0.8 * size(f"{out_dir}/default")
+
+
 def test_uncommitted_run_is_invisible(spark, out_dir):
     first = spark.createDataFrame([(1,)], "v int")
     run = publish({"t": first}, out_dir, run_id="0001")
